@@ -105,7 +105,7 @@ def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark).view(Models(spark, data_dir).stg_fhv, "stg_fhv_tripdata")
 
 
-def staging.limit_for_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_test_run_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green staging with the test-run switch on: at most 100 staged rows."""
     return staging.limit_for_test_run(Models(spark, data_dir).stg_green, enabled=True)
 
