@@ -24,7 +24,8 @@ from pyspark.sql.types import (
 
 from tripkit.operators.ranking import top_k
 from tripkit.session import new_run_dir
-from tripkit.streaming import source, windows
+from tripkit.sources.tables import read_trips
+from tripkit.streaming import publish, source, windows
 from tripkit.streaming.sinks import KeyedTableSink, ReplaceTableSink, run_available, run_available_to_files
 
 MESSAGE_LOG_GLOB = "ride_messages.parquet"
@@ -181,3 +182,10 @@ def longest_session(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_tip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour with the largest total tips in the hourly tip table."""
     return top_k(tip_tumbling_hourly(spark, data_dir), "total_tip", 1, ["window_start"])
+
+
+def publish_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips published as JSON ride messages to a folder, then read back and decoded."""
+    path = new_run_dir(spark, "ride-topic")
+    publish.publish_to_folder(publish.ride_messages(read_trips(spark, data_dir, "green")), path)
+    return publish.read_published(spark, path)

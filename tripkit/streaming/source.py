@@ -21,16 +21,21 @@ _CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = StructType([*schemas.RIDE_EVENT.fields, StructField(_CORRUPT, StringType())])
 
 
-def read_topic_log(spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_topic_log(
+    spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1, recursive: bool = False
+) -> DataFrame:
     """Stream a folder of Parquet log segments (msg_offset, topic_partition, produced_at, value).
 
     Segments are taken oldest first, ``files_per_batch`` per micro-batch; the
     checkpoint remembers which were processed, so a restart resumes after them.
+    ``recursive`` also takes segments from sub-folders.
     """
     use_utc(spark)
     reader = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(path)
 
 
