@@ -11,14 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType
 
 from tripkit import schemas
 from tripkit.functions.columns import parse_event_time
 from tripkit.session import use_utc
 
-_CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = StructType([*schemas.RIDE_EVENT.fields, StructField(_CORRUPT, StringType())])
+# Parsing as a string map tells whether the value is one JSON object at all;
+# the typed parse then fills each field, NULL where its JSON type is wrong.
+_OBJECT_SCHEMA = MapType(StringType(), StringType())
 
 
 def read_topic_log(
@@ -59,13 +60,12 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, starting: st
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("value"), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    return messages.withColumn("_m", parsed)
+    return messages.withColumn("_m", F.from_json(F.col("value"), schemas.RIDE_EVENT))
 
 
-def is_json_object(m: Column) -> Column:
-    """The value parsed as one JSON object (names may be missing or extra)."""
-    return m.isNotNull() & m[_CORRUPT].isNull()
+def is_json_object(value: Column) -> Column:
+    """The value parses as one JSON object (names may be missing or extra; NaN is accepted)."""
+    return F.from_json(value, _OBJECT_SCHEMA).isNotNull()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     d = _decoded(messages)
     m = F.col("_m")
-    decodable = is_json_object(m)
+    decodable = is_json_object(F.col("value"))
     event_time = parse_event_time(m["lpep_pickup_datetime"])
     reason = (
         F.when(F.col("value").isNull(), F.lit("empty message"))
