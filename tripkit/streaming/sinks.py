@@ -32,10 +32,14 @@ class KeyedTableSink:
         self.schema = schema
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.withColumn(DAY_COL, F.date_format(F.col(self.time_key), "yyyy-MM-dd"))
-        upsert(self.spark, rows, self.path, self.keys, [DAY_COL])
+        # Each action on a micro-batch re-runs its plan; keep the rows for the
+        # few actions of one upsert.
+        rows = batch.withColumn(DAY_COL, F.date_format(F.col(self.time_key), "yyyy-MM-dd")).persist()
+        try:
+            if not rows.isEmpty():
+                upsert(self.spark, rows, self.path, self.keys, [DAY_COL])
+        finally:
+            rows.unpersist()
 
     def read(self) -> DataFrame:
         """The table as stored (an empty frame before the first write)."""
