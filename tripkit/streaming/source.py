@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from tripkit import schemas
 from tripkit.functions.columns import parse_event_time
 from tripkit.session import use_utc
 
-# Parsing as a string map tells whether the value is one JSON object at all;
-# the typed parse then fills each field, NULL where its JSON type is wrong.
+# The typed parse fills each field (NULL where its JSON type is wrong) and
+# flags the record when anything did not fit.  Only flagged records, a small
+# share, are parsed a second time as a string map to tell a wrong-typed field
+# (still a JSON object) from text that is not a JSON object at all.
+_CORRUPT = "_corrupt_record"
+_DECODE_SCHEMA = StructType([*schemas.RIDE_EVENT.fields, StructField(_CORRUPT, StringType())])
 _OBJECT_SCHEMA = MapType(StringType(), StringType())
 
 
@@ -60,12 +64,19 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, starting: st
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_m", F.from_json(F.col("value"), schemas.RIDE_EVENT))
+    parsed = F.from_json(F.col("value"), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    return messages.withColumn("_m", parsed)
 
 
-def is_json_object(value: Column) -> Column:
-    """The value parses as one JSON object (names may be missing or extra; NaN is accepted)."""
-    return F.from_json(value, _OBJECT_SCHEMA).isNotNull()
+def is_json_object(value: Column, typed: Column) -> Column:
+    """The value parses as one JSON object (names may be missing or extra; NaN is accepted).
+
+    ``typed`` is the typed parse of the same value; the second parse runs only
+    for records it flagged.
+    """
+    return typed.isNotNull() & F.when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(
+        F.from_json(value, _OBJECT_SCHEMA).isNotNull()
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -78,7 +89,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     d = _decoded(messages)
     m = F.col("_m")
-    decodable = is_json_object(F.col("value"))
+    decodable = is_json_object(F.col("value"), m)
     event_time = parse_event_time(m["lpep_pickup_datetime"])
     reason = (
         F.when(F.col("value").isNull(), F.lit("empty message"))
