@@ -1,21 +1,32 @@
-"""Every job with DuckDB SQL returns exactly what that SQL states, at sf0.01."""
+"""Every job with DuckDB SQL returns exactly what that SQL states, at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from tests.conftest import assert_same_rows, duck_rows
+import os
+
+from tests.conftest import assert_same_rows, data_root, duck_rows
 from tripkit.plans import jobs
 from tripkit.plans.oracle import ORACLE_SQL
 
 ORDERED = {"quarterly_revenue_growth", "zone_revenue_on_day", "max_tip_by_dropoff", "least_used_zones",
-           "write_monthly_partitions", "monthly_service_report", "interval_table_checks"}
+           "write_monthly_partitions", "monthly_service_report", "interval_table_checks",
+           "monthly_trip_volume"}
+
+
+def _folders():
+    root = data_root()
+    found = ["sf0.01"] + [d for d in ("odd",) if os.path.isdir(os.path.join(root, d))]
+    return found
 
 
+@pytest.mark.parametrize("folder", _folders())
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_job_matches_sql(spark, sf001, name):
-    result = getattr(jobs, name)(spark, sf001)
-    cols, expected = duck_rows(sf001, ORACLE_SQL[name])
+def test_job_matches_sql(spark, folder, name):
+    data_dir = os.path.join(data_root(), folder)
+    result = getattr(jobs, name)(spark, data_dir)
+    cols, expected = duck_rows(data_dir, ORACLE_SQL[name])
     assert result.columns == cols
     actual = [tuple(r) for r in result.collect()]
     assert_same_rows(actual, expected, ordered=name in ORDERED)

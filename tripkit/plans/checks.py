@@ -5,7 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tripkit import schemas
+from tripkit.operators.joins import sized_broadcast
 from tripkit.operators.quality import accepted_values, check_primary_key, not_null, positive, run_checks, unique
 
 STAGING_MODELS = ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata")
@@ -59,3 +62,43 @@ def raw_trip_key_check(raw: dict[str, DataFrame]) -> DataFrame:
 def window_sink_key_check(windows: DataFrame, model: str = "pickup_windows") -> DataFrame:
     """The declared key (window_start, PULocationID) of the pickup window table."""
     return check_primary_key(windows, model, ["window_start", "PULocationID"], severity="error")
+
+
+# Pickups outside this span are stray dates in files of 2019 and 2020.
+SPAN_START, SPAN_END = "2019-01-01", "2021-01-01"
+LONG_TRIP_HOURS = 24
+
+
+def raw_trip_anomalies(raw: dict[str, DataFrame], zones: DataFrame, span=(SPAN_START, SPAN_END)) -> DataFrame:
+    """Per raw table, counts of the dirty rows cleaning has to decide about.
+
+    One aggregate pass per table counts missing key parts, dropoffs before
+    pickups, trips over a day, pickups outside the span, non-positive fares and
+    zero distances (taxi tables only) and pickup ids missing from the zone
+    lookup (a broadcast left join on the unique zone id, which adds no rows).
+    Exact repeated rows are rows minus distinct whole rows; the distinct count
+    is combined map-side, so one row repeated many times costs one row per task.
+    """
+    ids = sized_broadcast(zones.select(F.col("LocationID").cast("double").alias("_zone_id"), F.lit(True).alias("_known")))
+    reports = []
+    for name, df in raw.items():
+        service = name.replace("_trips", "")
+        pickup, dropoff = F.col(schemas.PICKUP[service]), F.col(schemas.DROPOFF[service])
+        key = "dispatching_base_num" if service == "fhv" else "VendorID"
+        pu = "PUlocationID" if service == "fhv" else "PULocationID"
+        taxi = service != "fhv"
+        with_zone = df.join(ids, F.col(pu).cast("double") == F.col("_zone_id"), "left")
+        counts = with_zone.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(key).isNull()).alias("missing_key"),
+            F.count_if(dropoff < pickup).alias("dropoff_before_pickup"),
+            F.count_if(dropoff > pickup + F.expr(f"INTERVAL {LONG_TRIP_HOURS} HOURS")).alias("over_a_day"),
+            F.count_if((pickup < F.lit(span[0]).cast("timestamp_ntz")) | (pickup >= F.lit(span[1]).cast("timestamp_ntz")))
+            .alias("pickup_outside_span"),
+            (F.count_if(F.col("fare_amount") <= 0) if taxi else F.lit(None)).cast("long").alias("nonpositive_fare"),
+            (F.count_if(F.col("trip_distance") == 0) if taxi else F.lit(None)).cast("long").alias("zero_distance"),
+            F.count_if(F.col(pu).isNotNull() & F.col("_known").isNull()).alias("pickup_zone_missing"),
+            (F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))).alias("repeated_rows"),
+        )
+        reports.append(counts.select(F.lit(name).alias("model"), "*"))
+    return reduce(DataFrame.unionByName, reports)

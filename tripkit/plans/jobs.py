@@ -277,6 +277,20 @@ def distinct_counts_each(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_counts_each(Models(spark, data_dir).yellow_raw)
 
 
+def raw_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dirty-row counts per raw trip table: what cleaning has to decide about."""
+    m = Models(spark, data_dir)
+    return checks.raw_trip_anomalies(
+        {"green_trips": m.green_raw, "yellow_trips": m.yellow_raw, "fhv_trips": m.fhv_raw}, m.zones_raw
+    )
+
+
+def monthly_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips per service and pickup month with month-over-month change."""
+    m = Models(spark, data_dir)
+    return reports.monthly_trip_volume({"green": m.green_raw, "yellow": m.yellow_raw, "fhv": m.fhv_raw})
+
+
 # ---- writers -----------------------------------------------------------------------
 
 def partitioned_clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:

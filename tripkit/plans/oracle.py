@@ -283,6 +283,49 @@ INTERVAL_TABLE_CHECKS_SQL = f"""
            'error' AS severity, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
     FROM f ORDER BY o"""
 
+def _anomalies(table: str, service: str, key: str, pu: str, taxi: bool) -> str:
+    pickup = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime", "fhv": "pickup_datetime"}[service]
+    dropoff = {"green": "lpep_dropoff_datetime", "yellow": "tpep_dropoff_datetime", "fhv": "dropOff_datetime"}[service]
+    fare = "count(*) FILTER (WHERE fare_amount <= 0)" if taxi else "NULL"
+    dist = "count(*) FILTER (WHERE trip_distance = 0)" if taxi else "NULL"
+    return f"""
+    SELECT '{table}' AS model, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) FILTER (WHERE {key} IS NULL) AS BIGINT) AS missing_key,
+           CAST(count(*) FILTER (WHERE {dropoff} < {pickup}) AS BIGINT) AS dropoff_before_pickup,
+           CAST(count(*) FILTER (WHERE {dropoff} > {pickup} + INTERVAL 24 HOUR) AS BIGINT) AS over_a_day,
+           CAST(count(*) FILTER (WHERE {pickup} < TIMESTAMP '2019-01-01' OR {pickup} >= TIMESTAMP '2021-01-01') AS BIGINT)
+             AS pickup_outside_span,
+           CAST({fare} AS BIGINT) AS nonpositive_fare, CAST({dist} AS BIGINT) AS zero_distance,
+           CAST(count(*) FILTER (WHERE {pu} IS NOT NULL AND {pu} NOT IN (SELECT LocationID FROM taxi_zones)) AS BIGINT)
+             AS pickup_zone_missing,
+           CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS repeated_rows
+    FROM {table}"""
+
+
+RAW_TRIP_ANOMALIES_SQL = " UNION ALL ".join([
+    _anomalies("green_trips", "green", "VendorID", "PULocationID", True),
+    _anomalies("yellow_trips", "yellow", "VendorID", "PULocationID", True),
+    _anomalies("fhv_trips", "fhv", "dispatching_base_num", "PUlocationID", False),
+])
+
+MONTHLY_TRIP_VOLUME_SQL = """
+    WITH c AS (
+      SELECT 'green' AS service, CAST(year(lpep_pickup_datetime) AS INTEGER) AS year,
+             CAST(month(lpep_pickup_datetime) AS INTEGER) AS month, count(*) AS trips
+      FROM green_trips WHERE lpep_pickup_datetime IS NOT NULL GROUP BY ALL
+      UNION ALL
+      SELECT 'yellow', CAST(year(tpep_pickup_datetime) AS INTEGER), CAST(month(tpep_pickup_datetime) AS INTEGER), count(*)
+      FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL
+      UNION ALL
+      SELECT 'fhv', CAST(year(pickup_datetime) AS INTEGER), CAST(month(pickup_datetime) AS INTEGER), count(*)
+      FROM fhv_trips WHERE pickup_datetime IS NOT NULL GROUP BY ALL
+    ), l AS (
+      SELECT *, lag(trips) OVER (PARTITION BY service ORDER BY year, month) AS prev FROM c
+    )
+    SELECT service, year, month, CAST(trips AS BIGINT) AS trips, CAST(prev AS BIGINT) AS previous_month_trips,
+           round((trips - prev) / prev * 100, 2) AS change_pct
+    FROM l ORDER BY service, year, month"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -314,6 +357,8 @@ ORACLE_SQL = {
     "write_monthly_partitions": WRITE_MONTHLY_PARTITIONS_SQL,
     "monthly_service_report": MONTHLY_SERVICE_REPORT_SQL,
     "interval_table_checks": INTERVAL_TABLE_CHECKS_SQL,
+    "raw_trip_anomalies": RAW_TRIP_ANOMALIES_SQL,
+    "monthly_trip_volume": MONTHLY_TRIP_VOLUME_SQL,
 }
 
 

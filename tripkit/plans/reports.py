@@ -9,10 +9,12 @@ size-checked broadcast of the small lookup.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripkit import schemas
 from tripkit.functions.columns import calendar_month_bounds, duration_hours
 from tripkit.operators.joins import sized_broadcast, zero_filled_counts
 from tripkit.operators.ranking import bottom_k, top_k
@@ -150,3 +152,28 @@ def vendors_in_range(by_day: DataFrame, first: dt.date, last: dt.date, day_col:
     """
     rows = by_day.where(F.col(day_col).between(F.lit(first), F.lit(last)))
     return rows.select("VendorID").distinct()
+
+
+def monthly_trip_volume(raw: dict[str, DataFrame]) -> DataFrame:
+    """Raw trips per service and pickup month, with the change from the service's previous month.
+
+    Rows are counted per (service, month) first; the window that finds the
+    previous month then runs over one row per month, not over trips.  A month
+    with no trips has no row, and the next month's change is against the last
+    month that had trips.
+    """
+    parts = []
+    for service, df in raw.items():
+        pickup = F.col(schemas.PICKUP[service])
+        parts.append(df.where(pickup.isNotNull()).groupBy(
+            F.lit(service).alias("service"),
+            F.year(pickup).alias("year"),
+            F.month(pickup).alias("month"),
+        ).agg(F.count(F.lit(1)).alias("trips")))
+    counts = reduce(DataFrame.unionByName, parts)
+    prev = F.lag("trips").over(Window.partitionBy("service").orderBy("year", "month"))
+    return counts.select(
+        "service", "year", "month", "trips",
+        prev.alias("previous_month_trips"),
+        F.round((F.col("trips") - prev) / prev * 100, 2).alias("change_pct"),
+    ).orderBy("service", "year", "month")
