@@ -29,15 +29,20 @@ def use_utc(spark: SparkSession) -> None:
     )
 
 
+_FALLBACK_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this application's written tables and checkpoints."""
-    root = spark.conf.get(_ROOT_KEY, None) or spark.sparkContext.getConf().get(_ROOT_KEY, None)
-    if not root:
+    root = spark.sparkContext.getConf().get(_ROOT_KEY, None) or spark.conf.get(_ROOT_KEY, None)
+    if root:
+        return root.rstrip("/")
+    app = spark.sparkContext.applicationId
+    if app not in _FALLBACK_ROOTS:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tripkit_work"
-        spark.conf.set(_ROOT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root.rstrip("/")
+        _FALLBACK_ROOTS[app] = warehouse.rstrip("/") + "/_tripkit_work"
+        spark.sparkContext.setCheckpointDir(_FALLBACK_ROOTS[app] + "/rdd-checkpoints")
+    return _FALLBACK_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

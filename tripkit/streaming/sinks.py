@@ -72,18 +72,29 @@ def run_available(
     checkpoint: str,
     mode: str = "append",
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Process every message available now through ``sink``, then stop.
 
     Offsets and window state go to ``checkpoint``; running again with the same
-    checkpoint resumes after the last committed batch.
+    checkpoint resumes after the last committed batch.  Window state is split
+    into ``state_partitions`` (default: the cluster's parallelism), a number
+    fixed by the first run of a checkpoint; the session's shuffle setting is
+    left as it was.
     """
-    writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
+    spark = stream.sparkSession
+    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+        if name:
+            writer = writer.queryName(name)
+        query = writer.start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     return query
 
 
