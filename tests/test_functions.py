@@ -113,3 +113,26 @@ def test_checks_count_planted_failures(spark):
 
 def test_calendar_month_bounds_wrap_year():
     assert C.calendar_month_bounds(2019, 12) == (dt.datetime(2019, 12, 1), dt.datetime(2020, 1, 1))
+
+
+def test_percentile_on_rows_matches_group_percentile(spark):
+    from tripkit.operators.percentiles import percentile_on_rows
+
+    df = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("a", 30.0), ("a", 40.0), ("b", 5.0), (None, 1.0)],
+                               "k string, v double")
+    rows = {(r.k, r.v): r.p90 for r in percentile_on_rows(df, ["k"], "v", {"p90": 0.9}).collect()}
+    assert len(rows) == 6
+    assert abs(rows[("a", 10.0)] - 37.0) < 1e-9 and rows[("b", 5.0)] == 5.0 and rows[(None, 1.0)] is None
+
+
+def test_seed_csv_and_column_scan(spark, tmp_path):
+    from tripkit import schemas
+    from tripkit.sources.tables import read_seed_csv, scan_parquet
+
+    # Made-up seed rows in the zone lookup layout.
+    seed = tmp_path / "zones.csv"
+    seed.write_text('"LocationID","Borough","Zone","service_zone"\n1,"EWR","Newark Airport","EWR"\n265,"N/A",,"N/A"\n')
+    zones = read_seed_csv(spark, str(seed), schemas.ZONES)
+    assert [tuple(r) for r in zones.collect()] == [(1, "EWR", "Newark Airport", "EWR"), (265, "N/A", None, "N/A")]
+    zones.write.parquet(str(tmp_path / "z"))
+    assert scan_parquet(spark, str(tmp_path / "z"), ["Zone"]).columns == ["Zone"]

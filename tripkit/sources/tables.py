@@ -34,3 +34,20 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride topic messages as a batch table (msg_offset, topic_partition, produced_at, value)."""
     use_utc(spark)
     return spark.read.schema(schemas.MESSAGES).parquet(table_path(data_dir, "ride_messages"))
+
+
+def scan_parquet(spark: SparkSession, paths: str | list[str], columns: list[str] | None = None) -> DataFrame:
+    """Read Parquet files, optionally only some columns (only those are decoded)."""
+    df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
+    return df.select(*columns) if columns else df
+
+
+def read_seed_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a small CSV seed with a header row, such as the zone lookup.
+
+    Without a schema the types are inferred, which costs an extra pass; pass
+    ``schemas.ZONES`` for the zone lookup.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)

@@ -105,3 +105,19 @@ def run_available_to_files(stream: DataFrame, path: str, checkpoint: str) -> Str
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
+
+
+def run_continuously(
+    stream: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    mode: str = "append",
+    every: str = "10 seconds",
+) -> StreamingQuery:
+    """Start a long-running stream that processes new messages every ``every``.
+
+    Returns the running query; stop it with ``query.stop()``.  A restart with
+    the same checkpoint resumes from the last committed batch.
+    """
+    return (stream.writeStream.outputMode(mode).foreachBatch(sink)
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
