@@ -339,9 +339,12 @@ def _sources(m: Models) -> dict[str, DataFrame]:
 
 
 def _interval_table(spark: SparkSession, m: Models) -> str:
+    """Two interval refreshes; after each, the table's checks are run and their report stored."""
     path = new_run_dir(spark, "trips-by-interval")
-    incremental.refresh_interval(spark, _sources(m), path, *FIRST_INTERVAL)
-    incremental.refresh_interval(spark, _sources(m), path, *SECOND_INTERVAL)
+    for interval in (FIRST_INTERVAL, SECOND_INTERVAL):
+        incremental.refresh_interval(spark, _sources(m), path, *interval)
+        report = checks.interval_table_checks(incremental.read_trip_table(spark, path))
+        _warehouse(spark).table(report, "trips_checks")
     return path
 
 
