@@ -9,6 +9,7 @@ every other partition stays as it is.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -54,6 +55,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+_PLAIN = re.compile(r"^[A-Za-z0-9_.\-]+$")
+
+
+def _partition_exists(spark: SparkSession, path: str, values: dict, partition_cols: Sequence[str]) -> bool:
+    """Whether a partition folder exists; values needing escaping are assumed present."""
+    parts = []
+    for c in partition_cols:
+        v = values[c]
+        if v is None or not _PLAIN.match(str(v)):
+            return True
+        parts.append(f"{c}={v}")
+    return fs.exists(spark, f"{path}/{'/'.join(parts)}")
+
+
 def upsert(
     spark: SparkSession,
     updates: DataFrame,
@@ -66,7 +81,8 @@ def upsert(
     ``updates`` must hold one row per key, and each key must determine its
     partition values (a window start determines its day, a trip id its pickup
     month).  Re-applying the same updates leaves the table unchanged, so a
-    replayed micro-batch or a rerun writes nothing twice.
+    replayed micro-batch or a rerun writes nothing twice.  When none of the
+    touched partitions exists yet, the updates are written directly.
     """
     updates = updates.select(*updates.columns)
     if not fs.exists(spark, path):
@@ -75,7 +91,11 @@ def upsert(
     touched = touched_partitions(updates, partition_cols)
     if not touched:
         return
-    current = read_table(spark, path, updates.schema).where(_partition_filter(touched, partition_cols))
+    present = [p for p in touched if _partition_exists(spark, path, p, partition_cols)]
+    if not present:
+        write_partitions(updates, path, partition_cols)
+        return
+    current = read_table(spark, path, updates.schema).where(_partition_filter(present, partition_cols))
     kept = current.join(updates.select(*keys), list(keys), "left_anti")
     staged, stage_dir = _stage(spark, kept.unionByName(updates), "upsert-stage")
     write_partitions(staged, path, partition_cols)
