@@ -206,6 +206,7 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- checks ------------------------------------------------------------------------
 
 def staging_tripid_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn-only not_null and unique tests on each staging model's trip id."""
     m = Models(spark, data_dir)
     return checks.staging_tripid_checks(
         {"stg_green_tripdata": m.stg_green, "stg_yellow_tripdata": m.stg_yellow, "stg_fhv_tripdata": m.stg_fhv}
@@ -213,10 +214,12 @@ def staging_tripid_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_type_accepted_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip fact rows whose payment code is outside 1-6."""
     return checks.payment_type_accepted_check(Models(spark, data_dir).facts)
 
 
 def raw_trip_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intended trip key of each raw table against its data: NULL parts and repeats."""
     m = Models(spark, data_dir)
     return checks.raw_trip_key_check({"green_trips": m.green_raw, "yellow_trips": m.yellow_raw, "fhv_trips": m.fhv_raw})
 
@@ -224,36 +227,44 @@ def raw_trip_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports -----------------------------------------------------------------------
 
 def short_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips of at most one mile picked up in 2019-11."""
     return reports.short_trip_count(Models(spark, data_dir).green_raw, REPORT_YEAR, REPORT_MONTH)
 
 
 def longest_trip_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2019-11 pickup date whose longest green trip under 100 miles is the longest."""
     return reports.longest_trip_day(Models(spark, data_dir).green_raw, REPORT_YEAR, REPORT_MONTH)
 
 
 def zone_revenue_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green revenue and trips per pickup zone on 2019-11-18, largest first."""
     m = Models(spark, data_dir)
     return reports.zone_revenue_on_day(m.green_raw, m.zones_raw, REVENUE_DAY)
 
 
 def max_tip_by_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest green tip and trip count per dropoff zone from the zone named like id 74, 2019-11."""
     m = Models(spark, data_dir)
     return reports.max_tip_by_dropoff(m.green_raw, m.zones_raw, NAMED_PICKUP_ZONE, REPORT_YEAR, REPORT_MONTH)
 
 
 def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trip records with a fare of exactly zero."""
     return reports.zero_fare_count(Models(spark, data_dir).yellow_raw)
 
 
 def trips_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips picked up on 2019-11-15."""
     return reports.trips_on_day(Models(spark, data_dir).yellow_raw, PICKUP_DAY)
 
 
 def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest yellow trip in hours."""
     return reports.longest_trip_hours(Models(spark, data_dir).yellow_raw)
 
 
 def least_used_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten zones with the fewest yellow pickups, zero included."""
     m = Models(spark, data_dir)
     return reports.least_used_zones(m.yellow_raw, m.zones_raw)
 
@@ -266,14 +277,17 @@ def top_revenue_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_month_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trip fact rows picked up in 2019-10."""
     return reports.service_month_count(Models(spark, data_dir).facts, "Green", 2019, 10)
 
 
 def dispatched_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw for-hire records that carry a dispatching base."""
     return reports.dispatched_count(Models(spark, data_dir).fhv_raw)
 
 
 def distinct_counts_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct yellow pickup and dropoff zone ids, counted independently."""
     return reports.distinct_counts_each(Models(spark, data_dir).yellow_raw)
 
 

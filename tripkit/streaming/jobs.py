@@ -146,26 +146,32 @@ def decode_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_threshold_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals of decodable ride messages and of those over five miles."""
     return threshold_counter_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "distance-counter")).read()
 
 
 def pickup_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup location per 5-minute window, watermarked, upserted by key."""
     return tumbling_counts_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "pickup-windows")).read()
 
 
 def pickup_tumbling_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup location per 5-minute window in complete mode, however late."""
     return complete_counts_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "pickup-windows-complete")).read()
 
 
 def tip_tumbling_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total tips per one-hour window, watermarked, upserted by window start."""
     return tip_hourly_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "tip-hours")).read()
 
 
 def pickup_session_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of pickups per location closed by a 5-minute gap, with trip counts."""
     return session_streaks_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "pickup-sessions")).read()
 
 
 def sliding_pickup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup location in one-hour windows sliding every 15 minutes."""
     return sliding_counts_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "pickup-sliding")).read()
 
 
