@@ -117,3 +117,12 @@ def test_route_p90_keeps_negative_durations(spark):
     facts = core.fhv_trip_facts(staging.stage_fhv(fhv), core.zone_dimension(_zones(spark)))
     r = core.route_travel_time_p90(facts).first()
     assert abs(r.p90_trip_duration - (-30 + 0.9 * 90)) < 1e-9
+
+
+def test_growth_needs_the_year_right_before(spark):
+    raw = _green(spark, [(1.0, dt.datetime(2018, 2, 1), 1.0, 5.0, 1.0, 10.0, 100.0),
+                         (1.0, dt.datetime(2020, 2, 1), 1.0, 5.0, 1.0, 10.0, 150.0)])
+    facts = core.trip_facts(staging.stage_green(raw), staging.stage_yellow(spark.createDataFrame([], schemas.YELLOW)),
+                            core.zone_dimension(_zones(spark)))
+    rows = core.quarterly_revenue_growth(facts, years=(2018, 2019, 2020)).collect()
+    assert [(r.year, r.prev_year_revenue, r.yoy_growth_pct) for r in rows] == [(2018, None, None), (2020, None, None)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.columns import duration_seconds, growth_pct, quarter_label
@@ -93,9 +93,9 @@ def quarterly_revenue_growth(facts: DataFrame, years: Sequence[int] = (2019, 202
     """Revenue per service and quarter with growth against the same quarter a year before.
 
     The year filter comes first (as a pickup-time range, which prunes the scan),
-    so the first year has no prior year.  The prior year is found with a left
-    self-join on ``year = prev.year + 1``; a window ``lag`` would pick the wrong
-    row when a year is missing.
+    so the first year has no prior year.  The prior year's revenue is read with
+    a window over the aggregated rows (one per service, year and quarter), so
+    the trips are scanned and aggregated once.
     """
     lo, hi = min(years), max(years)
     in_years = facts.where(
@@ -108,20 +108,11 @@ def quarterly_revenue_growth(facts: DataFrame, years: Sequence[int] = (2019, 202
         F.year("pickup_datetime").alias("year"),
         F.quarter("pickup_datetime").alias("quarter"),
     ).agg(F.sum("total_amount").cast("decimal(28,2)").alias("quarterly_revenue"))
-    prev = quarterly.select(
-        F.col("service_type").alias("_p_service"),
-        (F.col("year") + 1).alias("_p_next_year"),
-        F.col("quarter").alias("_p_quarter"),
-        F.col("quarterly_revenue").alias("prev_year_revenue"),
-    )
-    joined = quarterly.join(
-        prev,
-        (F.col("service_type") == F.col("_p_service"))
-        & (F.col("year") == F.col("_p_next_year"))
-        & (F.col("quarter") == F.col("_p_quarter")),
-        "left",
-    )
-    return joined.select(
+    # The frame holds exactly the row of year - 1 (none when that year is
+    # missing), unlike lag, which would take whatever year came before.
+    one_year_back = Window.partitionBy("service_type", "quarter").orderBy("year").rangeBetween(-1, -1)
+    with_prev = quarterly.withColumn("prev_year_revenue", F.max("quarterly_revenue").over(one_year_back))
+    return with_prev.select(
         "service_type", "year", "quarter",
         quarter_label("year", "quarter").alias("year_quarter"),
         "quarterly_revenue",
