@@ -77,30 +77,48 @@ def _report_row(model: str, check: Check, failures: Column) -> list[Column]:
     ]
 
 
-def duplicate_key_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row, ``failures``: distinct complete (non-NULL) keys occurring more than once.
+def key_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row: ``null_rows`` (rows with any key part NULL) and ``dup_keys``
+    (distinct complete keys occurring more than once), from one grouped pass.
 
-    A grouped count is combined map-side, so a hot key costs one row per task.
+    The grouped count is combined map-side, so a hot key costs one row per task.
     """
-    complete = df.select(*cols).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    per_key = complete.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.count_if(F.col("_n") > 1).alias("failures"))
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+        F.count_if(~any_null & (F.col("_n") > 1)).cast("long").alias("dup_keys"),
+    )
+
+
+def _report_struct(model: str, check: Check, failures: Column) -> Column:
+    return F.struct(*_report_row(model, check, failures))
 
 
 def run_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
-    """Run a table's checks and return the report rows, in declaration order."""
-    row_checks = [c for c in checks if c.name != "unique"]
-    parts: list[tuple[int, DataFrame]] = []
+    """Run a table's checks and return the report rows, in declaration order.
+
+    Row-level checks share one aggregate pass.  Each unique check groups by its
+    key once, and a not_null check on the same key takes its count from that
+    same grouped pass.
+    """
+    unique_keys = {c.columns for c in checks if c.name == "unique"}
+    row_checks = [c for c in checks if c.name != "unique" and not (c.name == "not_null" and c.columns in unique_keys)]
+    parts: list[DataFrame] = []
     if row_checks:
         agg = df.agg(*[_row_level_failure(c).alias(f"_f{i}") for i, c in enumerate(row_checks)])
-        for i, c in enumerate(row_checks):
-            parts.append((checks.index(c), agg.select(*_report_row(model, c, F.col(f"_f{i}")))))
-    for c in checks:
-        if c.name == "unique":
-            dup = duplicate_key_count(df, c.columns)
-            parts.append((checks.index(c), dup.select(*_report_row(model, c, F.col("failures")))))
-    parts.sort(key=lambda p: p[0])
-    return reduce(DataFrame.unionByName, [p[1] for p in parts])
+        structs = [_report_struct(model, c, F.col(f"_f{i}")) for i, c in enumerate(row_checks)]
+        parts.append(agg.select(F.inline(F.array(*structs))))
+    for key in sorted(unique_keys):
+        counts = key_counts(df, key)
+        structs = [
+            _report_struct(model, c, F.col("null_rows") if c.name == "not_null" else F.col("dup_keys"))
+            for c in checks if c.columns == key and c.name in ("not_null", "unique")
+        ]
+        parts.append(counts.select(F.inline(F.array(*structs))))
+    report = reduce(DataFrame.unionByName, parts)
+    order = F.create_map(*[x for i, c in enumerate(checks) for x in (F.lit(f"{c.name}|{c.column_label}"), F.lit(i))])
+    return report.orderBy(order[F.concat_ws("|", "check_name", "column_name")]).select(*REPORT_COLUMNS)
 
 
 def check_primary_key(df: DataFrame, model: str, cols: Sequence[str], severity: str = "error") -> DataFrame:
