@@ -30,3 +30,20 @@ def test_job_matches_sql(spark, folder, name):
     assert result.columns == cols
     actual = [tuple(r) for r in result.collect()]
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+def test_star_schema_build_counts_match_models(spark, sf001):
+    built = {r.model: (r.materialization, r.row_count) for r in jobs.star_schema_build(spark, sf001).collect()}
+    models = {
+        "stg_green_tripdata": "stage_green_trips", "stg_yellow_tripdata": "stage_yellow_trips",
+        "stg_fhv_tripdata": "stage_fhv_trips", "dim_zones": "zone_dimension", "fct_trips": "trip_facts",
+        "fct_fhv_trips": "fhv_trip_facts", "fct_monthly_zone_revenue": "monthly_zone_revenue",
+        "fct_taxi_trips_quarterly_revenue": "quarterly_revenue_growth",
+        "fct_taxi_trips_monthly_fare_p95": "monthly_fare_percentiles",
+        "fct_fhv_monthly_zone_traveltime_p90": "route_travel_time_p90",
+    }
+    assert set(built) == set(models)
+    for model, query in models.items():
+        _, expected = duck_rows(sf001, ORACLE_SQL[query])
+        kind = "view" if model.startswith("stg_") else "table"
+        assert built[model] == (kind, len(expected)), model

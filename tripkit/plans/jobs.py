@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -182,9 +183,13 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
         built.append((name, "table", out))
         return out
 
-    stg_green = view(m.stg_green, "stg_green_tripdata")
-    stg_yellow = view(m.stg_yellow, "stg_yellow_tripdata")
-    stg_fhv = view(m.stg_fhv, "stg_fhv_tripdata")
+    # Staging is read by the tests and by the facts; keep each staged frame for
+    # the length of the build instead of deduplicating the raw trips twice.
+    staged = [m.stg_green.persist(StorageLevel.MEMORY_AND_DISK), m.stg_yellow.persist(StorageLevel.MEMORY_AND_DISK),
+              m.stg_fhv.persist(StorageLevel.MEMORY_AND_DISK)]
+    stg_green = view(staged[0], "stg_green_tripdata")
+    stg_yellow = view(staged[1], "stg_yellow_tripdata")
+    stg_fhv = view(staged[2], "stg_fhv_tripdata")
     wh.table(
         checks.staging_tripid_checks(
             {"stg_green_tripdata": stg_green, "stg_yellow_tripdata": stg_yellow, "stg_fhv_tripdata": stg_fhv}
@@ -200,6 +205,8 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     table(core.route_travel_time_p90(fhv_facts), "fct_fhv_monthly_zone_traveltime_p90")
 
     rows = [(name, kind, df.count()) for name, kind, df in built]
+    for df in staged:
+        df.unpersist()
     return spark.createDataFrame(rows, "model string, materialization string, row_count bigint")
 
 
