@@ -184,3 +184,50 @@ def test_hourly_tips_within_bounds(spark, sf001, events):
     assert got
     for w, total in got.items():
         assert total is None or total <= sums[w] + 1e-6
+
+
+def _closed_watermark(events):
+    return max(et for et, _, _, _ in events) - dt.timedelta(seconds=5)
+
+
+def test_sessions_equal_brute_force(spark, sf001, events):
+    gap = dt.timedelta(minutes=5)
+    by_pu = defaultdict(list)
+    for et, pu, _, _ in events:
+        if pu is not None:
+            by_pu[pu].append(et)
+    expected = {}
+    for pu, times in by_pu.items():
+        times.sort()
+        start = last = times[0]
+        n = 1
+        for t in times[1:]:
+            if t - last > gap:
+                expected[(start, pu)] = (last + gap, n)
+                start, n = t, 0
+            last = t
+            n += 1
+        expected[(start, pu)] = (last + gap, n)
+    watermark = _closed_watermark(events)
+    closed = {k: v for k, v in expected.items() if v[0] <= watermark}
+    got = {(r.window_start.replace(tzinfo=None), r.PULocationID): (r.window_end.replace(tzinfo=None), r.num_trips)
+           for r in jobs.pickup_session_streaks(spark, sf001).collect()}
+    assert got == closed
+
+
+def test_sliding_counts_equal_brute_force(spark, sf001, events):
+    size, slide = dt.timedelta(hours=1), dt.timedelta(minutes=15)
+    counts = Counter()
+    for et, pu, _, _ in events:
+        if pu is None:
+            continue
+        first = _window(et, 15)
+        for k in range(4):
+            start = first - k * slide
+            if start <= et < start + size:
+                counts[(start, pu)] += 1
+    watermark = _closed_watermark(events)
+    closed = {k: n for k, n in counts.items() if k[0] + size <= watermark}
+    got = {(r.window_start.replace(tzinfo=None), r.PULocationID): r.num_trips
+           for r in jobs.sliding_pickup_counts(spark, sf001).collect()}
+    assert got == closed
