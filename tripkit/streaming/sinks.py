@@ -33,10 +33,11 @@ class KeyedTableSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Each action on a micro-batch re-runs its plan; keep the rows for the
-        # few actions of one upsert.
+        # few actions of one upsert.  Counting first runs every partition, so
+        # every state store of the batch commits even when no row is emitted.
         rows = batch.withColumn(DAY_COL, F.date_format(F.col(self.time_key), "yyyy-MM-dd")).persist()
         try:
-            if not rows.isEmpty():
+            if rows.count():
                 upsert(self.spark, rows, self.path, self.keys, [DAY_COL])
         finally:
             rows.unpersist()
