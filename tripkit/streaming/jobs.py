@@ -68,14 +68,20 @@ def windowed_stream(
     schema: StructType,
     out_dir: str,
     checkpoint: str | None = None,
+    settings: dict[str, str] | None = None,
 ) -> KeyedTableSink:
     """Run a watermarked window aggregate in append mode into a keyed table (upsert by ``keys``)."""
     events = source.valid_events(source.decode_messages(messages))
     sink = KeyedTableSink(spark, f"{out_dir}/table", keys, "window_start", schema)
-    run_available(aggregate(events), sink, checkpoint or f"{out_dir}/_checkpoint", mode="append")
+    run_available(aggregate(events), sink, checkpoint or f"{out_dir}/_checkpoint", mode="append", settings=settings)
     return sink
 
 
+# Merge a location's sessions within each input partition before the shuffle,
+# so a location holding a large share of messages reaches its task pre-merged.
+SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+
 def tumbling_counts_stream(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str | None = None) -> KeyedTableSink:
     return windowed_stream(spark, messages, windows.tumbling_counts, ["window_start", "PULocationID"], TUMBLING_SCHEMA, out_dir, checkpoint)
 
@@ -85,7 +91,8 @@ def tip_hourly_stream(spark: SparkSession, messages: DataFrame, out_dir: str, ch
 
 
 def session_streaks_stream(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str | None = None) -> KeyedTableSink:
-    return windowed_stream(spark, messages, windows.session_counts, ["window_start", "PULocationID"], SPAN_SCHEMA, out_dir, checkpoint)
+    return windowed_stream(spark, messages, windows.session_counts, ["window_start", "PULocationID"], SPAN_SCHEMA, out_dir,
+                           checkpoint, settings=SESSION_SETTINGS)
 
 
 def sliding_counts_stream(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str | None = None) -> KeyedTableSink:

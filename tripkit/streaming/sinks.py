@@ -74,19 +74,23 @@ def run_available(
     mode: str = "append",
     name: str | None = None,
     state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Process every message available now through ``sink``, then stop.
 
     Offsets and window state go to ``checkpoint``; running again with the same
     checkpoint resumes after the last committed batch.  Window state is split
     into ``state_partitions`` (default: the cluster's parallelism), a number
-    fixed by the first run of a checkpoint; the session's shuffle setting is
-    left as it was.
+    fixed by the first run of a checkpoint.  ``settings`` are SQL settings
+    that apply while the query is planned; the session's own values are
+    restored afterwards.
     """
     spark = stream.sparkSession
     parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    wanted = {"spark.sql.shuffle.partitions": str(parts), **(settings or {})}
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         writer = (stream.writeStream.outputMode(mode).foreachBatch(sink)
                   .option("checkpointLocation", checkpoint).trigger(availableNow=True))
@@ -95,7 +99,11 @@ def run_available(
         query = writer.start()
         query.awaitTermination()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     return query
 
 
