@@ -306,6 +306,11 @@ def raw_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fhv_monthly_base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips per month and normalized base number, with how many raw spellings it has."""
+    return reports.fhv_monthly_base_trips(Models(spark, data_dir).fhv_raw)
+
+
 def monthly_trip_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips per service and pickup month with month-over-month change."""
     m = Models(spark, data_dir)

@@ -326,6 +326,13 @@ MONTHLY_TRIP_VOLUME_SQL = """
            round((trips - prev) / prev * 100, 2) AS change_pct
     FROM l ORDER BY service, year, month"""
 
+FHV_MONTHLY_BASE_TRIPS_SQL = """
+    SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+           upper(trim(dispatching_base_num)) AS base, CAST(count(*) AS BIGINT) AS trips,
+           CAST(count(DISTINCT dispatching_base_num) AS BIGINT) AS spellings
+    FROM fhv_trips WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL
+    GROUP BY ALL ORDER BY year, month, base"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -359,6 +366,7 @@ ORACLE_SQL = {
     "interval_table_checks": INTERVAL_TABLE_CHECKS_SQL,
     "raw_trip_anomalies": RAW_TRIP_ANOMALIES_SQL,
     "monthly_trip_volume": MONTHLY_TRIP_VOLUME_SQL,
+    "fhv_monthly_base_trips": FHV_MONTHLY_BASE_TRIPS_SQL,
 }
 
 

@@ -177,3 +177,23 @@ def monthly_trip_volume(raw: dict[str, DataFrame]) -> DataFrame:
         prev.alias("previous_month_trips"),
         F.round((F.col("trips") - prev) / prev * 100, 2).alias("change_pct"),
     ).orderBy("service", "year", "month")
+
+
+def fhv_monthly_base_trips(raw_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per pickup month and normalized base number, with its raw spellings.
+
+    Base numbers arrive in lower case or with trailing spaces; normalizing
+    (trimmed, upper case) shows how much those variants split one base.  The
+    grouped counts are combined map-side, so a base dispatching a large share
+    of trips is pre-aggregated per task.
+    """
+    raw_base = F.col("dispatching_base_num")
+    rows = raw_fhv.where(raw_base.isNotNull() & F.col("pickup_datetime").isNotNull())
+    return rows.groupBy(
+        F.year("pickup_datetime").alias("year"),
+        F.month("pickup_datetime").alias("month"),
+        F.upper(F.trim(raw_base)).alias("base"),
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_distinct(raw_base).alias("spellings"),
+    ).orderBy("year", "month", "base")

@@ -15,8 +15,10 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,9 +46,6 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.parquet as pq
-    from pyarrow import fs as pafs
-
     for batch in batches:
         out = []
         for path in batch["path"]:
@@ -209,8 +208,6 @@ def replace_table_counted(spark: SparkSession, df: DataFrame, table: str) -> int
 
     The count is taken while writing (an observed metric), not by a second scan.
     """
-    from pyspark.sql import Observation
-
     seen = Observation("load")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").saveAsTable(table)
     return int(seen.get["rows"])
