@@ -231,3 +231,32 @@ def test_sliding_counts_equal_brute_force(spark, sf001, events):
     got = {(r.window_start.replace(tzinfo=None), r.PULocationID): r.num_trips
            for r in jobs.sliding_pickup_counts(spark, sf001).collect()}
     assert got == closed
+
+
+def test_lateness_profile_equals_brute_force(spark, sf001):
+    rows = read_messages(spark, sf001).collect()
+    per_day = defaultdict(list)
+    for r in rows:
+        try:
+            obj = json.loads(r.value) if r.value is not None else None
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or not isinstance(obj.get("lpep_pickup_datetime"), str):
+            continue
+        t = obj["lpep_pickup_datetime"]
+        if not _FORM.match(t):
+            continue
+        try:
+            et = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        produced = r.produced_at.replace(tzinfo=None) if r.produced_at.tzinfo else r.produced_at
+        per_day[produced.date()].append((produced - et).total_seconds())
+    got = {r.day: r for r in jobs.message_lateness_profile(spark, sf001).collect()}
+    assert set(got) == set(per_day)
+    for day, late in per_day.items():
+        r = got[day]
+        assert r.messages == len(late)
+        assert r.over_1_minute == sum(x > 60 for x in late) and r.over_1_hour == sum(x > 3600 for x in late)
+        assert abs(r.max_lateness_seconds - max(late)) < 1e-6
+        assert r.p99_lateness_seconds in late

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from tripkit.operators.ranking import top_k
 from tripkit.session import new_run_dir
-from tripkit.sources.tables import read_trips
+from tripkit.sources.tables import read_messages, read_trips
 from tripkit.streaming import publish, source, windows
 from tripkit.streaming.sinks import KeyedTableSink, ReplaceTableSink, run_available, run_available_to_files
 
@@ -202,3 +202,8 @@ def publish_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "ride-topic")
     publish.publish_to_folder(publish.ride_messages(read_trips(spark, data_dir, "green")), path)
     return publish.read_published(spark, path)
+
+
+def message_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker day of the ride log: valid messages and how late they arrived."""
+    return windows.lateness_profile(source.decode_messages(read_messages(spark, data_dir)))
