@@ -116,14 +116,20 @@ def zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark).table(Models(spark, data_dir).dim_zones, "dim_zones")
 
 
+def _by_pickup(facts: DataFrame) -> DataFrame:
+    """Rows of each written file ordered by pickup time (a sort within tasks, no shuffle),
+    so later time-range filters on the stored facts skip row groups."""
+    return facts.sortWithinPartitions("pickup_datetime")
+
+
 def trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green and yellow trip facts, stored as ``fct_trips`` (replacing the previous one)."""
-    return _warehouse(spark).table(Models(spark, data_dir).facts, "fct_trips")
+    return _warehouse(spark).table(_by_pickup(Models(spark, data_dir).facts), "fct_trips")
 
 
 def fhv_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trip facts, stored as ``fct_fhv_trips``."""
-    return _warehouse(spark).table(Models(spark, data_dir).fhv_facts, "fct_fhv_trips")
+    return _warehouse(spark).table(_by_pickup(Models(spark, data_dir).fhv_facts), "fct_fhv_trips")
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,8 +203,8 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
         "staging_tests",
     )
     dim = table(m.dim_zones, "dim_zones")
-    facts = table(core.trip_facts(stg_green, stg_yellow, dim), "fct_trips")
-    fhv_facts = table(core.fhv_trip_facts(stg_fhv, dim), "fct_fhv_trips")
+    facts = table(_by_pickup(core.trip_facts(stg_green, stg_yellow, dim)), "fct_trips")
+    fhv_facts = table(_by_pickup(core.fhv_trip_facts(stg_fhv, dim)), "fct_fhv_trips")
     table(core.monthly_zone_revenue(facts), "fct_monthly_zone_revenue")
     table(core.quarterly_revenue_growth(facts), "fct_taxi_trips_quarterly_revenue")
     table(core.monthly_fare_percentiles(facts), "fct_taxi_trips_monthly_fare_p95")
