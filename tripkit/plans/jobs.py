@@ -312,6 +312,11 @@ def raw_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue between pickup and dropoff boroughs per service and month."""
+    return reports.borough_flow_matrix(Models(spark, data_dir).facts)
+
+
 def fhv_monthly_base_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trips per month and normalized base number, with how many raw spellings it has."""
     return reports.fhv_monthly_base_trips(Models(spark, data_dir).fhv_raw)

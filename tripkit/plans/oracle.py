@@ -333,6 +333,13 @@ FHV_MONTHLY_BASE_TRIPS_SQL = """
     FROM fhv_trips WHERE dispatching_base_num IS NOT NULL AND pickup_datetime IS NOT NULL
     GROUP BY ALL ORDER BY year, month, base"""
 
+BOROUGH_FLOW_MATRIX_SQL = f"""
+    SELECT service_type, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+           pickup_borough, dropoff_borough, CAST(count(*) AS BIGINT) AS trips,
+           CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue
+    FROM ({TRIP_FACTS_SQL}) GROUP BY ALL
+    ORDER BY service_type, year, month, pickup_borough, dropoff_borough"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -367,6 +374,7 @@ ORACLE_SQL = {
     "raw_trip_anomalies": RAW_TRIP_ANOMALIES_SQL,
     "monthly_trip_volume": MONTHLY_TRIP_VOLUME_SQL,
     "fhv_monthly_base_trips": FHV_MONTHLY_BASE_TRIPS_SQL,
+    "borough_flow_matrix": BOROUGH_FLOW_MATRIX_SQL,
 }
 
 

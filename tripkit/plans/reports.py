@@ -197,3 +197,21 @@ def fhv_monthly_base_trips(raw_fhv: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.count_distinct(raw_base).alias("spellings"),
     ).orderBy("year", "month", "base")
+
+
+def borough_flow_matrix(facts: DataFrame) -> DataFrame:
+    """Trips and revenue per service, pickup month and (pickup borough, dropoff borough).
+
+    The origin-destination view of the trip facts; a few hundred rows per month
+    whatever the trip volume, since the grouped sums are combined map-side.
+    """
+    return facts.groupBy(
+        "service_type",
+        F.year("pickup_datetime").alias("year"),
+        F.month("pickup_datetime").alias("month"),
+        "pickup_borough",
+        "dropoff_borough",
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").cast("decimal(28,2)").alias("revenue"),
+    ).orderBy("service_type", "year", "month", "pickup_borough", "dropoff_borough")
