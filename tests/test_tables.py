@@ -92,3 +92,20 @@ def test_trip_facts_broadcast_zones_and_run_no_python(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "SortMergeJoin" not in plan
     assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_append_months_selects_by_name_and_appends_again(spark, tmp_path):
+    from tripkit.sources import files
+    from tripkit.sources.catalog import Warehouse
+
+    for month, n in (("2020-01", 3), ("2020-02", 2), ("2020-03", 4)):
+        rows = [(dt.datetime(2020, int(month[-2:]), d + 1, 9), 1.0) for d in range(n)]
+        _yellow(spark, rows).coalesce(1).write.parquet(str(tmp_path / f"stage-{month}"))
+        part = next(p for p in (tmp_path / f"stage-{month}").iterdir() if p.suffix == ".parquet")
+        part.rename(tmp_path / f"yellow_tripdata_{month}.parquet")
+    table = Warehouse(spark, "append_test").qualified("yellow_trips")
+    first = {r.file_month: r.rows for r in
+             files.append_months(spark, str(tmp_path), "yellow", ["2020-01", "2020-03"], table).collect()}
+    assert first == {"2020-01": 3, "2020-03": 4}
+    files.append_months(spark, str(tmp_path), "yellow", ["2020-01", "2020-03"], table)
+    assert spark.table(table).count() == 14
