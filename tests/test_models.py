@@ -126,3 +126,14 @@ def test_growth_needs_the_year_right_before(spark):
                             core.zone_dimension(_zones(spark)))
     rows = core.quarterly_revenue_growth(facts, years=(2018, 2019, 2020)).collect()
     assert [(r.year, r.prev_year_revenue, r.yoy_growth_pct) for r in rows] == [(2018, None, None), (2020, None, None)]
+
+
+def test_zone_seed_csv_is_preferred_when_present(spark, tmp_path):
+    from tripkit.sources.tables import read_zones
+
+    # Made-up seed with one zone, in the lookup's CSV layout.
+    (tmp_path / "taxi_zone_lookup.csv").write_text(
+        '"LocationID","Borough","Zone","service_zone"\n7,"Harbor","Dock","Boro Zone"\n'
+    )
+    dim = core.zone_dimension(read_zones(spark, str(tmp_path))).collect()
+    assert [tuple(r) for r in dim] == [(7, "Harbor", "Dock", "Green Zone")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit import schemas
+from tripkit import fs, schemas
 from tripkit.session import use_utc
 
 TRIP_TABLES = {"yellow": "yellow_trips", "green": "green_trips", "fhv": "fhv_trips"}
@@ -24,9 +24,19 @@ def read_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[service]).parquet(table_path(data_dir, TRIP_TABLES[service]))
 
 
+ZONE_SEED = "taxi_zone_lookup.csv"
+
+
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone lookup: LocationID, Borough, Zone, service_zone."""
+    """The zone lookup: LocationID, Borough, Zone, service_zone.
+
+    Read from the CSV seed (with a header row) when the folder has one,
+    otherwise from the ``taxi_zones`` Parquet table.
+    """
     use_utc(spark)
+    seed = f"{data_dir.rstrip('/')}/{ZONE_SEED}"
+    if fs.exists(spark, seed):
+        return read_seed_csv(spark, seed, schemas.ZONES)
     return spark.read.schema(schemas.ZONES).parquet(table_path(data_dir, "taxi_zones"))
 
 
