@@ -109,3 +109,8 @@ def test_append_months_selects_by_name_and_appends_again(spark, tmp_path):
     assert first == {"2020-01": 3, "2020-03": 4}
     files.append_months(spark, str(tmp_path), "yellow", ["2020-01", "2020-03"], table)
     assert spark.table(table).count() == 14
+
+
+def test_one_column_queries_read_one_column(spark, sf001):
+    assert "ReadSchema: struct<dispatching_base_num:string>" in _plan(jobs.dispatched_count(spark, sf001))
+    assert "ReadSchema: struct<fare_amount:double>" in _plan(jobs.zero_fare_count(spark, sf001))
