@@ -45,3 +45,35 @@ def test_decode_plan_has_no_python(spark, sf001):
     decoded = source.decode_messages(read_messages(spark, sf001))
     plan = decoded._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def _null_first_key(row):
+    return tuple((v is not None, v if v is not None else 0) for v in row)
+
+
+def test_dedup_equals_brute_force_on_random_tables(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tripkit.operators.dedup import keep_one_per_key
+
+    small_int = st.one_of(st.none(), st.integers(min_value=0, max_value=2))
+    value = st.one_of(st.none(), st.floats(min_value=-5, max_value=5, allow_nan=False).map(lambda x: round(x, 1)))
+    text = st.one_of(st.none(), st.sampled_from(["a", "b", "B", "b "]))
+    rows_strategy = st.lists(st.tuples(small_int, small_int, value, text), min_size=0, max_size=25)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows_strategy)
+    def check(rows):
+        df = spark.createDataFrame(rows, "k1 int, k2 int, v double, s string").repartition(3)
+        got = sorted((tuple(r) for r in keep_one_per_key(df, ["k1", "k2"]).collect()), key=_null_first_key)
+        best = {}
+        for r in rows:
+            key, rest = r[:2], r[2:]
+            if key not in best or _null_first_key(rest) < _null_first_key(best[key]):
+                best[key] = rest
+        expected = sorted((k + rest for k, rest in best.items()), key=_null_first_key)
+        assert [tuple(-0.0 if x == 0 and isinstance(x, float) else x for x in r) for r in got] == \
+               [tuple(-0.0 if x == 0 and isinstance(x, float) else x for x in r) for r in expected]
+
+    check()
