@@ -26,7 +26,13 @@ from tripkit.operators.ranking import top_k
 from tripkit.session import new_run_dir
 from tripkit.sources.tables import read_messages, read_trips
 from tripkit.streaming import publish, source, windows
-from tripkit.streaming.sinks import KeyedTableSink, ReplaceTableSink, run_available, run_available_to_files
+from tripkit.streaming.sinks import (
+    KeyedTableSink,
+    ReplaceTableSink,
+    SplitFilesSink,
+    run_available,
+    run_available_to_files,
+)
 
 MESSAGE_LOG_GLOB = "ride_messages.parquet"
 
@@ -52,11 +58,14 @@ def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- library stream jobs ------------------------------------------------------------
 
 def decode_stream(spark: SparkSession, messages: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Decode a topic into typed events and a folder of set-aside messages; returns both paths."""
-    decoded = source.decode_messages(messages)
+    """Decode a topic into typed events and a folder of set-aside messages; returns both paths.
+
+    One stream reads and parses each message once and writes both folders
+    from the same micro-batch.
+    """
     events, rejects = f"{out_dir}/events", f"{out_dir}/rejected"
-    run_available_to_files(source.valid_events(decoded), events, f"{out_dir}/_checkpoints/events")
-    run_available_to_files(source.rejected_messages(decoded), rejects, f"{out_dir}/_checkpoints/rejected")
+    sink = SplitFilesSink({events: source.valid_events, rejects: source.rejected_messages})
+    run_available(source.decode_messages(messages), sink, f"{out_dir}/_checkpoint", mode="append")
     return events, rejects
 
 

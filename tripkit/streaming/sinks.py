@@ -130,3 +130,31 @@ def run_continuously(
     """
     return (stream.writeStream.outputMode(mode).foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(processingTime=every).start())
+
+
+class SplitFilesSink:
+    """``foreachBatch`` target that writes one decoded batch to several Parquet folders.
+
+    ``outputs`` maps a folder to a function selecting its rows from the batch.
+    The batch is decoded once and kept for the writes; each write replaces the
+    folder's ``batch_id`` partition, so a replayed batch overwrites its own
+    earlier output instead of adding to it.
+    """
+
+    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
+        self.outputs = outputs
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            for path, select in self.outputs.items():
+                out = select(rows).withColumn("batch_id", F.lit(batch_id))
+                write_batch_partition(out, path)
+        finally:
+            rows.unpersist()
+
+
+def write_batch_partition(df: DataFrame, path: str) -> None:
+    """Replace the ``batch_id`` partition(s) present in ``df`` under ``path``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("batch_id").parquet(path))
