@@ -90,8 +90,8 @@ def test_threshold_counter_excludes_nan_text_and_exact_threshold(spark):
               _msg("00:00:04").replace('"trip_distance": 1.0', '"trip_distance": "7.5"'),
               '{"lpep_pickup_', ""]
     log = _write_log([values])
-    sink = jobs.threshold_counter_stream(spark, _stream(spark, log), new_run_dir(spark, "counter"))
-    r = sink.read().first()
+    counter = jobs.threshold_counter_stream(spark, _stream(spark, log), new_run_dir(spark, "counter"))
+    r = counter.totals().first()
     assert (r.total_messages, r.over_threshold) == (4, 1)
 
 
@@ -260,3 +260,14 @@ def test_lateness_profile_equals_brute_force(spark, sf001):
         assert r.over_1_minute == sum(x > 60 for x in late) and r.over_1_hour == sum(x > 3600 for x in late)
         assert abs(r.max_lateness_seconds - max(late)) < 1e-6
         assert r.p99_lateness_seconds in late
+
+
+def test_threshold_counter_totals_over_batches_and_restart(spark):
+    log = _write_log([[_msg("00:00:01", trip_distance=6.0), _msg("00:00:02")], ["not json"],
+                      [_msg("00:00:03", trip_distance=9.5)]])
+    out = new_run_dir(spark, "counter-batches")
+    jobs.threshold_counter_stream(spark, _stream(spark, log), out)
+    counter = jobs.threshold_counter_stream(spark, _stream(spark, log), out)  # restart: nothing new
+    r = counter.totals().first()
+    assert (r.total_messages, r.over_threshold) == (3, 2)
+    assert spark.read.parquet(counter.undecodable).count() == 1

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tripkit import fs
 from tripkit.operators.ranking import top_k
 from tripkit.session import new_run_dir
 from tripkit.sources.tables import read_messages, read_trips
@@ -31,7 +32,6 @@ from tripkit.streaming.sinks import (
     ReplaceTableSink,
     SplitFilesSink,
     run_available,
-    run_available_to_files,
 )
 
 MESSAGE_LOG_GLOB = "ride_messages.parquet"
@@ -116,14 +116,39 @@ def complete_counts_stream(spark: SparkSession, messages: DataFrame, out_dir: st
     return sink
 
 
-def threshold_counter_stream(spark: SparkSession, messages: DataFrame, out_dir: str) -> ReplaceTableSink:
+class ThresholdCounter:
+    """Running totals of decodable messages and of long trips, kept per micro-batch.
+
+    Each batch is decoded once; its undecodable messages and its two counts are
+    written to that batch's partition (a replayed batch overwrites its own
+    counts), and the running totals are the sums over all batches so far.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.counts = f"{out_dir}/counts"
+        self.undecodable = f"{out_dir}/undecodable"
+        self.sink = SplitFilesSink({
+            self.undecodable: lambda d: d.where(~F.col("decodable")).select(
+                "msg_offset", "topic_partition", "produced_at", "reason"),
+            self.counts: windows.threshold_counts,
+        })
+
+    def totals(self) -> DataFrame:
+        if not fs.exists(self.spark, self.counts):
+            return self.spark.createDataFrame([(0, 0)], COUNTER_SCHEMA)
+        per_batch = self.spark.read.parquet(self.counts)
+        return per_batch.agg(
+            F.coalesce(F.sum("total_messages"), F.lit(0)).cast("long").alias("total_messages"),
+            F.coalesce(F.sum("over_threshold"), F.lit(0)).cast("long").alias("over_threshold"),
+        )
+
+
+def threshold_counter_stream(spark: SparkSession, messages: DataFrame, out_dir: str) -> ThresholdCounter:
     """Running totals of decodable messages and of long trips; undecodable ones are set aside."""
-    decoded = source.decode_messages(messages)
-    rejects = decoded.where(~F.col("decodable")).select("msg_offset", "topic_partition", "produced_at", "reason")
-    run_available_to_files(rejects, f"{out_dir}/undecodable", f"{out_dir}/_checkpoints/undecodable")
-    sink = ReplaceTableSink(spark, f"{out_dir}/table", COUNTER_SCHEMA)
-    run_available(windows.threshold_counts(decoded), sink, f"{out_dir}/_checkpoints/counter", mode="complete")
-    return sink
+    counter = ThresholdCounter(spark, out_dir)
+    run_available(source.decode_messages(messages), counter.sink, f"{out_dir}/_checkpoint", mode="append")
+    return counter
 
 
 def late_drop_report(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
@@ -163,7 +188,7 @@ def decode_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distance_threshold_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of decodable ride messages and of those over five miles."""
-    return threshold_counter_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "distance-counter")).read()
+    return threshold_counter_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "distance-counter")).totals()
 
 
 def pickup_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,15 +107,6 @@ def run_available(
     return query
 
 
-def run_available_to_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Append every available row to a Parquet folder (exactly once, through the sink's log), then stop."""
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", path).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
-
-
 def run_continuously(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
