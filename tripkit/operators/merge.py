@@ -75,6 +75,7 @@ def upsert(
     path: str,
     keys: Sequence[str],
     partition_cols: Sequence[str],
+    touched: list[dict] | None = None,
 ) -> None:
     """Insert new keys and replace rows whose key already exists.
 
@@ -83,12 +84,15 @@ def upsert(
     month).  Re-applying the same updates leaves the table unchanged, so a
     replayed micro-batch or a rerun writes nothing twice.  When none of the
     touched partitions exists yet, the updates are written directly.
+    ``touched`` may pass the partitions of ``updates`` when the caller already
+    knows them.
     """
     updates = updates.select(*updates.columns)
     if not fs.exists(spark, path):
         write_partitions(updates, path, partition_cols)
         return
-    touched = touched_partitions(updates, partition_cols)
+    if touched is None:
+        touched = touched_partitions(updates, partition_cols)
     if not touched:
         return
     present = [p for p in touched if _partition_exists(spark, path, p, partition_cols)]

@@ -33,12 +33,14 @@ class KeyedTableSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Each action on a micro-batch re-runs its plan; keep the rows for the
-        # few actions of one upsert.  Counting first runs every partition, so
-        # every state store of the batch commits even when no row is emitted.
+        # few actions of one upsert.  Counting rows per day first runs every
+        # partition, so every state store of the batch commits even when no
+        # row is emitted, and it yields the days the upsert touches.
         rows = batch.withColumn(DAY_COL, F.date_format(F.col(self.time_key), "yyyy-MM-dd")).persist()
         try:
-            if rows.count():
-                upsert(self.spark, rows, self.path, self.keys, [DAY_COL])
+            days = [{DAY_COL: r[DAY_COL]} for r in rows.groupBy(DAY_COL).count().collect()]
+            if days:
+                upsert(self.spark, rows, self.path, self.keys, [DAY_COL], touched=days)
         finally:
             rows.unpersist()
 
