@@ -72,14 +72,20 @@ LONG_TRIP_HOURS = 24
 def raw_trip_anomalies(raw: dict[str, DataFrame], zones: DataFrame, span=(SPAN_START, SPAN_END)) -> DataFrame:
     """Per raw table, counts of the dirty rows cleaning has to decide about.
 
-    One aggregate pass per table counts missing key parts, dropoffs before
-    pickups, trips over a day, pickups outside the span, non-positive fares and
-    zero distances (taxi tables only) and pickup ids missing from the zone
-    lookup (a broadcast left join on the unique zone id, which adds no rows).
-    Exact repeated rows are rows minus distinct whole rows; the distinct count
-    is combined map-side, so one row repeated many times costs one row per task.
+    Rows are first grouped by all their columns, so exact copies collapse
+    map-side (a row repeated many times costs one row per task) and every
+    count below is a sum of multiplicities over distinct rows: missing key
+    parts, dropoffs before pickups, trips over a day, pickups outside the span,
+    non-positive fares and zero distances (taxi tables only), pickup ids
+    missing from the zone lookup (a broadcast left join on the unique zone id,
+    which adds no rows) and repeated rows.
     """
     ids = sized_broadcast(zones.select(F.col("LocationID").cast("double").alias("_zone_id"), F.lit(True).alias("_known")))
+    n = F.col("_n")
+
+    def total(cond=None):
+        return F.coalesce(F.sum(n if cond is None else F.when(cond, n)), F.lit(0)).cast("long")
+
     reports = []
     for name, df in raw.items():
         service = name.replace("_trips", "")
@@ -87,18 +93,19 @@ def raw_trip_anomalies(raw: dict[str, DataFrame], zones: DataFrame, span=(SPAN_S
         key = "dispatching_base_num" if service == "fhv" else "VendorID"
         pu = "PUlocationID" if service == "fhv" else "PULocationID"
         taxi = service != "fhv"
-        with_zone = df.join(ids, F.col(pu).cast("double") == F.col("_zone_id"), "left")
+        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        with_zone = distinct_rows.join(ids, F.col(pu).cast("double") == F.col("_zone_id"), "left")
+        outside = (pickup < F.lit(span[0]).cast("timestamp_ntz")) | (pickup >= F.lit(span[1]).cast("timestamp_ntz"))
         counts = with_zone.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col(key).isNull()).alias("missing_key"),
-            F.count_if(dropoff < pickup).alias("dropoff_before_pickup"),
-            F.count_if(dropoff > pickup + F.expr(f"INTERVAL {LONG_TRIP_HOURS} HOURS")).alias("over_a_day"),
-            F.count_if((pickup < F.lit(span[0]).cast("timestamp_ntz")) | (pickup >= F.lit(span[1]).cast("timestamp_ntz")))
-            .alias("pickup_outside_span"),
-            (F.count_if(F.col("fare_amount") <= 0) if taxi else F.lit(None)).cast("long").alias("nonpositive_fare"),
-            (F.count_if(F.col("trip_distance") == 0) if taxi else F.lit(None)).cast("long").alias("zero_distance"),
-            F.count_if(F.col(pu).isNotNull() & F.col("_known").isNull()).alias("pickup_zone_missing"),
-            (F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))).alias("repeated_rows"),
+            total().alias("rows"),
+            total(F.col(key).isNull()).alias("missing_key"),
+            total(dropoff < pickup).alias("dropoff_before_pickup"),
+            total(dropoff > pickup + F.expr(f"INTERVAL {LONG_TRIP_HOURS} HOURS")).alias("over_a_day"),
+            total(outside).alias("pickup_outside_span"),
+            (total(F.col("fare_amount") <= 0) if taxi else F.lit(None).cast("long")).alias("nonpositive_fare"),
+            (total(F.col("trip_distance") == 0) if taxi else F.lit(None).cast("long")).alias("zero_distance"),
+            total(F.col(pu).isNotNull() & F.col("_known").isNull()).alias("pickup_zone_missing"),
+            F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("repeated_rows"),
         )
         reports.append(counts.select(F.lit(name).alias("model"), "*"))
     return reduce(DataFrame.unionByName, reports)
