@@ -114,3 +114,26 @@ def test_append_months_selects_by_name_and_appends_again(spark, tmp_path):
 def test_one_column_queries_read_one_column(spark, sf001):
     assert "ReadSchema: struct<dispatching_base_num:string>" in _plan(jobs.dispatched_count(spark, sf001))
     assert "ReadSchema: struct<fare_amount:double>" in _plan(jobs.zero_fare_count(spark, sf001))
+
+
+def _interval_rows_sql(start: str, end: str) -> str:
+    return f"""
+        SELECT 'yellow', tpep_pickup_datetime, tpep_dropoff_datetime, CAST(passenger_count AS DOUBLE),
+               trip_distance, fare_amount, total_amount
+        FROM yellow_trips WHERE tpep_pickup_datetime BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}'
+        UNION ALL
+        SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, passenger_count, trip_distance, fare_amount,
+               total_amount
+        FROM green_trips WHERE lpep_pickup_datetime BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}'"""
+
+
+def test_interval_and_full_refresh_tables_hold_each_raw_row_once(spark, sf001):
+    from tests.conftest import assert_same_rows, duck_rows
+
+    for job, (start, end) in ((jobs.incremental_trips_interval, ("2019-11-01", "2020-06-30")),
+                              (jobs.full_refresh_trips, ("2020-01-01", "2020-06-30"))):
+        table = job(spark, sf001)
+        rows = table.collect()
+        assert len({r.trip_id for r in rows}) == len(rows)
+        _, expected = duck_rows(sf001, _interval_rows_sql(start, end))
+        assert_same_rows([tuple(r)[1:] for r in rows], expected)
