@@ -271,3 +271,16 @@ def test_threshold_counter_totals_over_batches_and_restart(spark):
     r = counter.totals().first()
     assert (r.total_messages, r.over_threshold) == (3, 2)
     assert spark.read.parquet(counter.undecodable).count() == 1
+
+
+def test_published_messages_round_trip(spark, sf001):
+    from tests.conftest import assert_same_rows, duck_rows
+
+    got = [tuple(r) for r in jobs.publish_ride_events(spark, sf001).collect()]
+    _, expected = duck_rows(sf001, """
+        SELECT strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'),
+               TRY_CAST(ROUND(PULocationID) AS INTEGER), TRY_CAST(ROUND(DOLocationID) AS INTEGER),
+               CASE WHEN passenger_count IS NULL OR isnan(passenger_count) THEN 0.0 ELSE passenger_count END,
+               trip_distance, tip_amount, total_amount
+        FROM green_trips""")
+    assert_same_rows(got, expected)
