@@ -156,6 +156,8 @@ def late_drop_report(spark: SparkSession, messages: DataFrame, out_dir: str) ->
 
     A window is emitted once the watermark passes its end; rows that arrive
     for an already-ended window are dropped and counted by the state operator.
+    The figures come from the query's progress reports, which keep the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by default).
     """
     events = source.valid_events(source.decode_messages(messages))
     sink = KeyedTableSink(spark, f"{out_dir}/table", ["window_start", "PULocationID"], "window_start", TUMBLING_SCHEMA)
