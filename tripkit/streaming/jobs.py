@@ -164,10 +164,7 @@ def late_drop_report(spark: SparkSession, messages: DataFrame, out_dir: str) ->
     emitted: dict[int, int] = {}
 
     def counting_sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        emitted[batch_id] = batch.count()
-        sink(batch, batch_id)
-        batch.unpersist()
+        emitted[batch_id] = sink(batch, batch_id)
 
     query = run_available(windows.tumbling_counts(events), counting_sink, f"{out_dir}/_checkpoint", mode="append")
     rows = []

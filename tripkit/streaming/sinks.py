@@ -31,16 +31,18 @@ class KeyedTableSink:
         self.time_key = time_key
         self.schema = schema
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> int:
+        """Upsert one micro-batch; returns its number of rows."""
         # Each action on a micro-batch re-runs its plan; keep the rows for the
         # few actions of one upsert.  Counting rows per day first runs every
         # partition, so every state store of the batch commits even when no
         # row is emitted, and it yields the days the upsert touches.
         rows = batch.withColumn(DAY_COL, F.date_format(F.col(self.time_key), "yyyy-MM-dd")).persist()
         try:
-            days = [{DAY_COL: r[DAY_COL]} for r in rows.groupBy(DAY_COL).count().collect()]
-            if days:
-                upsert(self.spark, rows, self.path, self.keys, [DAY_COL], touched=days)
+            per_day = rows.groupBy(DAY_COL).count().collect()
+            if per_day:
+                upsert(self.spark, rows, self.path, self.keys, [DAY_COL], touched=[{DAY_COL: r[DAY_COL]} for r in per_day])
+            return sum(r["count"] for r in per_day)
         finally:
             rows.unpersist()
 
