@@ -312,6 +312,11 @@ def raw_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips as a share of fares per service, month and payment type."""
+    return reports.tip_share_by_payment(Models(spark, data_dir).facts)
+
+
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue between pickup and dropoff boroughs per service and month."""
     return reports.borough_flow_matrix(Models(spark, data_dir).facts)

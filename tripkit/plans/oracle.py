@@ -340,6 +340,14 @@ BOROUGH_FLOW_MATRIX_SQL = f"""
     FROM ({TRIP_FACTS_SQL}) GROUP BY ALL
     ORDER BY service_type, year, month, pickup_borough, dropoff_borough"""
 
+TIP_SHARE_BY_PAYMENT_SQL = f"""
+    SELECT service_type, CAST(year(pickup_datetime) AS INTEGER) AS year, CAST(month(pickup_datetime) AS INTEGER) AS month,
+           payment_type_description, CAST(count(*) AS BIGINT) AS trips,
+           CAST(sum(tip_amount) AS DECIMAL(28,2)) AS total_tips, CAST(sum(fare_amount) AS DECIMAL(28,2)) AS total_fares,
+           CAST(sum(tip_amount) AS DOUBLE) / CAST(sum(fare_amount) AS DOUBLE) AS tip_share
+    FROM ({TRIP_FACTS_SQL}) WHERE fare_amount > 0 GROUP BY ALL
+    ORDER BY service_type, year, month, payment_type_description"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -375,6 +383,7 @@ ORACLE_SQL = {
     "monthly_trip_volume": MONTHLY_TRIP_VOLUME_SQL,
     "fhv_monthly_base_trips": FHV_MONTHLY_BASE_TRIPS_SQL,
     "borough_flow_matrix": BOROUGH_FLOW_MATRIX_SQL,
+    "tip_share_by_payment": TIP_SHARE_BY_PAYMENT_SQL,
 }
 
 

@@ -215,3 +215,25 @@ def borough_flow_matrix(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
         F.sum("total_amount").cast("decimal(28,2)").alias("revenue"),
     ).orderBy("service_type", "year", "month", "pickup_borough", "dropoff_borough")
+
+
+def tip_share_by_payment(facts: DataFrame) -> DataFrame:
+    """Tips as a share of fares per service, pickup month and payment type, for trips with a positive fare.
+
+    Card and cash stay apart because cash tips are rarely recorded.  Sums are
+    combined map-side; the share is the ratio of the two sums.
+    """
+    paid = facts.where(F.col("fare_amount") > 0)
+    sums = paid.groupBy(
+        "service_type",
+        F.year("pickup_datetime").alias("year"),
+        F.month("pickup_datetime").alias("month"),
+        "payment_type_description",
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("tip_amount").cast("decimal(28,2)").alias("total_tips"),
+        F.sum("fare_amount").cast("decimal(28,2)").alias("total_fares"),
+    )
+    return sums.withColumn(
+        "tip_share", F.col("total_tips").cast("double") / F.col("total_fares").cast("double")
+    ).orderBy("service_type", "year", "month", "payment_type_description")
