@@ -12,7 +12,8 @@ from tripkit.plans.oracle import ORACLE_SQL
 
 ORDERED = {"quarterly_revenue_growth", "zone_revenue_on_day", "max_tip_by_dropoff", "least_used_zones",
            "write_monthly_partitions", "monthly_service_report", "interval_table_checks",
-           "monthly_trip_volume", "fhv_monthly_base_trips", "borough_flow_matrix", "tip_share_by_payment"}
+           "monthly_trip_volume", "fhv_monthly_base_trips", "borough_flow_matrix", "tip_share_by_payment",
+           "zone_pickup_hours"}
 
 
 def _folders():

@@ -312,6 +312,11 @@ def raw_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_pickup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per service, pickup zone and hour of day."""
+    return reports.zone_pickup_hours(Models(spark, data_dir).facts)
+
+
 def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips as a share of fares per service, month and payment type."""
     return reports.tip_share_by_payment(Models(spark, data_dir).facts)

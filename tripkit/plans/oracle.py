@@ -348,6 +348,12 @@ TIP_SHARE_BY_PAYMENT_SQL = f"""
     FROM ({TRIP_FACTS_SQL}) WHERE fare_amount > 0 GROUP BY ALL
     ORDER BY service_type, year, month, payment_type_description"""
 
+ZONE_PICKUP_HOURS_SQL = f"""
+    SELECT service_type, pickup_locationid, pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+           CAST(count(*) AS BIGINT) AS trips
+    FROM ({TRIP_FACTS_SQL}) GROUP BY ALL
+    ORDER BY service_type, pickup_locationid, pickup_hour"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -384,6 +390,7 @@ ORACLE_SQL = {
     "fhv_monthly_base_trips": FHV_MONTHLY_BASE_TRIPS_SQL,
     "borough_flow_matrix": BOROUGH_FLOW_MATRIX_SQL,
     "tip_share_by_payment": TIP_SHARE_BY_PAYMENT_SQL,
+    "zone_pickup_hours": ZONE_PICKUP_HOURS_SQL,
 }
 
 

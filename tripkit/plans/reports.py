@@ -237,3 +237,18 @@ def tip_share_by_payment(facts: DataFrame) -> DataFrame:
     return sums.withColumn(
         "tip_share", F.col("total_tips").cast("double") / F.col("total_fares").cast("double")
     ).orderBy("service_type", "year", "month", "payment_type_description")
+
+
+def zone_pickup_hours(facts: DataFrame) -> DataFrame:
+    """Trips per service, pickup zone and hour of day (0-23), to see when each zone is busy.
+
+    Grouped by zone id with its name (the name depends only on the id); the
+    grouped counts are combined map-side, so a busy zone is pre-aggregated per
+    task.
+    """
+    return facts.groupBy(
+        "service_type",
+        "pickup_locationid",
+        "pickup_zone",
+        F.hour("pickup_datetime").alias("pickup_hour"),
+    ).agg(F.count(F.lit(1)).alias("trips")).orderBy("service_type", "pickup_locationid", "pickup_hour")
