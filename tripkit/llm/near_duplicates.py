@@ -10,9 +10,9 @@
    of each other.  Likely pairs are confirmed on the full sets, and confirmed links
    give first components.
 4. What these leave open (bucket members in different components) is compared in
-   blocks inside tasks; only pairs that the packed signatures can't rule out leave
-   them, and are confirmed as well.  So no link is lost to the choice of leaders, and
-   a large group of copies never becomes all its pairs.
+   blocks inside tasks, first by packed signatures, then those left by their full sets.
+   Only confirmed links leave the tasks.  So no link is lost to the choice of leaders,
+   and a large group of copies never becomes a table of all its pairs.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ PER_LONG = 64 // LOW_BITS
 LONGS = MINIMA // PER_LONG
 #: Standard deviations of the estimate by which a pair may fall short and still be confirmed.
 SLACK = 4.5
+#: About how many members, or shingles of members, a task compares at once.
 BLOCK_ROWS = 4096
+CELL_SHINGLES = 1_000_000
 
 _FLIPS = (seeds(MINIMA, salt=11) >> np.uint64(32)).astype(np.uint32)
 _FACTORS = (seeds(MINIMA, salt=12) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -128,15 +130,17 @@ def _matches(left: str, right: str) -> Column:
     return total
 
 
-def _open_pairs(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Pairs that share a bucket but no component and may be similar, for a cell of whole
-    buckets or one block of a large one.  In each bucket, members outside its main
-    component come first and are compared with all after them."""
-    cell = cell.sort_values(["band", "main", "doc_id"], kind="stable")
-    bands, mains, ids, comps, sizes = (cell[c].to_numpy() for c in ("band", "main", "doc_id", "component", "n_shingles"))
+def _open_pairs(cell: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of ``cell`` with those after them that may be similar but lie in another
+    component.  A cell holds whole buckets or one block of a large one.
+
+    In each bucket, members outside its main component come first and are compared with all
+    after them.  A pair that shares several buckets is taken in the first of its bands."""
+    bands, mains, comps, sizes = (cell[c].to_numpy() for c in ("band", "main", "component", "n_shingles"))
     packed = cell[[f"s{i}" for i in range(LONGS)]].to_numpy().astype(np.int64).view(np.uint64)
+    keys = np.stack(cell["bands"].to_list()) if len(cell) else np.zeros((0, 1))
     ends = np.searchsorted(bands, bands, side="right")
-    least, found = _least_matches(threshold), []
+    least = _least_matches(threshold)
     for i in np.flatnonzero(~mains):
         other = slice(i + 1, ends[i])
         differ = packed[other] ^ packed[i]
@@ -145,8 +149,42 @@ def _open_pairs(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
         same = MINIMA - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
         small, large = np.minimum(sizes[other], sizes[i]), np.maximum(sizes[other], sizes[i])
         hits = i + 1 + np.flatnonzero((comps[other] != comps[i]) & (same >= least) & (small >= threshold * large - 1e-9))
-        found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits if ids[i] != ids[j]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        first_band = keys[i][(keys[hits] == keys[i]).argmax(axis=1)]
+        hits = hits[first_band == bands[i]]
+        if len(hits):
+            yield i, hits
+
+
+_BUCKET_ORDER = ["band", "main", "doc_id"]
+
+
+def _open_members(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The members that :func:`_open_pairs` finds, each once per bucket and block."""
+    cell = cell.sort_values(_BUCKET_ORDER, kind="stable", ignore_index=True)
+    found = np.zeros(len(cell), dtype=bool)
+    for i, hits in _open_pairs(cell, threshold):
+        found[i], found[hits] = True, True
+    return cell.loc[found, ["band", "block", "doc_id", "component", "main"]]
+
+
+def _open_links(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Confirmed links between components: for each member, one to every other component
+    that has a member similar to it by the full sets."""
+    cell = cell.sort_values(_BUCKET_ORDER, kind="stable", ignore_index=True)
+    ids, comps, sets, links = cell["doc_id"].to_numpy(), cell["component"].to_numpy(), cell["shingles"].to_list(), []
+    for i, hits in _open_pairs(cell, percent / 100):
+        own = np.sort(sets[i])
+        while len(hits):
+            now, hits = hits[:64], hits[64:]
+            sizes = np.array([len(sets[j]) for j in now])
+            rows = np.concatenate([sets[j] for j in now])
+            known = own[np.minimum(np.searchsorted(own, rows), len(own) - 1)] == rows
+            both = np.add.reduceat(known.astype(np.int64), np.cumsum(sizes) - sizes)
+            linked = now[100 * both >= percent * (len(own) + sizes - both)]
+            _, first = np.unique(comps[linked], return_index=True)
+            links += [(ids[i], ids[j]) for j in linked[first]]
+            hits = hits[~np.isin(comps[hits], comps[linked])]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +215,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     classes = linkable.groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     members = stored(linkable.select("doc_id", *digest).join(classes, digest).select("doc_id", "first_id"), "classes")
     firsts = linkable.join(members.where("doc_id = first_id").select("doc_id").distinct(), "doc_id", "left_semi")
-    signatures = firsts.select("doc_id", "n_shingles", *(f"s{i}" for i in range(LONGS)))
+    signatures = firsts.select("doc_id", "n_shingles", "bands", *(f"s{i}" for i in range(LONGS)))
 
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     pick = F.xxhash64("doc_id", "band")
@@ -215,22 +253,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         .where("n_components > 1")
     )
     mixed = stored(mixed, "mixed-buckets")
-    cells = int((mixed.agg(F.sum("n")).first()[0] or 0) // BLOCK_ROWS) + 1
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    rows = (
+    members_of = (
         named.join(mixed, "band")
         .withColumn("main", F.col("component") == F.col("main_component"))
         .withColumn("block", F.explode(F.when(F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0), blocks - 1))))
         .select("band", "block", "doc_id", "component", "main")
         .join(signatures, "doc_id")
     )
-    open_pairs = (
-        rows.groupBy(F.pmod("band", F.lit(cells)).alias("cell"), "block")
-        .applyInPandas(lambda cell: _open_pairs(cell, threshold), "a long, b long")
-        .distinct()
-    )
-    late = stored(_confirmed(open_pairs, sets, percent), "links")
+    n = mixed.agg(F.sum("n")).first()[0] or 0
+    cell = lambda size, most: [F.pmod("band", F.lit(int(size // most) + 1)).alias("cell"), "block"]
+    open_schema = "band long, block int, doc_id long, component long, main boolean"
+    still_open = stored(members_of.groupBy(*cell(n, BLOCK_ROWS)).applyInPandas(lambda c: _open_members(c, threshold), open_schema), "open-members")
+    with_sets = still_open.join(signatures, "doc_id").join(sets, "doc_id")
+    n = still_open.join(signatures, "doc_id").agg(F.sum("n_shingles")).first()[0] or 0
+    late = stored(with_sets.groupBy(*cell(n, CELL_SHINGLES)).applyInPandas(lambda c: _open_links(c, percent), "a long, b long"), "links")
     final = connected_components(links.union(late))
 
     linked = members.join(final.withColumnRenamed("node", "first_id"), "first_id", "left").groupBy("doc_id").agg(
