@@ -37,7 +37,7 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _places(keys: Column, level: int) -> tuple[Column, Column]:
+def places(keys: Column, level: int) -> tuple[Column, Column]:
     first, second = (F.xxhash64(keys, F.lit(2 * level + i)) for i in range(2))
     return F.shiftrightunsigned(first, 24), F.shiftrightunsigned(second, 24)
 
@@ -47,7 +47,7 @@ class Bloom:
 
     def __init__(self, keys: DataFrame, level: int, count: int):
         self.level, self.size = level, 64 * max(1, math.ceil(count * BITS_PER_KEY / 64))
-        first, second = _places(F.col("key"), level)
+        first, second = places(F.col("key"), level)
         bit = F.pmod(first + F.col("i") * second.bitwiseOR(F.lit(1)), F.lit(self.size))
         spread = keys.withColumn("i", F.explode(F.array(*map(F.lit, range(HASHES))))).select(bit.alias("bit"))
         rows = spread.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
@@ -69,7 +69,7 @@ def _passing(keys: DataFrame, bloom: Bloom) -> DataFrame:
     def passes(first: pd.Series, second: pd.Series) -> pd.Series:
         return pd.Series(shared.value.has(first.to_numpy(), second.to_numpy()))
 
-    return keys.where(passes(*_places(F.col("key"), bloom.level)))
+    return keys.where(passes(*places(F.col("key"), bloom.level)))
 
 
 def cascade(listed: DataFrame, universe: DataFrame) -> list[Bloom]:
@@ -134,7 +134,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
     spam = cascade(hosts.where(F.col("key").rlike(SPAM_TERMS)) if blocked_hosts is None else blocked_hosts, hosts)
     shared = spark.sparkContext.broadcast((allowed, blocked, spam))
     depth = max(len(allowed), len(blocked), len(spam), 1)
-    pairs = lambda key: F.array(*(p for level in range(depth) for p in _places(key, level)))
+    pairs = lambda key: F.array(*(p for level in range(depth) for p in places(key, level)))
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         allow, block, spam_hosts = shared.value
@@ -142,8 +142,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
         for batch in batches:
             sizes = batch["keys"].map(len).to_numpy()
             flat = [p for places in batch["places"] for p in places]
-            places = split(np.array(flat, dtype=np.int64).reshape(-1, 2 * depth))
-            good, bad = members(allow, places), members(block, places)
+            hashes = split(np.array(flat, dtype=np.int64).reshape(-1, 2 * depth))
+            good, bad = members(allow, hashes), members(block, hashes)
             listed = np.flatnonzero(good | bad)
             ends = np.cumsum(sizes)
             at = np.searchsorted(listed, ends - sizes)
