@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.llm.tables import shared
 from tripkit.llm.training import bounded_sample
 from tripkit.llm.words import hash_words
 
@@ -271,5 +272,5 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, likeness double, common_share double, has_answer boolean"
     if prepared is None:
         return rows.limit(0).selectExpr("doc_id", "0L item_id", "0D likeness", "0D common_share", "false has_answer")
-    shared = documents.sparkSession.sparkContext.broadcast(prepared)
-    return rows.mapInArrow(lambda batches: _found(batches, shared.value), schema)
+    model_of = shared(documents.sparkSession, prepared)
+    return rows.mapInArrow(lambda batches: _found(batches, model_of()), schema)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.llm.tables import shared
 from tripkit.llm.training import bounded_sample
 from tripkit.llm.words import lowered_bytes, text_bytes, word_spans
 
@@ -154,10 +155,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, with_spans: b
     ``lang_pred`` has the most words and ``score`` is their share.  Texts that are null or
     have no letter are ``und`` with score 0, as is every text if nothing was learned.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    model_of = shared(documents.sparkSession, model)
     text = F.col("text").cast("string")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), text.rlike(r"\p{L}").alias("letters"))
     schema = "doc_id long, lang_pred string, score double"
     if with_spans:
         schema += ", spans array<struct<lang: string, first_word: long, end_word: long>>"
-    return rows.mapInArrow(lambda b: _labelled_batches(b, shared.value, with_spans), schema)
+    return rows.mapInArrow(lambda b: _labelled_batches(b, model_of(), with_spans), schema)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.llm.tables import shared
 from tripkit.llm.training import bounded_sample, sigmoid
 from tripkit.llm.words import hash_words, text_bytes
 
@@ -110,14 +111,15 @@ def learn_quality(positive: DataFrame, unlabelled: DataFrame, prior: float, fit_
 def text_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     """``doc_id, score`` for every row; ``score`` (0 to 1) is the likelihood of a good text.
     Null and empty texts are scored as texts without words.  Without a model all get 0.5."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    model_of = shared(documents.sparkSession, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = model_of()
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 found = text_features(batch.column(1))
-                score = shared.value.score(found) if shared.value else np.full(len(batch), 0.5)
+                score = fitted.score(found) if fitted else np.full(len(batch), 0.5)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["doc_id", "score"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -6,6 +6,11 @@ recomputation, and a table used several times is computed once.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable
+from typing import Any
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +32,10 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``: splits rows into fixed folds.
     Rows without an id are in no fold (null)."""
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
+
+
+def shared(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """Send ``value`` to every executor once; tasks get it by calling the result.  Its class
+    travels along, so executors need no installed copy of this package."""
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)

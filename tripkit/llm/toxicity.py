@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.llm.tables import shared
 from tripkit.llm.training import bounded_sample, fit_logistic, sigmoid
 
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -158,11 +159,11 @@ def learn_toxicity(labelled: DataFrame, fit_rows: int = 30_000, entries: int = 5
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
     """A function of a text column: the likelihood (0 to 1) of the toxic label.  Null and
     empty texts have no matches and get the score of such texts."""
-    shared = spark.sparkContext.broadcast(model)
+    model_of = shared(spark, model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        m = shared.value
+        m = model_of()
         for part in _weighed((pd.DataFrame({"text": texts}) for texts in batches), m.entries, m.exceptions):
             yield pd.Series(sigmoid(_features(part["total"].to_numpy(), part["n_words"].to_numpy()) @ np.array(m.curve[:-1]) + m.curve[-1]))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.tables import stored
+from tripkit.llm.tables import shared, stored
 
 #: Host labels of betting, adult and pharmacy spam; a host that has one of them is blocked.
 SPAM_TERMS = r"(^|[.-])(casino|bets?|betting|poker|slots|porn|xxx|escorts?|viagra|cialis|pills|payday|warez)([.-]|$)"
@@ -63,11 +63,13 @@ class Bloom:
 
 
 def _passing(keys: DataFrame, bloom: Bloom) -> DataFrame:
-    shared = keys.sparkSession.sparkContext.broadcast(bloom)
+    model_of = shared(keys.sparkSession, bloom)
 
     @F.pandas_udf("boolean")
-    def passes(first: pd.Series, second: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.has(first.to_numpy(), second.to_numpy()))
+    def passes(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        filter_bits = model_of()
+        for first, second in batches:
+            yield pd.Series(filter_bits.has(first.to_numpy(), second.to_numpy()))
 
     return keys.where(passes(*places(F.col("key"), bloom.level)))
 
@@ -132,12 +134,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
     universe = stored(parsed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
     allowed, blocked = (cascade(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("allow", "block"))
     spam = cascade(hosts.where(F.col("key").rlike(SPAM_TERMS)) if blocked_hosts is None else blocked_hosts, hosts)
-    shared = spark.sparkContext.broadcast((allowed, blocked, spam))
+    model_of = shared(spark, (allowed, blocked, spam))
     depth = max(len(allowed), len(blocked), len(spam), 1)
     pairs = lambda key: F.array(*(p for level in range(depth) for p in places(key, level)))
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        allow, block, spam_hosts = shared.value
+        allow, block, spam_hosts = model_of()
         split = lambda rows: [(rows[:, 2 * i], rows[:, 2 * i + 1]) for i in range(depth)]
         for batch in batches:
             sizes = batch["keys"].map(len).to_numpy()
