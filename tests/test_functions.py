@@ -122,7 +122,7 @@ def test_percentile_on_rows_matches_group_percentile(spark):
                                "k string, v double")
     rows = {(r.k, r.v): r.p90 for r in percentile_on_rows(df, ["k"], "v", {"p90": 0.9}).collect()}
     assert len(rows) == 6
-    assert abs(rows[("a", 10.0)] - 37.0) < 1e-9 and rows[("b", 5.0)] == 5.0 and rows[(None, 1.0)] is None
+    assert abs(rows[("a", 10.0)] - 37.0) < 1e-9 and rows[("b", 5.0)] == 5.0 and rows[(None, 1.0)] == 1.0
 
 
 def test_seed_csv_and_column_scan(spark, tmp_path):

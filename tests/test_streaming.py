@@ -51,7 +51,7 @@ def _msg(t: str, pu: int = 1, **extra) -> str:
 
 
 def _stream(spark, folder):
-    return source.read_topic_log(spark, folder, glob="*.parquet")
+    return source.read_topic_log(spark, folder, glob="*.parquet", files_per_batch=1)
 
 
 def test_late_rows_are_dropped_one_batch_after_the_watermark_passes(spark):

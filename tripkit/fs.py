@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging copies)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -1,7 +1,7 @@
 """Reusable DataFrame operators: dedup, joins, percentiles, checks, ranking, merges."""
 
 from tripkit.operators.dedup import keep_one_per_key
-from tripkit.operators.joins import join_both_ends, join_lookup, sized_broadcast, zero_filled_counts
+from tripkit.operators.joins import join_both_ends, join_lookup, zero_filled_counts
 from tripkit.operators.percentiles import approx_percentiles, exact_percentiles
 from tripkit.operators.ranking import bottom_k, top_k
 
@@ -12,7 +12,6 @@ __all__ = [
     "join_both_ends",
     "join_lookup",
     "keep_one_per_key",
-    "sized_broadcast",
     "top_k",
     "zero_filled_counts",
 ]

@@ -5,28 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.  The zone
-# lookup has a few hundred rows and does not grow with the trip tables.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its size.
-
-    A dimension within ``limit`` rows is broadcast, so the large side is joined
-    in place with no shuffle (and a hot key on the large side cannot skew
-    anything).  A larger one is returned unmarked and Spark plans a shuffle
-    join, with adaptive skew handling.  The check counts rows once; on a Parquet
-    source that is answered from file footers.
-    """
-    if dim.limit(limit + 1).count() <= limit:
-        return F.broadcast(dim)
-    return dim
-
 
 def join_lookup(fact: DataFrame, dim: DataFrame, condition: Column | str | list, how: str = "inner") -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(sized_broadcast(dim), condition, how)
+    """Join facts to a dimension, which Spark broadcasts when it is within its size limit."""
+    return fact.join(dim, condition, how)
 
 
 def join_both_ends(
@@ -43,7 +25,7 @@ def join_both_ends(
     output suffixes, e.g. ``{"borough": "borough"}`` gives ``pickup_borough``.
     An id that is NULL or has no match drops the trip (inner joins).
     """
-    small = sized_broadcast(zones.select(zone_key, *columns.keys()))
+    small = zones.select(zone_key, *columns.keys())
     out = trips
     for prefix, id_col in ends.items():
         renamed = small.select(

@@ -132,11 +132,11 @@ def replace_where(
     write_partitions(staged, path, partition_cols)
     emptied = [p for p in partitions if tuple(p[c] for c in partition_cols) not in present]
     if emptied and fs.exists(spark, path):
-        _empty_partitions(spark, new_rows.schema, path, partition_cols, emptied)
+        empty_partitions(spark, new_rows.schema, path, partition_cols, emptied)
     fs.remove_own_dir(spark, stage_dir)
 
 
-def _empty_partitions(spark: SparkSession, schema: StructType, path: str, partition_cols: Sequence[str], parts: list[dict]) -> None:
+def empty_partitions(spark: SparkSession, schema: StructType, path: str, partition_cols: Sequence[str], parts: list[dict]) -> None:
     """Overwrite the given partitions with no rows.
 
     Dynamic overwrite only replaces partitions that receive rows, so each

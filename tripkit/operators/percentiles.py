@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.operators.joins import sized_broadcast
 
 # Rank accuracy of the sketch: the returned value's rank is within n / 1000 of
 # the exact one.
@@ -53,12 +52,12 @@ def percentile_on_rows(df: DataFrame, keys: list[str], value: str, fractions: di
     Written as a grouped aggregate joined back on the keys rather than as a
     window over the whole group: the aggregate is combined map-side and the
     join ships one row per group, while a window would hold each group's rows
-    in one task.  Groups with a NULL key part get NULL percentiles.
+    in one task.  Rows with a NULL key part form a group of their own.
     """
     per_group = exact_percentiles(df, keys, value, fractions)
     renamed = per_group.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *fractions)
     cond = None
     for k in keys:
-        c = F.col(k) == F.col(f"_k_{k}")
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
         cond = c if cond is None else cond & c
-    return df.join(sized_broadcast(renamed), cond, "left").drop(*[f"_k_{k}" for k in keys])
+    return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit import schemas
-from tripkit.operators.joins import sized_broadcast
 from tripkit.operators.quality import accepted_values, check_primary_key, not_null, positive, run_checks, unique
 
 STAGING_MODELS = ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata")
@@ -80,7 +79,7 @@ def raw_trip_anomalies(raw: dict[str, DataFrame], zones: DataFrame, span=(SPAN_S
     missing from the zone lookup (a broadcast left join on the unique zone id,
     which adds no rows) and repeated rows.
     """
-    ids = sized_broadcast(zones.select(F.col("LocationID").cast("double").alias("_zone_id"), F.lit(True).alias("_known")))
+    ids = zones.select(F.col("LocationID").cast("double").alias("_zone_id"), F.lit(True).alias("_known"))
     n = F.col("_n")
 
     def total(cond=None):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripkit.functions.columns import calendar_month_bounds
-from tripkit.operators.merge import read_table, upsert, write_partitions
+from tripkit.operators.merge import read_table, replace_where, upsert
 from tripkit.plans import core, staging
 
 MONTH_KEYS = ["year", "month"]
@@ -59,12 +59,13 @@ def refresh_zone_revenue_months(
     """Recompute the given months of the stored monthly zone revenue from the full raw inputs.
 
     Staging keys include the pickup time, so filtering raw rows to the touched
-    months before dedup gives exactly those months' facts.
+    months before dedup gives exactly those months' facts.  A month without trips is left empty.
     """
     g = green.where(in_months("lpep_pickup_datetime", months))
     y = yellow.where(in_months("tpep_pickup_datetime", months))
     facts = core.trip_facts(staging.stage_green(g), staging.stage_yellow(y), core.zone_dimension(zones_raw))
-    write_partitions(core.monthly_zone_revenue(facts), path, MONTH_KEYS)
+    parts = [dict(zip(MONTH_KEYS, month)) for month in months]
+    replace_where(green.sparkSession, core.monthly_zone_revenue(facts), path, F.lit(True), MONTH_KEYS, parts)
 
 
 def _with_pickup_month(facts: DataFrame) -> DataFrame:

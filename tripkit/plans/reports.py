@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripkit import schemas
 from tripkit.functions.columns import calendar_month_bounds, duration_hours
-from tripkit.operators.joins import sized_broadcast, zero_filled_counts
+from tripkit.operators.joins import zero_filled_counts
 from tripkit.operators.ranking import bottom_k, top_k
 
 
@@ -57,7 +57,7 @@ def zone_revenue_on_day(green: DataFrame, zones: DataFrame, day: dt.date) -> Dat
         F.sum("total_amount").alias("total_amount_sum"),
         F.count(F.lit(1)).alias("trip_count"),
     )
-    names = sized_broadcast(zones.select("LocationID", "Zone"))
+    names = zones.select("LocationID", "Zone")
     joined = per_id.join(names, F.col("PULocationID") == F.col("LocationID"), "inner")
     out = joined.groupBy(F.col("LocationID").alias("locationid"), F.col("Zone").alias("zone")).agg(
         F.sum("total_amount_sum").alias("total_amount_sum"),
@@ -72,11 +72,11 @@ def max_tip_by_dropoff(green: DataFrame, zones: DataFrame, pickup_zone_of: int,
     The pickup zone is resolved by a join of the lookup with itself (no value
     is collected to the driver), so all ids carrying that exact name count.
     """
-    small = sized_broadcast(zones.select("LocationID", "Zone"))
+    small = zones.select("LocationID", "Zone")
     target = small.where(F.col("LocationID") == pickup_zone_of).select(F.col("Zone").alias("_target"))
     pickup_ids = small.join(target, F.col("Zone") == F.col("_target"), "inner").select(F.col("LocationID").alias("_pu_id"))
     rows = green.where(_in_month("lpep_pickup_datetime", year, month))
-    from_zone = rows.join(F.broadcast(pickup_ids), F.col("PULocationID") == F.col("_pu_id"), "left_semi")
+    from_zone = rows.join(pickup_ids, F.col("PULocationID") == F.col("_pu_id"), "left_semi")
     per_do = from_zone.groupBy("DOLocationID").agg(
         F.max("tip_amount").alias("max_tip"),
         F.count(F.lit(1)).alias("trip_count"),
@@ -120,7 +120,7 @@ def least_used_zones(yellow: DataFrame, zones: DataFrame, k: int = 10) -> DataFr
 def top_revenue_zone(monthly: DataFrame, zones_dim: DataFrame, service: str, year: int) -> DataFrame:
     """Zone name with the most revenue of one service and year (ids sharing a name merge)."""
     rows = monthly.where((F.col("service_type") == service) & (F.col("year") == year))
-    joined = rows.join(sized_broadcast(zones_dim.select("locationid", "zone")), F.col("revenue_zone") == F.col("locationid"), "inner")
+    joined = rows.join(zones_dim.select("locationid", "zone"), F.col("revenue_zone") == F.col("locationid"), "inner")
     per_name = joined.groupBy("zone").agg(F.sum("total_revenue").cast("decimal(28,2)").alias("revenue"))
     return top_k(per_name, "revenue", 1, ["zone"])
 

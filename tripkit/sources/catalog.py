@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ class Warehouse:
     """A namespace whose tables are stored as Parquet under the shared work folder.
 
     ``view`` names a query that is recomputed on every read; ``table`` stores
-    the query's result, replacing any previous version.
+    the query's result and points the name at it.  Every version has its own folder, so
+    results returned earlier stay readable; old folders go with the work folder.
     """
 
     def __init__(self, spark: SparkSession, database: str = "trips", location: str | None = None):
@@ -30,7 +32,8 @@ class Warehouse:
         return self.spark.table(name)
 
     def table(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        writer = df.write.mode("overwrite").format("parquet")
+        path = f"{self.location}/{name}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("overwrite").format("parquet").option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(name))

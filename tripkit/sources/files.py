@@ -45,23 +45,29 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
             .load(folder).select("path", "length"))
 
 
-def _footer_schemas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _footer_schemas(batches: Iterator[pd.DataFrame], read_through: bool) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path in batch["path"]:
             try:
                 filesystem, inner = pafs.FileSystem.from_uri(path)
                 with filesystem.open_input_file(inner) as f:
-                    schema = pq.ParquetFile(f).schema_arrow
-                out.append((path, ";".join(f"{fld.name}:{fld.type}" for fld in schema), None))
+                    parquet = pq.ParquetFile(f)
+                    for group in range(parquet.num_row_groups if read_through else 0):
+                        parquet.read_row_group(group)
+                    types = ";".join(f"{fld.name}:{fld.type}" for fld in parquet.schema_arrow)
+                    out.append((path, types, parquet.metadata.num_rows, None))
             except Exception as exc:  # an unreadable file is reported, not fatal
-                out.append((path, None, f"{type(exc).__name__}: {exc}"[:500]))
-        yield pd.DataFrame(out, columns=["path", "physical_schema", "error"])
+                out.append((path, None, None, f"{type(exc).__name__}: {exc}"))
+        yield pd.DataFrame(out, columns=["path", "physical_schema", "rows", "error"]).astype({"rows": "Int64"})
 
 
-def footer_schemas(files: DataFrame) -> DataFrame:
-    """Per file: its physical schema as text, or the error that prevented reading it."""
-    return files.select("path").mapInPandas(_footer_schemas, "path string, physical_schema string, error string")
+def footer_schemas(files: DataFrame, read_through: bool = False) -> DataFrame:
+    """Per file: its physical schema as text and row count, or the error that prevented reading it.
+
+    ``read_through`` also reads the data, a row group at a time, to find damage behind a good footer."""
+    schema = "path string, physical_schema string, rows long, error string"
+    return files.select("path").mapInPandas(lambda batches: _footer_schemas(batches, read_through), schema)
 
 
 def _groups(spark: SparkSession, files: DataFrame) -> tuple[dict[str, list[str]], list[tuple[str, str]]]:
@@ -140,12 +146,16 @@ def load_tolerant(spark: SparkSession, files: DataFrame, schema: StructType) ->
     Required fields are relaxed to nullable.  A group whose physical types do
     not read under the declared schema is read with its own schema and cast
     (the retry without the declared schema).  Returns the loaded rows (with
-    ``source_file``) and a report ``(file_name, status, rows)`` per file: the
-    file list left-joined to per-file row counts.
+    ``source_file``) and a report ``(file_name, status, rows)`` per file.  A file
+    counts as loaded if all of it could be read, also if it has no rows.
     """
     use_utc(spark)
     declared = _relaxed(schema)
-    groups, failed = _groups(spark, files)
+    checked = footer_schemas(files, read_through=True).collect()
+    groups: dict[str, list[str]] = {}
+    for file in checked:
+        if file.error is None:
+            groups.setdefault(file.physical_schema, []).append(file.path)
     frames = []
     for physical, paths in groups.items():
         if _matches(physical, declared):
@@ -156,13 +166,8 @@ def load_tolerant(spark: SparkSession, files: DataFrame, schema: StructType) ->
     loaded = reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame(
         [], StructType([*declared.fields, StructField("source_file", "string")])
     )
-    counts = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    listing = files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"))
-    report = listing.join(counts, F.col("file_name") == F.col("source_file"), "left").select(
-        "file_name",
-        F.when(F.col("rows").isNull(), F.lit("failed")).otherwise(F.lit("loaded")).alias("status"),
-        F.col("rows").cast("long").alias("rows"),
-    )
+    outcomes = [(f.path.rsplit("/", 1)[-1], "loaded" if f.error is None else "failed", f.rows) for f in checked]
+    report = spark.createDataFrame(outcomes, "file_name string, status string, rows long")
     return loaded, report
 
 

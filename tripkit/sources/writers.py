@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit import fs
+from tripkit.operators.merge import empty_partitions
+
 
 def partitioned_clustered(df: DataFrame, ts: str, cluster_by: Sequence[str], day_col: str = "dropoff_date") -> DataFrame:
     """Prepare rows for a table partitioned by the calendar date of ``ts``, clustered by ``cluster_by``.
@@ -50,8 +53,14 @@ def file_size_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_month(df: DataFrame, path: str, month: str, month_col: str = "month") -> None:
-    """Stamp rows with their run month (text ``yyyy-MM``) and replace that month's output only."""
+    """Stamp rows with their run month (text ``yyyy-MM``) and replace that month's output only.
+
+    Without rows, the month is left empty."""
     stamped = df.withColumn(month_col, F.lit(month))
+    spark = df.sparkSession
+    if fs.exists(spark, f"{path}/{month_col}={month}") and stamped.isEmpty():
+        empty_partitions(spark, stamped.schema, path, [month_col], [{month_col: month}])
+        return
     (stamped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(month_col)

@@ -34,7 +34,7 @@ from tripkit.streaming.sinks import (
     run_available,
 )
 
-MESSAGE_LOG_GLOB = "ride_messages.parquet"
+MESSAGE_LOG = "ride_messages.parquet"
 
 
 def _schema(*fields) -> StructType:
@@ -51,8 +51,14 @@ COUNTER_SCHEMA = _schema(("total_messages", LongType()), ("over_threshold", Long
 
 
 def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``ride_messages`` log of a data folder as a stream, read from its first offset."""
-    return source.read_topic_log(spark, data_dir, glob=MESSAGE_LOG_GLOB)
+    """The ``ride_messages`` log of a data folder as a stream, read from its first offset.
+
+    The log may be one file or a folder of part files; these are in no order, so one
+    micro-batch takes all of them."""
+    log = f"{data_dir}/{MESSAGE_LOG}"
+    if fs.is_folder(spark, log):
+        return source.read_topic_log(spark, log)
+    return source.read_topic_log(spark, data_dir, glob=MESSAGE_LOG)
 
 
 # ---- library stream jobs ------------------------------------------------------------

@@ -23,20 +23,24 @@ from tripkit.session import use_utc
 # (still a JSON object) from text that is not a JSON object at all.
 _CORRUPT = "_corrupt_record"
 _DECODE_SCHEMA = StructType([*schemas.RIDE_EVENT.fields, StructField(_CORRUPT, StringType())])
+_STRICT = {"allowSingleQuotes": "false"}
 _OBJECT_SCHEMA = MapType(StringType(), StringType())
 
 
 def read_topic_log(
-    spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int = 1, recursive: bool = False
+    spark: SparkSession, path: str, glob: str | None = None, files_per_batch: int | None = None, recursive: bool = False
 ) -> DataFrame:
     """Stream a folder of Parquet log segments (msg_offset, topic_partition, produced_at, value).
 
-    Segments are taken oldest first, ``files_per_batch`` per micro-batch; the
+    One micro-batch takes all new segments, whatever their order.  Where segments are in
+    order of arrival, ``files_per_batch`` takes so many at a time, oldest first.  The
     checkpoint remembers which were processed, so a restart resumes after them.
     ``recursive`` also takes segments from sub-folders.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schemas.MESSAGES).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.MESSAGES)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
@@ -64,7 +68,7 @@ def read_kafka_topic(spark: SparkSession, servers: str, topic: str, starting: st
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("value"), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(F.col("value"), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, **_STRICT})
     return messages.withColumn("_m", parsed)
 
 
@@ -75,10 +79,15 @@ def is_json_object(value: Column, typed: Column) -> Column:
     for records it flagged.
     """
     return typed.isNotNull() & F.when(typed[_CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.from_json(value, _OBJECT_SCHEMA).isNotNull()
+        F.from_json(value, _OBJECT_SCHEMA, _STRICT).isNotNull()
     )
 
 
+def finite(number: Column) -> Column:
+    """The number, or NULL for NaN and infinities, which are no amounts or distances."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """All messages with decoded fields, ``decodable``, ``event_time``, ``valid`` and ``reason``.
 
@@ -106,10 +115,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         parse_event_time(m["lpep_dropoff_datetime"]).alias("lpep_dropoff_datetime"),
         m["PULocationID"].alias("PULocationID"),
         m["DOLocationID"].alias("DOLocationID"),
-        m["passenger_count"].alias("passenger_count"),
-        m["trip_distance"].alias("trip_distance"),
-        m["tip_amount"].alias("tip_amount"),
-        m["total_amount"].alias("total_amount"),
+        finite(m["passenger_count"]).alias("passenger_count"),
+        finite(m["trip_distance"]).alias("trip_distance"),
+        finite(m["tip_amount"]).alias("tip_amount"),
+        finite(m["total_amount"]).alias("total_amount"),
         reason.alias("reason"),
     ).withColumn("valid", F.col("reason").isNull())
 
