@@ -2,7 +2,7 @@
 
 Stored tables, staging copies and stream checkpoints live under one root: the
 folder the cluster names in ``spark.checkpoint.dir``.  Only where that is unset
-(a local session, a test) does tripkit pick a folder under the session's
+(a local session, a test, a warehouse in a shared store) does tripkit pick a folder under the session's
 warehouse directory and register it as the checkpoint directory.
 """
 
@@ -40,6 +40,8 @@ def work_root(spark: SparkSession) -> str:
     app = spark.sparkContext.applicationId
     if app not in _FALLBACK_ROOTS:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError(f"set {_ROOT_KEY} to a folder that all executors share; {warehouse} is local to a machine")
         _FALLBACK_ROOTS[app] = warehouse.rstrip("/") + "/_tripkit_work"
         spark.sparkContext.setCheckpointDir(_FALLBACK_ROOTS[app] + "/rdd-checkpoints")
     return _FALLBACK_ROOTS[app]
