@@ -49,7 +49,7 @@ def sf0001() -> str:
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "ride_messages"):
+    for name in ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "ride_messages", "vehicle_trips"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

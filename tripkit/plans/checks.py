@@ -63,6 +63,41 @@ def window_sink_key_check(windows: DataFrame, model: str = "pickup_windows") ->
     return check_primary_key(windows, model, ["window_start", "PULocationID"], severity="error")
 
 
+def trip_loss_by_stage(services: dict[str, tuple[DataFrame, str, str, DataFrame]], usable: DataFrame) -> DataFrame:
+    """Per service and pickup month, how many raw trips each step drops on the way to the facts.
+
+    ``services`` maps a name to its raw trips, their pickup and key columns, and its staged
+    trips; ``usable`` holds the zones that facts may point at.  Every raw trip is counted
+    once: without a key, as a repeat of a key, without a usable zone at an end, or as a fact.
+    """
+    month = lambda ts: [F.year(ts).alias("year"), F.month(ts).alias("month")]
+    zero = F.lit(0).cast("long")
+    counts = []
+    for service, (raw, pickup, key, staged) in services.items():
+        name = F.lit(service).alias("service")
+        counts.append(raw.groupBy(name, *month(pickup)).agg(
+            F.count("*").alias("raw"), F.count_if(F.col(key).isNull()).alias("unkeyed")
+        ).withColumns({"staged": zero, "facts": zero}))
+        placed = staged
+        for end in ("pickup", "dropoff"):
+            zones = usable.select(F.col("locationid").alias(f"{end}_locationid"), F.lit(True).alias(f"{end}_usable"))
+            placed = placed.join(zones, f"{end}_locationid", "left")
+        counts.append(placed.groupBy(name, *month("pickup_datetime")).agg(
+            F.count("*").alias("staged"), F.count_if(F.col("pickup_usable") & F.col("dropoff_usable")).alias("facts")
+        ).withColumns({"raw": zero, "unkeyed": zero}))
+    total = reduce(DataFrame.unionByName, counts).groupBy("service", "year", "month").agg(
+        *[F.sum(c).alias(c) for c in ("raw", "unkeyed", "staged", "facts")]
+    )
+    return total.select(
+        "service", "year", "month",
+        F.col("raw").alias("raw_trips"),
+        F.col("unkeyed").alias("missing_key"),
+        (F.col("raw") - F.col("unkeyed") - F.col("staged")).alias("repeated_key"),
+        (F.col("staged") - F.col("facts")).alias("unusable_zone"),
+        F.col("facts").alias("fact_trips"),
+    )
+
+
 # Pickups outside this span are stray dates in files of 2019 and 2020.
 SPAN_START, SPAN_END = "2019-01-01", "2021-01-01"
 LONG_TRIP_HOURS = 24

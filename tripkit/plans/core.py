@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.columns import duration_seconds, growth_pct, quarter_label
 from tripkit.operators.joins import join_both_ends
-from tripkit.operators.percentiles import approx_percentiles, exact_percentiles
+from tripkit.operators.percentiles import approx_percentiles, exact_percentiles, percentile_on_rows
 
 FACT_COLUMNS = [
     "tripid", "vendorid", "service_type", "ratecodeid", "pickup_locationid", "pickup_borough",
@@ -57,13 +57,15 @@ def trip_facts(staged_green: DataFrame, staged_yellow: DataFrame, zones_dim: Dat
     """Green and yellow trips together, with borough and zone at both ends.
 
     A trip whose pickup or dropoff id is NULL or not a usable zone is dropped.
-    (service_type, tripid) identifies a row, since the two services may share ids.
+    (service_type, tripid) identifies a row, since the two services may share ids.  Facts
+    have those of ``FACT_COLUMNS`` that both staged services provide.
     """
-    trips = staged_green.withColumn("service_type", F.lit("Green")).unionByName(
-        staged_yellow.withColumn("service_type", F.lit("Yellow"))
+    shared = [c for c in staged_green.columns if c in staged_yellow.columns]
+    trips = staged_green.select(*shared, F.lit("Green").alias("service_type")).unionByName(
+        staged_yellow.select(*shared, F.lit("Yellow").alias("service_type"))
     )
     enriched = join_both_ends(trips, usable_zones(zones_dim), "locationid", _ENDS, _NAMES)
-    return enriched.select(*FACT_COLUMNS)
+    return enriched.select(*[c for c in FACT_COLUMNS if c in enriched.columns])
 
 
 def fhv_trip_facts(staged_fhv: DataFrame, zones_dim: DataFrame) -> DataFrame:
@@ -138,6 +140,19 @@ def monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     return exact_percentiles(_paid_trips(facts), _fare_keys(), "fare_amount", FARE_FRACTIONS)
 
 
+def trip_fare_standing(facts: DataFrame) -> DataFrame:
+    """Every paid trip with the p97, p95 and p90 fares of its service and month, rounded to
+    six places, and whether its own fare is above the p95."""
+    keys = ["service_type", "_year", "_month"]
+    paid = _paid_trips(facts).withColumns({"_year": F.year("pickup_datetime"), "_month": F.month("pickup_datetime")})
+    ranked = percentile_on_rows(paid, keys, "fare_amount", FARE_FRACTIONS)
+    ranked = ranked.withColumns({name: F.round(name, 6) for name in FARE_FRACTIONS})
+    return ranked.select(
+        "service_type", "vendorid", "pickup_datetime", "pickup_zone", "dropoff_zone", "fare_amount", *FARE_FRACTIONS,
+        (F.col("fare_amount").cast("double") > F.col("p95")).alias("above_p95"),
+    )
+
+
 def approx_monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     """Sketch-based p97, p95, p90 of fare per service and month, for very large tables."""
     return approx_percentiles(_paid_trips(facts), _fare_keys(), "fare_amount", FARE_FRACTIONS)

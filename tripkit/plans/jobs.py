@@ -12,17 +12,16 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tripkit.functions.columns import calendar_month_bounds
-from tripkit.plans import checks, core, incremental, reports, staging
+from tripkit.plans import checks, core, incremental, reports, staging, vehicles
 from tripkit.session import new_run_dir, use_utc
 from tripkit.sources import writers
 from tripkit.sources.catalog import Warehouse
-from tripkit.sources.tables import read_trips, read_zones
+from tripkit.sources.tables import read_trips, read_vehicle_trips, read_zones
 
 # Parameters of the published reports.
 REPORT_YEAR, REPORT_MONTH = 2019, 11
@@ -80,6 +79,16 @@ class Models:
     def facts(self) -> DataFrame:
         return core.trip_facts(self.stg_green, self.stg_yellow, self.dim_zones)
 
+    def staged_up_to(self, last: str) -> tuple[DataFrame, DataFrame]:
+        """Green and yellow staging with the leading raw columns up to ``last`` only."""
+        green = staging.leading_columns(self.green_raw, "lpep", last)
+        yellow = staging.leading_columns(self.yellow_raw, "tpep", last)
+        return staging.stage_green(green), staging.stage_yellow(yellow)
+
+    def facts_up_to(self, last: str) -> DataFrame:
+        """The same trip facts, read with the leading raw columns up to ``last`` only."""
+        return core.trip_facts(*self.staged_up_to(last), self.dim_zones)
+
     @cached_property
     def fhv_facts(self) -> DataFrame:
         return core.fhv_trip_facts(self.stg_fhv, self.dim_zones)
@@ -134,25 +143,31 @@ def fhv_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per pickup zone and service, stored as ``fct_monthly_zone_revenue``."""
-    result = core.monthly_zone_revenue(Models(spark, data_dir).facts)
+    result = core.monthly_zone_revenue(Models(spark, data_dir).facts_up_to("total_amount"))
     return _warehouse(spark).table(result, "fct_monthly_zone_revenue")
 
 
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly revenue with year-on-year growth, stored as ``fct_taxi_trips_quarterly_revenue``."""
-    result = core.quarterly_revenue_growth(Models(spark, data_dir).facts)
+    result = core.quarterly_revenue_growth(Models(spark, data_dir).facts_up_to("total_amount"))
     return _warehouse(spark).table(result, "fct_taxi_trips_quarterly_revenue").orderBy("service_type", "year", "quarter")
 
 
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact monthly fare percentiles, stored as ``fct_taxi_trips_monthly_fare_p95``."""
-    result = core.monthly_fare_percentiles(Models(spark, data_dir).facts)
+    result = core.monthly_fare_percentiles(Models(spark, data_dir).facts_up_to("payment_type"))
     return _warehouse(spark).table(result, "fct_taxi_trips_monthly_fare_p95")
 
 
+def trip_fare_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paid trip against the fare percentiles of its service and month, stored as ``trip_fare_standing``."""
+    result = core.trip_fare_standing(Models(spark, data_dir).facts_up_to("payment_type"))
+    return _warehouse(spark).table(result, "trip_fare_standing")
+
+
 def approx_monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based monthly fare percentiles."""
-    return core.approx_monthly_fare_percentiles(Models(spark, data_dir).facts)
+    return core.approx_monthly_fare_percentiles(Models(spark, data_dir).facts_up_to("payment_type"))
 
 
 def route_travel_time_p90(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +204,9 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
         built.append((name, "table", out))
         return out
 
-    # Staging is read by the tests and by the facts; keep each staged frame for
-    # the length of the build instead of deduplicating the raw trips twice.
-    staged = [m.stg_green.persist(StorageLevel.MEMORY_AND_DISK), m.stg_yellow.persist(StorageLevel.MEMORY_AND_DISK),
-              m.stg_fhv.persist(StorageLevel.MEMORY_AND_DISK)]
+    # Staging is read by the tests and by the facts: each staged table is written once, and
+    # its view reads the files.
+    staged = [wh.table(df, f"staged_{name}") for name, df in (("green", m.stg_green), ("yellow", m.stg_yellow), ("fhv", m.stg_fhv))]
     stg_green = view(staged[0], "stg_green_tripdata")
     stg_yellow = view(staged[1], "stg_yellow_tripdata")
     stg_fhv = view(staged[2], "stg_fhv_tripdata")
@@ -211,8 +225,6 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     table(core.route_travel_time_p90(fhv_facts), "fct_fhv_monthly_zone_traveltime_p90")
 
     rows = [(name, kind, df.count()) for name, kind, df in built]
-    for df in staged:
-        df.unpersist()
     return spark.createDataFrame(rows, "model string, materialization string, row_count bigint")
 
 
@@ -228,7 +240,7 @@ def staging_tripid_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_type_accepted_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip fact rows whose payment code is outside 1-6."""
-    return checks.payment_type_accepted_check(Models(spark, data_dir).facts)
+    return checks.payment_type_accepted_check(Models(spark, data_dir).facts_up_to("payment_type"))
 
 
 def raw_trip_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +249,30 @@ def raw_trip_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.raw_trip_key_check({"green_trips": m.green_raw, "yellow_trips": m.yellow_raw, "fhv_trips": m.fhv_raw})
 
 
+def trip_loss_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips per service and month that have no key, repeat one, lack a usable zone, or become facts."""
+    m = Models(spark, data_dir)
+    green, yellow = m.staged_up_to("DOLocationID")
+    services = {
+        "Green": (m.green_raw, "lpep_pickup_datetime", "VendorID", green),
+        "Yellow": (m.yellow_raw, "tpep_pickup_datetime", "VendorID", yellow),
+        "Fhv": (m.fhv_raw, "pickup_datetime", "dispatching_base_num", m.stg_fhv),
+    }
+    return checks.trip_loss_by_stage(services, core.usable_zones(m.dim_zones))
+
+
+# ---- vehicles ----------------------------------------------------------------------
+
+def vehicle_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and idle time of every shift of every vehicle."""
+    return vehicles.vehicle_shifts(read_vehicle_trips(spark, data_dir))
+
+
+def dropoff_zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips per dropoff zone and month after which the vehicle is soon hired again there."""
+    return vehicles.dropoff_zone_dwell(read_vehicle_trips(spark, data_dir))
+
+
 # ---- reports -----------------------------------------------------------------------
 
 def short_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,13 +321,13 @@ def least_used_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_revenue_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best green zone of 2020 by name, over the stored monthly zone revenue table."""
     m = Models(spark, data_dir)
-    monthly = _warehouse(spark).table(core.monthly_zone_revenue(m.facts), "fct_monthly_zone_revenue")
+    monthly = _warehouse(spark).table(core.monthly_zone_revenue(m.facts_up_to("total_amount")), "fct_monthly_zone_revenue")
     return reports.top_revenue_zone(monthly, m.dim_zones, "Green", 2020)
 
 
 def service_month_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green trip fact rows picked up in 2019-10."""
-    return reports.service_month_count(Models(spark, data_dir).facts, "Green", 2019, 10)
+    return reports.service_month_count(Models(spark, data_dir).facts_up_to("DOLocationID"), "Green", 2019, 10)
 
 
 def dispatched_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,17 +350,17 @@ def raw_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pickup_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per service, pickup zone and hour of day."""
-    return reports.zone_pickup_hours(Models(spark, data_dir).facts)
+    return reports.zone_pickup_hours(Models(spark, data_dir).facts_up_to("DOLocationID"))
 
 
 def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips as a share of fares per service, month and payment type."""
-    return reports.tip_share_by_payment(Models(spark, data_dir).facts)
+    return reports.tip_share_by_payment(Models(spark, data_dir).facts_up_to("tip_amount"))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue between pickup and dropoff boroughs per service and month."""
-    return reports.borough_flow_matrix(Models(spark, data_dir).facts)
+    return reports.borough_flow_matrix(Models(spark, data_dir).facts_up_to("total_amount"))
 
 
 def fhv_monthly_base_trips(spark: SparkSession, data_dir: str) -> DataFrame:

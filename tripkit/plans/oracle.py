@@ -3,17 +3,20 @@
 They read views named like the raw tables (``yellow_trips``, ``green_trips``,
 ``fhv_trips``, ``taxi_zones``) and serve as independent checks of the Spark
 jobs in the tests.  Staging keeps, per trip key, the raw row whose remaining
-columns are smallest in file order with NULLs first; the jobs choose the same
+columns are smallest with NULLs first, the leading ones before the others; the jobs choose the same
 survivor, so everything built on staging can be compared exactly.
 """
 
 from __future__ import annotations
 
 from tripkit import schemas
+from tripkit.plans.staging import LEADING
 
 
 def _order_rest(schema, keys: set[str]) -> str:
-    return ", ".join(f'"{f.name}" ASC NULLS FIRST' for f in schema.fields if f.name not in keys)
+    first = [c for c in LEADING if c in schema.fieldNames()]
+    rest = first + [c for c in schema.fieldNames() if c not in keys and c not in first]
+    return ", ".join(f'"{c}" ASC NULLS FIRST' for c in rest)
 
 
 def _money(c: str) -> str:
@@ -354,6 +357,76 @@ ZONE_PICKUP_HOURS_SQL = f"""
     FROM ({TRIP_FACTS_SQL}) GROUP BY ALL
     ORDER BY service_type, pickup_locationid, pickup_hour"""
 
+TRIP_FARE_STANDING_SQL = f"""
+    WITH paid AS (
+      SELECT *, year(pickup_datetime) AS y, month(pickup_datetime) AS m FROM ({TRIP_FACTS_SQL})
+      WHERE fare_amount > 0 AND trip_distance > 0 AND payment_type_description IN ('Cash', 'Credit card')
+    ), fares AS (
+      SELECT service_type, y, m,
+             round(quantile_cont(CAST(fare_amount AS DOUBLE), 0.97), 6) AS p97,
+             round(quantile_cont(CAST(fare_amount AS DOUBLE), 0.95), 6) AS p95,
+             round(quantile_cont(CAST(fare_amount AS DOUBLE), 0.90), 6) AS p90
+      FROM paid GROUP BY ALL
+    )
+    SELECT service_type, vendorid, pickup_datetime, pickup_zone, dropoff_zone, fare_amount, p97, p95, p90,
+           CAST(fare_amount AS DOUBLE) > p95 AS above_p95
+    FROM paid JOIN fares USING (service_type, y, m)"""
+
+
+def _loss_sql(service: str, table: str, pickup: str, key: str, staged: str, facts: str) -> str:
+    return f"""
+    SELECT '{service}' AS service, year, month, raw_trips, missing_key,
+           raw_trips - missing_key - coalesce(s.n, 0) AS repeated_key,
+           coalesce(s.n, 0) - coalesce(f.n, 0) AS unusable_zone, coalesce(f.n, 0) AS fact_trips
+    FROM (SELECT CAST(year({pickup}) AS INTEGER) AS year, CAST(month({pickup}) AS INTEGER) AS month,
+                 count(*) AS raw_trips, count(*) - count({key}) AS missing_key FROM {table} GROUP BY ALL)
+    LEFT JOIN (SELECT year(pickup_datetime) AS year, month(pickup_datetime) AS month, count(*) AS n
+               FROM ({staged}) GROUP BY ALL) s USING (year, month)
+    LEFT JOIN (SELECT year(pickup_datetime) AS year, month(pickup_datetime) AS month, count(*) AS n
+               FROM ({facts}) GROUP BY ALL) f USING (year, month)"""
+
+
+TRIP_LOSS_BY_STAGE_SQL = " UNION ALL ".join([
+    _loss_sql("Green", "green_trips", "lpep_pickup_datetime", "VendorID", STAGE_GREEN_SQL,
+              f"SELECT * FROM ({TRIP_FACTS_SQL}) WHERE service_type = 'Green'"),
+    _loss_sql("Yellow", "yellow_trips", "tpep_pickup_datetime", "VendorID", STAGE_YELLOW_SQL,
+              f"SELECT * FROM ({TRIP_FACTS_SQL}) WHERE service_type = 'Yellow'"),
+    _loss_sql("Fhv", "fhv_trips", "pickup_datetime", "dispatching_base_num", STAGE_FHV_SQL, FHV_TRIP_FACTS_SQL),
+])
+
+VEHICLE_SHIFTS_SQL = """
+    WITH trips AS (
+      SELECT row_number() OVER (ORDER BY pickup_datetime) AS n, greatest(pickup_datetime, dropoff_datetime) AS ended, *
+      FROM (SELECT DISTINCT * FROM vehicle_trips WHERE VendorID IS NOT NULL)
+    ), timed AS (
+      SELECT *, max(ended) OVER (PARTITION BY VendorID, vehicle_id ORDER BY n
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until FROM trips
+    ), marked AS (
+      SELECT *, busy_until IS NULL OR pickup_datetime > busy_until + INTERVAL 4 HOURS AS begins FROM timed
+    ), numbered AS (
+      SELECT *, count(*) FILTER (begins) OVER (PARTITION BY VendorID, vehicle_id ORDER BY n ROWS UNBOUNDED PRECEDING) AS shift
+      FROM marked
+    )
+    SELECT VendorID, vehicle_id, min(pickup_datetime) AS shift_start, max(ended) AS shift_end, count(*) AS trips,
+           sum(total_amount) AS revenue,
+           CAST(sum(CASE WHEN begins THEN 0 ELSE greatest(0, date_sub('second', busy_until, pickup_datetime)) END) AS BIGINT) AS idle_seconds
+    FROM numbered GROUP BY VendorID, vehicle_id, shift"""
+
+DROPOFF_ZONE_DWELL_SQL = """
+    WITH trips AS (SELECT DISTINCT * FROM vehicle_trips WHERE VendorID IS NOT NULL),
+    following AS (
+      SELECT *, lead(pickup_datetime) OVER (PARTITION BY VendorID, vehicle_id ORDER BY pickup_datetime) AS next_pickup
+      FROM (SELECT DISTINCT VendorID, vehicle_id, pickup_datetime FROM trips)
+    ), judged AS (
+      SELECT t.*, next_pickup BETWEEN dropoff_datetime AND dropoff_datetime + INTERVAL 15 MINUTES
+             AND EXISTS (SELECT 1 FROM trips s WHERE s.VendorID = t.VendorID AND s.vehicle_id = t.vehicle_id
+                         AND s.pickup_datetime = f.next_pickup AND s.PULocationID = t.DOLocationID) AS rehired
+      FROM trips t JOIN following f USING (VendorID, vehicle_id, pickup_datetime)
+    )
+    SELECT DOLocationID, CAST(date_trunc('month', dropoff_datetime) AS DATE) AS month, count(*) AS trips,
+           count(*) FILTER (rehired) AS rehired_trips, count(*) FILTER (rehired) / count(*) AS rehired_share
+    FROM judged GROUP BY ALL"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -391,6 +464,10 @@ ORACLE_SQL = {
     "borough_flow_matrix": BOROUGH_FLOW_MATRIX_SQL,
     "tip_share_by_payment": TIP_SHARE_BY_PAYMENT_SQL,
     "zone_pickup_hours": ZONE_PICKUP_HOURS_SQL,
+    "trip_fare_standing": TRIP_FARE_STANDING_SQL,
+    "trip_loss_by_stage": TRIP_LOSS_BY_STAGE_SQL,
+    "vehicle_shifts": VEHICLE_SHIFTS_SQL,
+    "dropoff_zone_dwell": DROPOFF_ZONE_DWELL_SQL,
 }
 
 

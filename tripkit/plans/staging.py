@@ -28,37 +28,42 @@ STAGED_FHV_COLUMNS = [
 ]
 
 
+#: Raw columns that decide first which row of a repeated key survives: those most used in reports.
+LEADING = ["PULocationID", "DOLocationID", "total_amount", "fare_amount", "trip_distance", "payment_type", "tip_amount"]
+
+
+def leading_columns(raw: DataFrame, prefix: str, last: str) -> DataFrame:
+    """Raw taxi trips cut down to their key and the leading columns up to ``last``.
+
+    Staged, they have the same rows and values as the whole table, and scans and shuffles
+    carry only these columns."""
+    return raw.select("VendorID", f"{prefix}_pickup_datetime", *LEADING[: LEADING.index(last) + 1])
+
+
 def _stage_taxi(raw: DataFrame, prefix: str, has_trip_type: bool) -> DataFrame:
-    pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+    """Staged trips; columns whose raw column is absent are left out."""
+    pickup = f"{prefix}_pickup_datetime"
     with_vendor = raw.where(F.col("VendorID").isNotNull())
-    deduped = keep_one_per_key(with_vendor, {"_vendor_key": round_to_int("VendorID"), pickup: F.col(pickup)})
-    code = round_to_int("payment_type")
-    trip_type = round_to_int("trip_type") if has_trip_type else F.lit(1)
-    ehail = as_money("ehail_fee") if has_trip_type else F.lit(0).cast("decimal(18,2)")
-    return deduped.select(
-        trip_key(F.col("_vendor_key"), canonical_time(pickup)).alias("tripid"),
-        F.col("_vendor_key").alias("vendorid"),
-        round_to_int("RatecodeID").alias("ratecodeid"),
-        round_to_int("PULocationID").alias("pickup_locationid"),
-        round_to_int("DOLocationID").alias("dropoff_locationid"),
-        F.col(pickup).alias("pickup_datetime"),
-        F.col(dropoff).alias("dropoff_datetime"),
-        F.col("store_and_fwd_flag"),
-        round_to_int("passenger_count").alias("passenger_count"),
-        as_money("trip_distance").alias("trip_distance"),
-        trip_type.cast("int").alias("trip_type"),
-        as_money("congestion_surcharge").alias("congestion_surcharge"),
-        as_money("fare_amount").alias("fare_amount"),
-        as_money("extra").alias("extra"),
-        as_money("mta_tax").alias("mta_tax"),
-        as_money("tip_amount").alias("tip_amount"),
-        as_money("tolls_amount").alias("tolls_amount"),
-        ehail.alias("ehail_fee"),
-        as_money("improvement_surcharge").alias("improvement_surcharge"),
-        as_money("total_amount").alias("total_amount"),
-        F.coalesce(code, F.lit(0)).alias("payment_type"),
-        payment_description(code).alias("payment_type_description"),
-    )
+    deduped = keep_one_per_key(with_vendor, {"_vendor_key": round_to_int("VendorID"), pickup: F.col(pickup)}, LEADING)
+    staged = {
+        "tripid": trip_key(F.col("_vendor_key"), canonical_time(pickup)),
+        "vendorid": F.col("_vendor_key"),
+        "pickup_datetime": F.col(pickup),
+    }
+    if not has_trip_type:
+        staged |= {"trip_type": F.lit(1), "ehail_fee": F.lit(0).cast("decimal(18,2)")}
+    codes = {"ratecodeid": "RatecodeID", "pickup_locationid": "PULocationID", "dropoff_locationid": "DOLocationID",
+             "passenger_count": "passenger_count", "trip_type": "trip_type"}
+    staged |= {name: round_to_int(source) for name, source in codes.items() if source in raw.columns}
+    amounts = ["trip_distance", "congestion_surcharge", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+               "ehail_fee", "improvement_surcharge", "total_amount"]
+    staged |= {name: as_money(name) for name in amounts if name in raw.columns}
+    copied = {"dropoff_datetime": f"{prefix}_dropoff_datetime", "store_and_fwd_flag": "store_and_fwd_flag"}
+    staged |= {name: F.col(source) for name, source in copied.items() if source in raw.columns}
+    if "payment_type" in raw.columns:
+        code = round_to_int("payment_type")
+        staged |= {"payment_type": F.coalesce(code, F.lit(0)), "payment_type_description": payment_description(code)}
+    return deduped.select(*[staged[c].alias(c) for c in STAGED_TAXI_COLUMNS if c in staged])
 
 
 def stage_green(raw_green: DataFrame) -> DataFrame:

@@ -44,6 +44,12 @@ FHV = _schema(
     ("PUlocationID", _D), ("DOlocationID", _D), ("SR_Flag", _D), ("Affiliated_base_number", _S),
 )
 
+# Trips with the vehicle that drove them.
+VEHICLE_TRIPS = _schema(
+    ("vehicle_id", _L), ("VendorID", _L), ("pickup_datetime", _TS), ("dropoff_datetime", _TS),
+    ("PULocationID", _L), ("DOLocationID", _L), ("trip_distance", _D), ("fare_amount", _D), ("total_amount", _D),
+)
+
 # The zone lookup seed.
 ZONES = _schema(("LocationID", IntegerType()), ("Borough", _S), ("Zone", _S), ("service_zone", _S))
 

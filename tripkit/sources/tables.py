@@ -24,6 +24,12 @@ def read_trips(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     return spark.read.schema(schemas.RAW[service]).parquet(table_path(data_dir, TRIP_TABLES[service]))
 
 
+def read_vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with the vehicle that drove them."""
+    use_utc(spark)
+    return spark.read.schema(schemas.VEHICLE_TRIPS).parquet(table_path(data_dir, "vehicle_trips"))
+
+
 ZONE_SEED = "taxi_zone_lookup.csv"
 
 
