@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripkit import schemas
-from tripkit.plans import incremental, jobs, reports
+from tripkit.plans import core, incremental, jobs, reports
 from tripkit.session import new_run_dir
 from tripkit.sources import writers
 
@@ -137,3 +137,10 @@ def test_interval_and_full_refresh_tables_hold_each_raw_row_once(spark, sf001):
         assert len({r.trip_id for r in rows}) == len(rows)
         _, expected = duck_rows(sf001, _interval_rows_sql(start, end))
         assert_same_rows([tuple(r)[1:] for r in rows], expected)
+
+
+def test_revenue_reads_five_columns_of_each_taxi_table(spark, sf001):
+    facts = jobs.Models(spark, sf001).facts_up_to("total_amount")
+    plan = core.monthly_zone_revenue(facts)._jdf.queryExecution().executedPlan().toString()
+    schemas_read = [line.split("ReadSchema: struct<")[1].split(">")[0].split(",") for line in plan.splitlines() if "pickup_datetime" in line and "ReadSchema" in line]
+    assert len(schemas_read) == 2 and all(len(columns) == 5 for columns in schemas_read)

@@ -39,8 +39,8 @@ def touched_partitions(df: DataFrame, partition_cols: Sequence[str]) -> list[dic
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Overwrite exactly the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite exactly the partitions present in ``df``, each in few files."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
 
 
@@ -75,7 +75,6 @@ def upsert(
     path: str,
     keys: Sequence[str],
     partition_cols: Sequence[str],
-    touched: list[dict] | None = None,
 ) -> None:
     """Insert new keys and replace rows whose key already exists.
 
@@ -84,26 +83,22 @@ def upsert(
     month).  Re-applying the same updates leaves the table unchanged, so a
     replayed micro-batch or a rerun writes nothing twice.  When none of the
     touched partitions exists yet, the updates are written directly.
-    ``touched`` may pass the partitions of ``updates`` when the caller already
-    knows them.
     """
-    updates = updates.select(*updates.columns)
     if not fs.exists(spark, path):
         write_partitions(updates, path, partition_cols)
         return
-    if touched is None:
-        touched = touched_partitions(updates, partition_cols)
-    if not touched:
-        return
-    present = [p for p in touched if _partition_exists(spark, path, p, partition_cols)]
+    updates, updates_dir = _stage(spark, updates, "upsert-slice")
+    present = [p for p in touched_partitions(updates, partition_cols) if _partition_exists(spark, path, p, partition_cols)]
     if not present:
         write_partitions(updates, path, partition_cols)
+        fs.remove_own_dir(spark, updates_dir)
         return
     current = read_table(spark, path, updates.schema).where(_partition_filter(present, partition_cols))
     kept = current.join(updates.select(*keys), list(keys), "left_anti")
     staged, stage_dir = _stage(spark, kept.unionByName(updates), "upsert-stage")
     write_partitions(staged, path, partition_cols)
-    fs.remove_own_dir(spark, stage_dir)
+    for own in (stage_dir, updates_dir):
+        fs.remove_own_dir(spark, own)
 
 
 def replace_where(

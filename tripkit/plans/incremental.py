@@ -103,7 +103,7 @@ def refresh_interval(spark: SparkSession, sources: dict[str, DataFrame], path: s
 def full_refresh(sources: dict[str, DataFrame], path: str, start, end) -> None:
     """Rebuild the table from nothing with the rows of one interval."""
     rows = interval_trips(sources, start, end)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH_COL).parquet(path)
+    rows.hint("rebalance", MONTH_COL).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH_COL).parquet(path)
 
 
 def read_trip_table(spark: SparkSession, path: str) -> DataFrame:

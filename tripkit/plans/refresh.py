@@ -46,7 +46,7 @@ def in_months(ts: str, months: list[tuple[int, int]]) -> Column:
 
 def store_monthly_zone_revenue(monthly: DataFrame, path: str) -> None:
     """Store the monthly zone revenue table whole, partitioned by year and month."""
-    monthly.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*MONTH_KEYS).parquet(path)
+    monthly.hint("rebalance", *MONTH_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*MONTH_KEYS).parquet(path)
 
 
 def read_monthly_zone_revenue(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,7 +74,7 @@ def _with_pickup_month(facts: DataFrame) -> DataFrame:
 
 def store_facts(facts: DataFrame, path: str) -> None:
     """Store trip facts partitioned by service and pickup month, replacing the table."""
-    (_with_pickup_month(facts).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (_with_pickup_month(facts).hint("rebalance", *FACT_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy(*FACT_PARTITIONS).parquet(path))
 
 
