@@ -16,9 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tripkit import fs
 from tripkit.session import new_run_dir
 from tripkit.sources.tables import read_messages
 from tripkit.streaming import jobs, source
+from tripkit.streaming.sinks import KeyedTableSink
 
 DAY = dt.datetime(2020, 10, 1)
 
@@ -105,6 +107,46 @@ def test_replayed_batches_keep_one_row_per_key(spark):
     assert sorted(r.num_trips for r in rows) == [2]
 
 
+def test_compaction_keeps_the_newest_row_of_each_key(spark):
+    sink = KeyedTableSink(spark, new_run_dir(spark, "compacted"), ["window_start", "PULocationID"], jobs.TUMBLING_SCHEMA, compact_every=2)
+    for batch_id, rows in enumerate([[(DAY, 1, 5), (DAY, 2, 7)], [(DAY, 1, 6)], [(DAY, 2, 8), (DAY, 3, 1)]]):
+        sink(spark.createDataFrame(rows, jobs.TUMBLING_SCHEMA), batch_id)
+    assert len(sink.written) < 3
+    assert sorted((r.PULocationID, r.num_trips) for r in sink.read().collect()) == [(1, 6), (2, 8), (3, 1)]
+
+
+def test_late_messages_are_counted_exactly(spark):
+    log = _write_log([
+        [_msg("00:01:00"), _msg("00:04:00")],
+        [_msg("00:30:00")],
+        [_msg("00:31:00")],
+        [_msg("00:02:00")] * 40 + [_msg("00:03:00", pu=5)],
+        [_msg("00:50:00")],
+    ])
+    report = jobs.late_drop_report(spark, _stream(spark, log), new_run_dir(spark, "late-report"))
+    got = {(r.window_start.strftime("%H:%M"), r.PULocationID): (r.valid_messages, r.counted_messages, r.dropped_late) for r in report.collect()}
+    assert got == {("00:00", 1): (42, 2, 40), ("00:00", 5): (1, 0, 1), ("00:30", 1): (2, 2, 0)}
+
+
+def test_ride_table_holds_each_ride_once_over_batches_restarts_and_reruns(spark):
+    first, second = _msg("00:01:00"), _msg("23:59:00", tip_amount=None)
+    spaced = json.dumps(json.loads(first) | {"driver_note": "made up for this test"}, indent=1)
+    log = _write_log([[first, first, "{broken"], [second, spaced], [first, _msg("00:01:00", pu=3)]])
+    out = new_run_dir(spark, "rides")
+    for run in range(2):  # the second run has a new checkpoint and reads the whole log again
+        rides = jobs.ride_table_stream(spark, _stream(spark, log), out)
+        assert sorted((r.PULocationID, r.tip_amount is None) for r in rides.read().collect()) == [(1, False), (1, True), (3, False)]
+        fs.remove_own_dir(spark, f"{out}/_checkpoint")
+
+
+def test_ride_table_equals_distinct_events_of_the_log(spark, sf001):
+    stored = jobs.ride_stream_to_table(spark, sf001)
+    events = source.valid_events(source.decode_messages(read_messages(spark, sf001)))
+    expected = events.withColumnRenamed("event_time", "lpep_pickup_datetime").drop("msg_offset").distinct()
+    assert stored.columns == expected.columns
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
 # ---- brute force over the ride_messages table -----------------------------------------
 
 _FORM = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")

@@ -28,6 +28,7 @@ from tripkit.session import new_run_dir
 from tripkit.sources.tables import read_messages, read_trips
 from tripkit.streaming import publish, source, windows
 from tripkit.streaming.sinks import (
+    DistinctRowsSink,
     KeyedTableSink,
     ReplaceTableSink,
     SplitFilesSink,
@@ -47,6 +48,15 @@ SPAN_SCHEMA = _schema(
     ("window_start", TimestampType()), ("window_end", TimestampType()),
     ("PULocationID", IntegerType()), ("num_trips", LongType()),
 )
+LATE_SCHEMA = _schema(
+    ("window_start", TimestampType()), ("PULocationID", IntegerType()),
+    ("valid_messages", LongType()), ("counted_messages", LongType()), ("dropped_late", LongType()),
+)
+RIDE_SCHEMA = _schema(
+    ("lpep_pickup_datetime", TimestampType()), ("lpep_dropoff_datetime", TimestampType()),
+    ("PULocationID", IntegerType()), ("DOLocationID", IntegerType()), ("passenger_count", DoubleType()),
+    ("trip_distance", DoubleType()), ("tip_amount", DoubleType()), ("total_amount", DoubleType()),
+)
 COUNTER_SCHEMA = _schema(("total_messages", LongType()), ("over_threshold", LongType()))
 
 
@@ -87,7 +97,7 @@ def windowed_stream(
 ) -> KeyedTableSink:
     """Run a watermarked window aggregate in append mode into a keyed table (upsert by ``keys``)."""
     events = source.valid_events(source.decode_messages(messages))
-    sink = KeyedTableSink(spark, f"{out_dir}/table", keys, "window_start", schema)
+    sink = KeyedTableSink(spark, f"{out_dir}/table", keys, schema)
     run_available(aggregate(events), sink, checkpoint or f"{out_dir}/_checkpoint", mode="append", settings=settings)
     return sink
 
@@ -158,30 +168,54 @@ def threshold_counter_stream(spark: SparkSession, messages: DataFrame, out_dir:
 
 
 def late_drop_report(spark: SparkSession, messages: DataFrame, out_dir: str) -> DataFrame:
-    """Run the 5-minute counts and report, per micro-batch, rows in, windows emitted and rows dropped as late.
+    """Run the 5-minute counts and report, per closed window and location, messages dropped as late.
 
-    A window is emitted once the watermark passes its end; rows that arrive
-    for an already-ended window are dropped and counted by the state operator.
-    The figures come from the query's progress reports, which keep the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches (100 by default).
+    A window closes once the watermark passes its end, and messages that arrive later are not
+    counted.  A second stream counts all valid messages of the same topic, batch by batch and
+    without window state, so windows whose every message was late are reported too.  The
+    topic must not grow between the two runs.
     """
     events = source.valid_events(source.decode_messages(messages))
-    sink = KeyedTableSink(spark, f"{out_dir}/table", ["window_start", "PULocationID"], "window_start", TUMBLING_SCHEMA)
-    emitted: dict[int, int] = {}
-
-    def counting_sink(batch: DataFrame, batch_id: int) -> None:
-        emitted[batch_id] = sink(batch, batch_id)
-
-    query = run_available(windows.tumbling_counts(events), counting_sink, f"{out_dir}/_checkpoint", mode="append")
-    rows = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.numRowsDroppedByWatermark) for op in p.stateOperators)
-        rows.append((int(p.batchId), int(p.numInputRows), emitted.get(int(p.batchId), 0), dropped, p.eventTime.get("watermark")))
-    return spark.createDataFrame(
-        rows, "batch_id bigint, input_rows bigint, windows_emitted bigint, rows_dropped_late bigint, watermark string"
+    counted = KeyedTableSink(spark, f"{out_dir}/table", ["window_start", "PULocationID"], TUMBLING_SCHEMA)
+    query = run_available(windows.tumbling_counts(events), counted, f"{out_dir}/_checkpoint", mode="append")
+    arrived = f"{out_dir}/arrived"
+    sink = SplitFilesSink({arrived: lambda rows: windows.tumbling_counts(rows, delay=None)})
+    run_available(events, sink, f"{out_dir}/_checkpoint-arrived", mode="append")
+
+    watermark = query.lastProgress.eventTime.get("watermark") if query.lastProgress else None
+    keys = ["window_start", "PULocationID"]
+    if watermark is None or not fs.exists(spark, arrived):
+        return spark.createDataFrame([], LATE_SCHEMA)
+    closed = F.col("window_start") + F.expr("INTERVAL 5 MINUTES") <= F.lit(watermark).cast("timestamp")
+    valid = spark.read.schema(TUMBLING_SCHEMA).parquet(arrived).where(closed)
+    valid = valid.groupBy(*keys).agg(F.sum("num_trips").alias("valid_messages"))
+    both = valid.join(counted.read(), keys, "left").withColumn("counted", F.coalesce("num_trips", F.lit(0)).cast("long"))
+    return both.select(
+        *keys, "valid_messages", F.col("counted").alias("counted_messages"), (F.col("valid_messages") - F.col("counted")).alias("dropped_late")
     )
 
 
+def ride_table_stream(spark: SparkSession, messages: DataFrame, out_dir: str) -> DistinctRowsSink:
+    """Store every ride of a topic once, by pickup date; invalid messages are set aside.
+
+    A ride is known by its eight decoded fields, so replayed messages add nothing, however
+    late they come.  Running again with the same folder goes on after the last batch.
+    """
+    rides = DistinctRowsSink(spark, f"{out_dir}/rides", "lpep_pickup_datetime", RIDE_SCHEMA)
+    rejected = SplitFilesSink({f"{out_dir}/rejected": source.rejected_messages})
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        decoded = batch.persist()
+        try:
+            rejected(decoded, batch_id)
+            rides(source.valid_events(decoded).withColumnRenamed("event_time", "lpep_pickup_datetime"), batch_id)
+        finally:
+            decoded.unpersist()
+
+    run_available(source.decode_messages(messages), land, f"{out_dir}/_checkpoint", mode="append")
+    return rides
+
+
 # ---- jobs over a data folder ------------------------------------------------------------
 
 def decode_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +225,11 @@ def decode_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(events).select(*source.EVENT_COLUMNS)
 
 
+def ride_stream_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ride of the topic log once, however often its message was replayed."""
+    return ride_table_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "ride-table")).read()
+
+
 def distance_threshold_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of decodable ride messages and of those over five miles."""
     return threshold_counter_stream(spark, message_log(spark, data_dir), new_run_dir(spark, "distance-counter")).totals()

@@ -1,57 +1,99 @@
 """Stream sinks and a runner that processes everything available, then stops.
 
-``KeyedTableSink`` upserts each micro-batch into a Parquet table by key, so a
-replayed batch or a rerun over the same stream leaves one row per key.  The
-table is partitioned by the day of its time key, and each batch rewrites only
-the days it touches.
+``KeyedTableSink`` appends each micro-batch to a Parquet table; of rows with one key, readers
+take the newest, so a replayed batch or a rerun over the same stream leaves one row per key.
+``DistinctRowsSink`` stores every different row once.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tripkit import fs
-from tripkit.operators.merge import upsert
 
-DAY_COL = "_day"
+VERSION_COL = "_version"
+DATE_COL = "_date"
 
 
 class KeyedTableSink:
-    """``foreachBatch`` target that inserts new keys and overwrites existing ones."""
+    """``foreachBatch`` target in which a key's newest row replaces those before it.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time_key: str, schema: StructType):
+    A micro-batch is one new version folder; nothing stored is read or rewritten.  After
+    ``compact_every`` batches, the versions written by this sink are merged into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType, compact_every: int = 100):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.time_key = time_key
         self.schema = schema
+        self.compact_every = compact_every
+        self.written: list[int] = []
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> int:
-        """Upsert one micro-batch; returns its number of rows."""
-        # Each action on a micro-batch re-runs its plan; keep the rows for the
-        # few actions of one upsert.  Counting rows per day first runs every
-        # partition, so every state store of the batch commits even when no
-        # row is emitted, and it yields the days the upsert touches.
-        rows = batch.withColumn(DAY_COL, F.date_format(F.col(self.time_key), "yyyy-MM-dd")).persist()
-        try:
-            per_day = rows.groupBy(DAY_COL).count().collect()
-            if per_day:
-                upsert(self.spark, rows, self.path, self.keys, [DAY_COL], touched=[{DAY_COL: r[DAY_COL]} for r in per_day])
-            return sum(r["count"] for r in per_day)
-        finally:
-            rows.unpersist()
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._append(batch)
+        if len(self.written) >= self.compact_every:
+            self.compact()
+
+    def _append(self, rows: DataFrame) -> None:
+        version = time.time_ns()
+        rows.withColumn(VERSION_COL, F.lit(version)).write.mode("append").partitionBy(VERSION_COL).parquet(self.path)
+        self.written.append(version)
+
+    def compact(self) -> None:
+        """Write the current rows as one version, then remove the versions it replaces."""
+        replaced, self.written = self.written, []
+        self._append(self.read())
+        for version in replaced:
+            fs.remove_own_dir(self.spark, f"{self.path}/{VERSION_COL}={version}")
+
+    def read(self) -> DataFrame:
+        """The newest row of each key (an empty frame before the first write)."""
+        if not fs.exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        full = StructType([*self.schema.fields, StructField(VERSION_COL, LongType())])
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        newest = F.max(F.struct(VERSION_COL, *values)).alias("newest")
+        rows = self.spark.read.schema(full).parquet(self.path).groupBy(*self.keys).agg(newest)
+        return rows.select(*self.keys, "newest.*").select(*self.schema.fieldNames())
+
+
+class DistinctRowsSink:
+    """``foreachBatch`` target that stores every different row once, by the date of ``time_col``.
+
+    Rows are compared by all columns, NULL equal to NULL, with the stored rows of their own
+    dates.  So a row may come again in any later batch, run or replay without effect.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time_col: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.time_col = time_col
+        self.schema = schema
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*self.schema.fieldNames()).distinct().withColumn(DATE_COL, F.to_date(self.time_col))
+        if fs.exists(self.spark, self.path):
+            dates = [r[0] for r in rows.select(DATE_COL).distinct().collect()]  # a row per day
+            stored = self._stored().where(F.col(DATE_COL).isin(dates)).alias("stored")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in rows.columns]
+            rows = rows.alias("new").join(stored, reduce(lambda a, b: a & b, same), "left_anti")
+        rows.hint("rebalance", DATE_COL).write.mode("append").partitionBy(DATE_COL).parquet(self.path)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema.fields, StructField(DATE_COL, DateType())])).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The table as stored (an empty frame before the first write)."""
         if not fs.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        full = StructType([*self.schema.fields, StructField(DAY_COL, StringType())])
-        return self.spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
+        return self._stored().select(*self.schema.fieldNames())
 
 
 class ReplaceTableSink:
