@@ -215,3 +215,19 @@ def test_benchmark_items_found_word_for_word_and_reworded(spark):
     found = benchmark_matches(documents(spark, rows), spark.createDataFrame(items, schema)).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(100, 2), (101, 3)}
     assert benchmark_matches(documents(spark, rows), spark.createDataFrame([], schema)).count() == 0
+
+
+def test_reworded_items_are_found_wherever_they_stand(spark):
+    """Items with every third word replaced but the answer intact, at each distance from the start."""
+    items = [(i, " ".join(words(i, 20 + 3 * i))) for i in range(12)]
+    filler = lambda i, n: " ".join(words(10_000 + i, n))
+    rows, expected = [], set()
+    for i, text in items:
+        w = text.split()
+        w = [f"other{j}" if j % 3 == 1 and j < len(w) - 4 else word for j, word in enumerate(w)]
+        for before in range(0, 32, 3):
+            doc = 100 * i + before
+            rows.append((doc, f"{filler(doc, 40 + before)} {' '.join(w)} {filler(5000 + doc, 50)}", "s"))
+            expected.add((doc, i))
+    found = benchmark_matches(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected

@@ -23,15 +23,18 @@ from tripkit.llm.tables import shared
 from tripkit.llm.training import bounded_sample
 from tripkit.llm.words import hash_words
 
-PASSAGE, STRIDE = 32, 16
+#: Words of a passage, and words from one to the next: in items and when the space is fitted,
+#: and in searched documents, where a copy can begin anywhere.
+PASSAGE, STRIDE, SEARCH_STRIDE = 32, 16, 8
 #: Most dimensions of the latent space (one per item passage, if there are fewer), and more
 #: that the random start has, to lose none of them.
 MOST_DIMENSIONS, SPARE = 512, 32
 #: Weight of an item's passage against a document's in the decomposition.
 ITEM_WEIGHT = 50
 #: How near a document's passage must come, as a part of what one has that holds all of the
-#: item's passage and fills up with other words.
-NEAR = 0.65
+#: item's passage and fills up with other words.  A copy with LIKELY of the item's words that
+#: lies between two passages must reach it, also if the words it lacks are the rare ones.
+NEAR = 0.25
 #: Common subsequence, as a part of the item's words, that decides alone or with the answer.
 CLEAR, LIKELY, ANSWER_WORDS = 0.8, 0.55, 4
 #: Largest benchmark (in words) that one search takes; its words go to every task.
@@ -63,30 +66,40 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(pc.utf8_lower(column), plain=True)
 
 
-def passages(firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passages(firsts: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first word and end of every passage; the last of a text ends with it."""
     counts = np.diff(firsts)
-    each = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - PASSAGE) // STRIDE)), 0)
+    each = np.where(counts > 0, 1 + np.maximum(0, -(-(counts - PASSAGE) // stride)), 0)
     row = np.repeat(np.arange(len(counts)), each)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
-    start = firsts[row] + nth * STRIDE
+    start = firsts[row] + nth * stride
     return row, start, np.minimum(start + PASSAGE, firsts[row + 1])
 
 
 def term_slots(b: Benchmark, terms: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For the first, second, ... word of the passages: those where the benchmark has it,
     and its term."""
-    for j in range(PASSAGE):
+    for j in range(int((end - start).max(initial=0))):
         number = np.where(start + j < end, terms[np.minimum(start + j, len(terms) - 1)], len(b.terms))
         passage = np.flatnonzero(number < len(b.terms))
         yield passage, number[passage]
 
 
 def vectors(b: Benchmark, terms: np.ndarray, start: np.ndarray, end: np.ndarray, weighted: np.ndarray) -> np.ndarray:
-    """Sums of the rows of ``weighted`` (one per term) over each passage's words."""
+    """Sums of the rows of ``weighted`` (one per term) over each passage's words.  Pieces that
+    passages have in common are summed once."""
+    piece = start[:, None] + np.arange(0, PASSAGE, SEARCH_STRIDE)
+    inside = piece < end[:, None]
+    piece_end = np.minimum(piece + SEARCH_STRIDE, end[:, None])
+    own, one, number = np.unique(piece[inside], return_index=True, return_inverse=True)
+    sums = np.zeros((len(own), weighted.shape[1]), dtype=np.float32)
+    for at, term in term_slots(b, terms, own, piece_end[inside][one]):
+        sums[at] += weighted[term]
+    numbers = np.zeros(piece.shape, dtype=np.int64)
+    numbers[inside] = number
     out = np.zeros((len(start), weighted.shape[1]), dtype=np.float32)
-    for passage, number in term_slots(b, terms, start, end):
-        out[passage] += weighted[number]
+    for has, at in zip(inside.T, numbers.T):
+        out[has] += sums[at[has]]
     return out
 
 
@@ -162,17 +175,54 @@ def _latent_basis(sample: DataFrame, b: Benchmark, dimensions: int) -> np.ndarra
     return (start @ turn[:, np.argsort(-values)[: min(dimensions, width)]]).astype(np.float32)
 
 
-def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
-    """Length of the longest common subsequence, with a bit for each word of ``item``."""
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """For each word of ``item`` a number with a bit for every place where it stands."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    return places
+
+
+def common_subsequence(places: dict[int, int], size: int, words: list[int]) -> int:
+    """Length of the longest common subsequence of ``words`` and an item of ``size`` words."""
+    full = (1 << size) - 1
     rest = full
-    for word in words.tolist():
-        if hit := rest & places.get(word, 0):
+    for word in words:
+        if word in places and (hit := rest & places[word]):
             rest = ((rest + hit) | (rest - hit)) & full
-    return len(item) - rest.bit_count()
+    return size - rest.bit_count()
+
+
+class Confirmation:
+    """The check of one item on a document's words."""
+
+    def __init__(self, item: np.ndarray) -> None:
+        self.size, self.answer_size = len(item), min(len(item), ANSWER_WORDS)
+        self.places, self.answer = word_places(item), word_places(item[-ANSWER_WORDS:])
+
+    def judge(self, words: list[int]) -> tuple[bool, float, bool]:
+        """Whether ``words`` hold the item, the share of it they have, and whether its answer."""
+        share = common_subsequence(self.places, self.size, words) / self.size
+        answered = share >= LIKELY and common_subsequence(self.answer, self.answer_size, words) == self.answer_size
+        return share >= CLEAR or answered, share, answered
+
+    def best(self, words: np.ndarray, lows: list[int], highs: list[int], first: int, end: int) -> tuple[bool, float, bool]:
+        """The best judgement near any of the passages from ``lows`` to ``highs``, in order, of
+        the document from ``first`` to ``end``.  Neighbours are judged together first: what
+        their common surroundings lack, none of them has."""
+        best, at = (False, 0.0, False), 0
+        while at < len(lows):
+            after = at + 1
+            while after < len(lows) and lows[after] <= lows[at] + 2 * PASSAGE:
+                after += 1
+            start = max(first, lows[at] - self.size)
+            around = words[start : min(end, highs[after - 1] + self.size)].tolist()
+            if (together := self.judge(around))[0]:
+                if after > at + 1:
+                    together = max(self.judge(around[max(0, lows[k] - self.size - start) : highs[k] + self.size - start]) for k in range(at, after))
+                best = max(best, together)
+            at = after
+        return best
 
 
 def prepare(documents: DataFrame, benchmark: DataFrame, fit_rows: int = 4_000) -> Benchmark | None:
@@ -207,47 +257,45 @@ def _found(batches: Iterator[pa.RecordBatch], b: Benchmark) -> Iterator[pa.Recor
     item_terms = b.positions(np.concatenate(b.items))
     of_item, start, end = passages(item_firsts)
     weighted = b.weighted(b.basis)
-    latent = vectors(b, item_terms, start, end, weighted) / norms(b, item_terms, start, end)[0][:, None]
+    length = norms(b, item_terms, start, end)[0]
+    latent = vectors(b, item_terms, start, end, weighted) / length[:, None]
     own = np.maximum((latent**2).sum(axis=1), 1e-9)
-    energy = norms(b, item_terms, start, end)[0] ** 2
-    least = NEAR * np.sqrt(energy / (energy + (PASSAGE - (end - start)) * b.unknown**2))
+    least = NEAR * np.sqrt(length**2 / (length**2 + (PASSAGE - (end - start)) * b.unknown**2))
     least_part = (least * np.sqrt(own)).min()
+    latent = (latent / own[:, None]).T.astype(np.float32)
+    least = least.astype(np.float32)
+    checks: dict[int, Confirmation] = {}
     for whole in batches:
         for at in range(0, len(whole), 256):
             batch = whole.slice(at, 256)
             words, firsts = plain_words(batch.column(1))
-            row, first, last = passages(firsts)
+            row, first, last = passages(firsts, SEARCH_STRIDE)
             if not len(row):
                 continue
             terms = b.positions(words)
             length, part = norms(b, terms, first, last)
             # No latent product exceeds the known part of a passage times the item's length.
             near = np.flatnonzero(part >= least_part * length)
-            best: dict[tuple[int, int], float] = {}
-            spans: dict[tuple[int, int], tuple[int, int]] = {}
+            found = []
             for k in range(0, len(near), 2048):
                 some = near[k : k + 2048]
-                likeness = (vectors(b, terms, first[some], last[some], weighted) / length[some, None]) @ latent.T / own
-                for i, j in zip(*np.nonzero(likeness >= least)):
-                    pair = (int(row[some[i]]), int(of_item[j]))
-                    best[pair] = max(best.get(pair, 0.0), float(likeness[i, j]))
-                    spans.setdefault(pair, []).append((int(first[some[i]]), int(last[some[i]])))
+                likeness = (vectors(b, terms, first[some], last[some], weighted) / length[some, None].astype(np.float32)) @ latent
+                i, j = np.nonzero(likeness >= least)
+                found.append((some[i], of_item[j], likeness[i, j]))
+            if not found:
+                continue
+            passage, item, likeness = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((passage, item, row[passage]))
+            passage, item, likeness = passage[order], item[order], likeness[order]
+            heads = np.flatnonzero(np.diff(row[passage] * len(sizes) + item, prepend=-1))
             hits = []
-            for pair, found in spans.items():
-                item, size = b.items[pair[1]], int(sizes[pair[1]])
-                share, answered, reach = 0.0, False, -1
-                for lo, hi in found:
-                    if hi <= reach:
-                        continue
-                    lo, reach = max(firsts[pair[0]], lo - size), min(firsts[pair[0] + 1], hi + size)
-                    region = words[lo:reach][terms[lo:reach] < len(b.terms)]
-                    now = common_subsequence(item, region) / size
-                    answer = item[-ANSWER_WORDS:]
-                    has = now >= LIKELY and common_subsequence(answer, region) == len(answer)
-                    if (now, has) > (share, answered):
-                        share, answered = now, has
-                if share >= CLEAR or (share >= LIKELY and answered):
-                    hits.append((pair[0], b.ids[pair[1]], min(1.0, best[pair]), share, answered))
+            for lo, hi in zip(heads, [*heads[1:], len(passage)]):
+                of, doc = int(item[lo]), int(row[passage[lo]])
+                if of not in checks:
+                    checks[of] = Confirmation(b.items[of])
+                holds, share, answered = checks[of].best(words, first[passage[lo:hi]].tolist(), last[passage[lo:hi]].tolist(), firsts[doc], firsts[doc + 1])
+                if holds:
+                    hits.append((doc, b.ids[of], min(1.0, float(likeness[lo:hi].max())), share, answered))
             rows = [x[0] for x in hits]
             yield pa.RecordBatch.from_arrays(
                 [
