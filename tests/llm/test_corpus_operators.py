@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tripkit.llm import near_duplicates as near_duplicates_module
 from tripkit.llm import secrets, url_filter, warc
 from tripkit.llm.components import connected_components
 from tripkit.llm.decontamination import benchmark_matches
@@ -90,6 +91,37 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_task_holds_a_large_bucket_of_unlike_texts(spark, monkeypatch):
+    """Texts that share a passage but stay below the limit, with a few true copies of various sizes."""
+    shared_words, rows = words(1, 100), []
+    for i in range(500):
+        text = shared_words + words(100 + i, 26 + i % 40)
+        rows.append((i, " ".join(text)))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join(text[:-1] + words(5000 + i, 1 + i % 15))))
+    sets = {i: set(zip(*(t.split()[k:] for k in range(5)))) for i, t in rows}
+    group = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in sets:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    compare = near_duplicates_module._open_members
+
+    def bounded(cell, threshold):
+        largest = cell.groupby("band").size().max()
+        if largest > 100:
+            raise ValueError(f"{largest} members of one bucket in a task")
+        return compare(cell, threshold)
+
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(near_duplicates_module, "_open_members", bounded)
+    found = near_duplicates(documents(spark, [(i, t, "s") for i, t in rows])).collect()
+    assert len(set(group.values())) > 300 and {r.doc_id: r.component_id for r in found} == group
+
+
 def test_mix_reaches_weighted_targets(spark):
     rows = [(i, " ".join(words(i, 5 + i % 50)), f"s{i % 4}" if i % 5 else None) for i in range(600)] + [(1000 + i, t, "s0") for i, t in enumerate(ODD_TEXTS[:4])]
     docs = documents(spark, rows)

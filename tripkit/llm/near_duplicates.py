@@ -11,14 +11,17 @@
    give first components.
 4. What these leave open (bucket members in different components) is compared in
    blocks inside tasks, first by packed signatures, then those left by their full sets.
-   Only confirmed links leave the tasks.  So no link is lost to the choice of leaders,
-   and a large group of copies never becomes a table of all its pairs.
+   A large bucket is split by set size and then by chance, and its parts meet two at a
+   time, so no task holds it whole.  Only confirmed links leave the tasks.  So no link is
+   lost to the choice of leaders, and a large group of copies never becomes a table of all
+   its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -132,39 +135,43 @@ def _matches(left: str, right: str) -> Column:
 
 def _open_pairs(cell: pd.DataFrame, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
     """Members of ``cell`` with those after them that may be similar but lie in another
-    component.  A cell holds whole buckets or one block of a large one.
+    component.  A cell holds whole buckets or two parts of a large one.
 
     In each bucket, members outside its main component come first and are compared with all
-    after them.  A pair that shares several buckets is taken in the first of its bands."""
-    bands, mains, comps, sizes = (cell[c].to_numpy() for c in ("band", "main", "component", "n_shingles"))
+    after them; of two parts, those of the first (side 0) with those of the second (side 1).
+    A pair that shares several buckets is taken in the first of its bands."""
+    bands, sides, mains, comps, sizes = (cell[c].to_numpy() for c in ("band", "side", "main", "component", "n_shingles"))
     packed = cell[[f"s{i}" for i in range(LONGS)]].to_numpy().astype(np.int64).view(np.uint64)
     keys = np.stack(cell["bands"].to_list()) if len(cell) else np.zeros((0, 1))
     ends = np.searchsorted(bands, bands, side="right")
+    cuts = np.append(np.flatnonzero((np.diff(bands) != 0) | (np.diff(sides) != 0)) + 1, len(cell))
+    begins = np.arange(1, len(cell) + 1)
+    begins = np.where(sides == 0, cuts[np.searchsorted(cuts, begins)], begins)
     least = _least_matches(threshold)
-    for i in np.flatnonzero(~mains):
-        other = slice(i + 1, ends[i])
+    for i in np.flatnonzero(~mains & (sides != 1)):
+        other = slice(begins[i], ends[i])
         differ = packed[other] ^ packed[i]
         differ |= differ >> np.uint64(2)
         differ |= differ >> np.uint64(1)
         same = MINIMA - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
         small, large = np.minimum(sizes[other], sizes[i]), np.maximum(sizes[other], sizes[i])
-        hits = i + 1 + np.flatnonzero((comps[other] != comps[i]) & (same >= least) & (small >= threshold * large - 1e-9))
+        hits = begins[i] + np.flatnonzero((comps[other] != comps[i]) & (same >= least) & (small >= threshold * large - 1e-9))
         first_band = keys[i][(keys[hits] == keys[i]).argmax(axis=1)]
         hits = hits[first_band == bands[i]]
         if len(hits):
             yield i, hits
 
 
-_BUCKET_ORDER = ["band", "main", "doc_id"]
+_BUCKET_ORDER = ["band", "side", "main", "doc_id"]
 
 
 def _open_members(cell: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """The members that :func:`_open_pairs` finds, each once per bucket and block."""
+    """The members that :func:`_open_pairs` finds, each once per bucket and meeting."""
     cell = cell.sort_values(_BUCKET_ORDER, kind="stable", ignore_index=True)
     found = np.zeros(len(cell), dtype=bool)
     for i, hits in _open_pairs(cell, threshold):
         found[i], found[hits] = True, True
-    return cell.loc[found, ["band", "block", "doc_id", "component", "main"]]
+    return cell.loc[found, ["band", "meeting", "side", "doc_id", "component", "main"]]
 
 
 def _open_links(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -187,6 +194,34 @@ def _open_links(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
+def _meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """``members`` of large buckets, repeated so that any two that may be similar and are not
+    both in the main component share one ``meeting`` of two parts, or of a part with itself.
+
+    A part has about half of ``BLOCK_ROWS`` members.  If many are outside the main component,
+    parts are made by size, in steps so wide that similar sets are at most one step apart."""
+    rows = BLOCK_ROWS // 2
+    step = -log(min(threshold, 0.99)) * (1 + 1e-6)
+    level = F.when(F.col("n_outside") > rows, F.floor(F.log("n_shingles") / step)).otherwise(0)
+    members = stored(members.withColumn("level", level), "large-buckets")
+    group = ["band", "main", "level"]
+    counts = stored(members.groupBy(*group).agg(F.ceil(F.count("*") / rows).cast("int").alias("parts")), "parts")
+    parts = counts.select("band", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct("main", "level", k.alias("part")))).alias("x"))
+    pairs = parts.join(parts.withColumnRenamed("x", "y"), "band").where("x <= y and not (x.main and y.main) and abs(x.level - y.level) <= 1")
+    # A meeting's number is never 0, which stands for whole buckets.
+    number = F.xxhash64("x", "y").bitwiseOR(F.lit(1))
+    sides = pairs.select("band", number.alias("meeting"), F.explode(F.when(F.col("x") == F.col("y"), F.array(F.struct("x", F.lit(2).alias("side")))).otherwise(
+        F.array(F.struct("x", F.lit(0).alias("side")), F.struct(F.col("y").alias("x"), F.lit(1).alias("side"))))).alias("of"))
+    places = stored(sides.groupBy("band", "of.x.main", "of.x.level", "of.x.part").agg(F.collect_list(F.struct("meeting", "of.side")).alias("meetings")), "meetings")
+    return (
+        members.join(counts, group)
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+        .join(places, [*group, "part"])
+        .select("band", F.explode("meetings").alias("at"), "doc_id", "component", "main")
+        .select("band", "at.meeting", "at.side", "doc_id", "component", "main")
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full sets reach the similarity."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -249,22 +284,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     counts = named.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = (
         counts.groupBy("band")
-        .agg(F.count("*").alias("n_components"), F.sum("n").alias("n"), F.max_by("component", "n").alias("main_component"))
+        .agg(F.count("*").alias("n_components"), F.sum("n").alias("n"), F.max_by("component", "n").alias("main_component"), (F.sum("n") - F.max("n")).alias("n_outside"))
         .where("n_components > 1")
     )
     mixed = stored(mixed, "mixed-buckets")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    members_of = (
-        named.join(mixed, "band")
-        .withColumn("main", F.col("component") == F.col("main_component"))
-        .withColumn("block", F.explode(F.when(F.col("main"), F.array(own)).otherwise(F.sequence(F.lit(0), blocks - 1))))
-        .select("band", "block", "doc_id", "component", "main")
-        .join(signatures, "doc_id")
-    )
-    n = mixed.agg(F.sum("n")).first()[0] or 0
-    cell = lambda size, most: [F.pmod("band", F.lit(int(size // most) + 1)).alias("cell"), "block"]
-    open_schema = "band long, block int, doc_id long, component long, main boolean"
+    placed = named.join(mixed, "band").withColumn("main", F.col("component") == F.col("main_component"))
+    members_of = placed.where(F.col("n") <= BLOCK_ROWS).select("band", F.lit(0).cast("long").alias("meeting"), F.lit(2).alias("side"), "doc_id", "component", "main")
+    if not mixed.where(F.col("n") > BLOCK_ROWS).isEmpty():
+        large = placed.where(F.col("n") > BLOCK_ROWS).select("band", "doc_id", "component", "main", "n_outside")
+        members_of = members_of.union(_meetings(large.join(signatures.select("doc_id", "n_shingles"), "doc_id"), threshold))
+    members_of = members_of.join(signatures, "doc_id")
+    n = mixed.where(F.col("n") <= BLOCK_ROWS).agg(F.sum("n")).first()[0] or 0
+    cell = lambda size, most: [F.when(F.col("meeting") == 0, F.pmod("band", F.lit(int(size // most) + 1))).otherwise(F.col("band")).alias("cell"), "meeting"]
+    open_schema = "band long, meeting long, side int, doc_id long, component long, main boolean"
     still_open = stored(members_of.groupBy(*cell(n, BLOCK_ROWS)).applyInPandas(lambda c: _open_members(c, threshold), open_schema), "open-members")
     with_sets = still_open.join(signatures, "doc_id").join(sets, "doc_id")
     n = still_open.join(signatures, "doc_id").agg(F.sum("n_shingles")).first()[0] or 0
