@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.llm.collocations import collocations
 from tripkit.llm.decontamination import benchmark_matches
+from tripkit.llm.importance import importance_draw
 from tripkit.llm.languages import identify_languages, learn_languages
 from tripkit.llm.line_quality import line_quality
 from tripkit.llm.mixing import mix_report
 from tripkit.llm.near_duplicates import near_duplicates
 from tripkit.llm.quality import learn_quality, text_quality
+from tripkit.llm.repeated_passages import cut_repeats
 from tripkit.llm.secrets import scan_secrets, spans_text
 from tripkit.llm.tables import id_remainder, table
 from tripkit.llm.toxicity import ToxicityModel, learn_toxicity, toxicity_score
@@ -118,3 +121,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_quality(labelled.where("label = 1"), documents.where(training), prior)
     scored = text_quality(documents, model).select("doc_id", _held_out(5, 0).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand elsewhere, too."""
+    cut = cut_repeats(table(spark, data_dir, "documents"), new_run_dir(spark, "llm-passages"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest two- and three-word phrases of every language."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of all documents by likeness to the benchmark, and a draw of 5% of them."""
+    return importance_draw(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
