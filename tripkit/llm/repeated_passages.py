@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripkit.fs import exists, remove_own_dir
 from tripkit.llm.tables import stored
@@ -31,8 +32,10 @@ from tripkit.llm.words import mix, seeds, text_bytes
 #: Windows hashed at a time; bounds a task's memory however long a text is.
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_PLACE = "batch int, row long, start int, n int, prefix long, anchor long"
-_WINDOW = "anchor long, window long, batch int, row long, start int"
+#: A run of ``n`` windows from byte ``start`` of text number ``row`` is noted in one number,
+#: ``at = start * length + n``.
+_PLACE = "row long, at long, prefix long, anchor long, context long"
+_WINDOW = "anchor long, window long, row long, at long"
 
 
 @cache
@@ -108,10 +111,8 @@ def _places(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         for found in _anchored(raw, rows, length):
             text = pa.array(found["text"])
             columns = {
-                "batch": batch["batch"].take(text),
                 "row": batch["row"].take(text),
-                "start": pa.array(found["start"].astype(np.int32)),
-                "n": pa.array(found["n"].astype(np.int32)),
+                "at": pa.array(found["start"] * length + found["n"]),
                 **{name: _long(found[name]) for name in ("prefix", "anchor", "context")},
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -123,9 +124,10 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         raw, rows = text_bytes(batch["text"])
         runs = batch["runs"]
         text = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
-        start, n, anchor = (runs.flatten().field(name).to_numpy() for name in ("start", "n", "anchor"))
+        at, anchor = (runs.flatten().field(name).to_numpy() for name in ("at", "anchor"))
+        start, n = np.divmod(at, length)
         # Runs are cut out one behind the other, as many at a time as fit a block.
-        sizes = n.astype(np.int64) + length - 1
+        sizes = n + length - 1
         ends = np.cumsum(sizes)
         for block in np.split(np.arange(len(n)), np.flatnonzero(np.diff(ends // BLOCK)) + 1):
             if not len(block):
@@ -137,13 +139,11 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             run = np.repeat(np.arange(len(block)), n[block])
             offset = np.arange(len(run)) - np.repeat(np.cumsum(n[block]) - n[block], n[block])
             first = own_starts[run] + offset
-            owner = pa.array(text[block][run])
             columns = {
                 "anchor": pa.array(anchor[block][run]),
                 "window": _long(hashes.of(first, first + length)),
-                "batch": batch["batch"].take(owner),
-                "row": batch["row"].take(owner),
-                "start": pa.array((start[block][run] + offset).astype(np.int32)),
+                "row": batch["row"].take(pa.array(text[block][run])),
+                "at": pa.array((start[block][run] + offset) * length + 1),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -161,7 +161,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         raw, rows = text_bytes(batch["text"])
         marks = batch["marks"].fill_null([]) if batch["marks"].null_count else batch["marks"]
         bounds = marks.offsets.to_numpy()
-        starts, n = (marks.flatten().field(name).to_numpy().astype(np.int64) for name in ("start", "n"))
+        starts, n = np.divmod(marks.flatten().to_numpy(), length)
         bounds = bounds - bounds[0]
         spans, kept = [], []
         for i in range(len(batch)):
@@ -220,16 +220,17 @@ class PassageIndex:
     def add(self, documents: DataFrame) -> None:
         """Take in a batch (``doc_id`` and ``text`` are read) and note its long matches within
         itself and with everything added before."""
+        first = max((size for kind, _, size in self.parts if kind == "texts"), default=0)
         texts = documents.select(
-            F.lit(sum(kind == "texts" for kind, _, _ in self.parts)).alias("batch"),
-            F.monotonically_increasing_id().alias("row"),
+            (F.monotonically_increasing_id() + first).alias("row"),
             "doc_id",
             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         )
         texts = self._write(texts, "texts")
-        order = ["prefix", "anchor", "context", "batch", "row", "start"]
-        numbered = self.spark.read.parquet(texts).select("batch", "row", "text")
-        array = self._write(numbered.mapInArrow(partial(_places, length=self.length), _PLACE + ", context long").orderBy(*order), "array")
+        order = ["prefix", "anchor", "context", "row", "at"]
+        numbered = self.spark.read.parquet(texts).select("row", "text")
+        following = (numbered.agg(F.max("row")).first()[0] or first) + 1
+        array = self._write(numbered.mapInArrow(partial(_places, length=self.length), _PLACE).orderBy(*order), "array")
         new = self.spark.read.parquet(array)
         size = new.count()
 
@@ -249,32 +250,30 @@ class PassageIndex:
             arrays.append(("array", folder, size))
         else:
             arrays += merged
-        self._save([part for part in self.parts if part[0] != "array"] + [("texts", texts, 0), ("matches", matches, 0)] + arrays)
+        self._save([part for part in self.parts if part[0] != "array"] + [("texts", texts, following), ("matches", matches, 0)] + arrays)
         if len(merged) > 1:
             for _, folder, _ in merged:
                 if folder in self._own:
                     remove_own_dir(self.spark, folder)
 
     def _marks(self) -> DataFrame:
-        """``batch, row, start, n``: runs of ``n`` windows that stand elsewhere, too."""
+        """``row, at``: runs of windows that stand elsewhere, too."""
         key = ["prefix", "anchor"]
         matches = self._read("matches").groupBy(*key).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        matched = stored(self._read("array").join(matches, key).select(_names(_PLACE) + ["context", (F.col("low") != F.col("high")).alias("open")]), "matched-places")
-
         # Places whose anchor always has the same surroundings are repeated as a whole, and so
         # are equal ones among the others.  One of each kind is compared window by window.
-        mixed = matched.where("open")
-        kinds = mixed.groupBy(*key, "context").agg(F.count("*").alias("copies"), F.min(F.struct("batch", "row", "start", "n")).alias("first"))
+        varied = F.col("low") != F.col("high")
+        matched = self._read("array").join(matches, key).select("row", "at", *(F.when(varied, F.col(name)).alias(name) for name in (*key, "context")))
+        matched = stored(matched, "matched-places")
+        mixed = matched.where("anchor is not null")
+        kinds = mixed.groupBy(*key, "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
         kinds = stored(kinds, "surroundings")
         copied = mixed.join(kinds.where("copies > 1").select(*key, "context"), [*key, "context"], "left_semi")
-        runs = kinds.select("first.*", "anchor").groupBy("batch", "row").agg(F.collect_list(F.struct("start", "n", "anchor")).alias("runs"))
-        texts = self._read("texts").select("batch", "row", "text")
-        windows = stored(texts.join(runs, ["batch", "row"]).select("batch", "row", "text", "runs").mapInArrow(partial(_windows, length=self.length), _WINDOW), "windows")
-        repeated = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
-        single = windows.join(repeated, ["anchor", "window"], "left_semi").withColumn("n", F.lit(1))
 
-        columns = ["batch", "row", "start", "n"]
-        return reduce(DataFrame.union, (rows.select(*columns) for rows in (matched.where("not open"), copied, single)))
+        runs = kinds.select("first.*", "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "anchor")).alias("runs"))
+        windows = self._read("texts").select("row", "text").join(runs, "row").mapInArrow(partial(_windows, length=self.length), _WINDOW)
+        equal = windows.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "window"))).where("n > 1")
+        return reduce(DataFrame.union, (rows.select("row", "at") for rows in (matched.where("anchor is null"), copied, equal)))
 
     def without_repeats(self) -> DataFrame:
         """``doc_id, n_bytes, spans, kept`` for every row added.
@@ -284,18 +283,14 @@ class PassageIndex:
         overlapping ones count.  ``kept`` has the remaining bytes, which may cut a character.
         Null texts count as empty; rows with the same or no ``doc_id`` are texts of their own.
         """
-        marks = self._marks().groupBy("batch", "row").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+        marks = self._marks().groupBy("row").agg(F.collect_list("at").alias("marks"))
         texts = self._read("texts")
         schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-        joined = texts.join(marks, ["batch", "row"], "left").select("doc_id", "text", "marks")
+        joined = texts.join(marks, "row", "left").select("doc_id", "text", "marks")
         return joined.mapInArrow(partial(_cut, length=self.length), schema)
 
 
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(", ")]
-
-
-def cut_repeats(documents: DataFrame, path: str, length: int = 200, batches: int = 4) -> DataFrame:
+def cut_repeats(documents: DataFrame, path: str, length: int = 200, batches: int = 3) -> DataFrame:
     """:meth:`PassageIndex.without_repeats` of ``documents``, taken into a new index at ``path``
     in ``batches`` parts, so that no sort handles the whole corpus at once."""
     index = PassageIndex(documents.sparkSession, path, length)
