@@ -1,9 +1,8 @@
 """Find and cut passages that stand more than once anywhere in a growing corpus.
 
 The index is a family of suffix arrays.  A suffix array lists places of the texts in the order
-of the bytes that follow them; places with equal continuations are neighbours.  Every new batch
-of texts gets an array of its own, which is scanned together with the arrays of earlier batches
-for long matches.  Arrays of similar size are then merged, so there are never more than a
+of the bytes that follow them.  Every new batch of texts gets an array of its own (sorted per
+task), which is scanned together with the arrays of earlier batches for long matches.  Arrays of similar size are then merged, so there are never more than a
 logarithm of the corpus size, and each place is rewritten as rarely.
 
 Arrays are sparse.  Of all places in a window of ``length`` bytes only the anchor is listed: the
@@ -203,7 +202,7 @@ class PassageIndex:
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         folder = f"{self.path}/{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
+        rows.write.option("compression", "zstd").parquet(folder)
         self._own.add(folder)
         return folder
 
@@ -230,15 +229,15 @@ class PassageIndex:
         order = ["prefix", "anchor", "context", "row", "at"]
         numbered = self.spark.read.parquet(texts).select("row", "text")
         following = (numbered.agg(F.max("row")).first()[0] or first) + 1
-        array = self._write(numbered.mapInArrow(partial(_places, length=self.length), _PLACE).orderBy(*order), "array")
+        array = self._write(numbered.mapInArrow(partial(_places, length=self.length), _PLACE).sortWithinPartitions(*order), "array")
         new = self.spark.read.parquet(array)
         size = new.count()
 
-        scanned = new.select("prefix", "anchor", "context", F.lit(True).alias("new"))
+        scanned = new.select("anchor", "context", F.lit(True).alias("new"))
         if (earlier := self._read("array")) is not None:
-            scanned = scanned.union(earlier.select("prefix", "anchor", "context", F.lit(False)))
-        matches = scanned.groupBy("prefix", "anchor").agg(F.count("*").alias("n"), F.max("new").alias("new"), F.min("context").alias("low"), F.max("context").alias("high"))
-        matches = self._write(matches.where("n > 1 and new").select("prefix", "anchor", "low", "high"), "matches")
+            scanned = scanned.union(earlier.select("anchor", "context", F.lit(False)))
+        matches = scanned.groupBy("anchor").agg(F.count("*").alias("n"), F.max("new").alias("new"), F.min("context").alias("low"), F.max("context").alias("high"))
+        matches = self._write(matches.where("n > 1 and new").select("anchor", "low", "high"), "matches")
 
         arrays = [part for part in self.parts if part[0] == "array"]
         merged = [("array", array, size)]
@@ -258,17 +257,16 @@ class PassageIndex:
 
     def _marks(self) -> DataFrame:
         """``row, at``: runs of windows that stand elsewhere, too."""
-        key = ["prefix", "anchor"]
-        matches = self._read("matches").groupBy(*key).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        matches = self._read("matches").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
         # Places whose anchor always has the same surroundings are repeated as a whole, and so
         # are equal ones among the others.  One of each kind is compared window by window.
         varied = F.col("low") != F.col("high")
-        matched = self._read("array").join(matches, key).select("row", "at", *(F.when(varied, F.col(name)).alias(name) for name in (*key, "context")))
+        matched = self._read("array").join(matches, "anchor").select("row", "at", *(F.when(varied, F.col(name)).alias(name) for name in ("anchor", "context")))
         matched = stored(matched, "matched-places")
         mixed = matched.where("anchor is not null")
-        kinds = mixed.groupBy(*key, "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
+        kinds = mixed.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
         kinds = stored(kinds, "surroundings")
-        copied = mixed.join(kinds.where("copies > 1").select(*key, "context"), [*key, "context"], "left_semi")
+        copied = mixed.join(kinds.where("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
 
         runs = kinds.select("first.*", "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "anchor")).alias("runs"))
         windows = self._read("texts").select("row", "text").join(runs, "row").mapInArrow(partial(_windows, length=self.length), _WINDOW)
