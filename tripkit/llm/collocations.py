@@ -25,7 +25,7 @@ PIECE_END = "[.,;:!?\n-\r]"
 #: Words of one piece are separated by these.
 BETWEEN_WORDS = "[\t ]"
 #: Bytes of text counted at a time.
-BLOCK = 8 << 20
+BLOCK = 2 << 20
 _COUNTS = "lang string, w1 string, w2 string, w3 string, n long"
 
 
@@ -103,10 +103,10 @@ def collocations(documents: DataFrame, least: int = 10, covered_percent: int = 5
     a longer one that holds it, and occurs ``least`` times, makes up ``covered_percent`` or more of its
     occurrences.  Ties go to the more frequent phrase, then to the first in byte order.
     """
-    counts = stored(phrase_counts(documents), "phrase-counts")
+    # A part occurs at least as often as its phrase, so of rare phrases only words are needed.
+    counts = stored(phrase_counts(documents).where((F.col("n") >= least) | F.col("w2").isNull()), "phrase-counts")
     totals = counts.where("w2 is null").groupBy("lang").agg(F.sum("n").alias("words"))
-    # A part occurs at least as often as its phrase, so rare parts are never asked for.
-    counts = stored(counts.where(F.col("n") >= least), "frequent-phrases")
+    counts = counts.where(F.col("n") >= least)
 
     pairs, triples = _stream(counts, 2, ["x", "y"], "a"), _stream(counts, 3, ["x", "y", "z"], "a")
     first, last = _stream(counts, 1, ["x"], "l"), lambda name: _stream(counts, 1, [name], "r")
