@@ -30,8 +30,8 @@ _COUNTS = "lang string, w1 string, w2 string, w3 string, n long"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All words of the texts, and each one's piece and text."""
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string())), PIECE_END)
+    """All words of lowered texts, and each one's piece and text."""
+    pieces = pc.split_pattern_regex(texts, PIECE_END)
     text = pc.list_parent_indices(pieces).to_numpy()
     words = pc.split_pattern_regex(pc.list_flatten(pieces), BETWEEN_WORDS)
     piece = pc.list_parent_indices(words).to_numpy()
@@ -68,10 +68,11 @@ def _counted(langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        lowered = pc.ascii_lower(batch["text"].cast(pa.large_string()))
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64))
         cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK)) + 1), len(batch)]
         for low, high in zip(cuts, cuts[1:]):
-            yield from _counted(batch["lang"].slice(low, high - low), batch["text"].slice(low, high - low))
+            yield from _counted(batch["lang"].slice(low, high - low), lowered.slice(low, high - low))
 
 
 def phrase_counts(documents: DataFrame) -> DataFrame:
