@@ -6,8 +6,8 @@ task), which is scanned together with the arrays of earlier batches for long mat
 logarithm of the corpus size, and each place is rewritten as rarely.
 
 Arrays are sparse.  Of all places in a window of ``length`` bytes only the anchor is listed: the
-one whose next ``length // 2`` bytes have the smallest hash.  Equal windows have equal anchors,
-so no repeat is lost, and neighbouring windows mostly share theirs (one place per 46 bytes of
+one whose next bytes (two fifths of ``length``) have the smallest hash.  Equal windows have equal anchors,
+so no repeat is lost, and neighbouring windows mostly share theirs (one place per 54 bytes of
 prose at 200).  Windows that share an anchor are judged together; only where a match begins or
 ends within them is each compared on its own.
 """
@@ -31,10 +31,12 @@ from tripkit.llm.words import mix, seeds, text_bytes
 #: Windows hashed at a time; bounds a task's memory however long a text is.
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-#: A run of ``n`` windows from byte ``start`` of text number ``row`` is noted in one number,
-#: ``at = start * length + n``.
+#: Windows whose starts lie this close together are compared by their common bytes first.
+STEP = 16
+#: A run of ``n`` windows from byte ``start`` of text number ``row``, with its anchor ``ahead``
+#: bytes further on, is noted in one number: ``at = (start * length + n) * length + ahead``.
 _PLACE = "row long, at long, prefix long, anchor long, context long"
-_WINDOW = "anchor long, window long, row long, at long"
+_WINDOWS = "anchor long, common long, row long, at long, windows array<long>"
 
 
 @cache
@@ -70,9 +72,9 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 def _anchored(raw: np.ndarray, rows: np.ndarray, length: int) -> Iterator[dict[str, np.ndarray]]:
     """Runs of windows with the same anchor: text number, first window's start, number of
-    windows, the anchor's first eight bytes (as a number in byte order), the hash of its next
-    ``length // 2`` bytes and that of all bytes the windows cover."""
-    width = length // 2
+    windows, how far ahead the anchor is, its first eight bytes (as a number in byte order), the
+    hash of its next bytes and that of all bytes the windows cover."""
+    width = length * 2 // 5
     for low in range(0, len(raw) - length + 1, BLOCK):
         part = raw[low : low + BLOCK + length - 1]
         hashes = _Hashes(part)
@@ -93,6 +95,7 @@ def _anchored(raw: np.ndarray, rows: np.ndarray, length: int) -> Iterator[dict[s
             "text": text[starts],
             "start": low + starts - rows[text[starts]],
             "n": sizes,
+            "ahead": at - starts,
             "prefix": eights[at].astype(np.uint64) ^ np.uint64(1 << 63),
             "anchor": grams[at],
             "context": hashes.of(starts, starts + sizes + length - 1),
@@ -111,19 +114,22 @@ def _places(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             text = pa.array(found["text"])
             columns = {
                 "row": batch["row"].take(text),
-                "at": pa.array(found["start"] * length + found["n"]),
+                "at": pa.array((found["start"] * length + found["n"]) * length + found["ahead"]),
                 **{name: _long(found[name]) for name in ("prefix", "anchor", "context")},
             }
             yield pa.RecordBatch.from_pydict(columns)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each window of the listed runs on its own, with the hash of its bytes."""
+    """Each window of the listed runs on its own, as the hash of its bytes.  Windows whose starts
+    have the same distance from the anchor, in whole steps, share a row and a hash of the bytes
+    they have in common."""
     for batch in batches:
         raw, rows = text_bytes(batch["text"])
         runs = batch["runs"]
         text = np.repeat(np.arange(len(batch)), np.diff(runs.offsets.to_numpy()))
         at, anchor = (runs.flatten().field(name).to_numpy() for name in ("at", "anchor"))
+        at, ahead = np.divmod(at, length)
         start, n = np.divmod(at, length)
         # Runs are cut out one behind the other, as many at a time as fit a block.
         sizes = n + length - 1
@@ -137,12 +143,16 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             hashes = _Hashes(raw[np.arange(own_ends[-1]) + shift])
             run = np.repeat(np.arange(len(block)), n[block])
             offset = np.arange(len(run)) - np.repeat(np.cumsum(n[block]) - n[block], n[block])
-            first = own_starts[run] + offset
+            steps = (ahead[block][run] - offset) // STEP
+            first = np.concatenate(([0], np.flatnonzero((np.diff(run) != 0) | (np.diff(steps) != 0)) + 1))
+            window, own = own_starts[run] + offset, run[first]
+            common = own_starts[own] + ahead[block][own] - steps[first] * STEP
             columns = {
-                "anchor": pa.array(anchor[block][run]),
-                "window": _long(hashes.of(first, first + length)),
-                "row": batch["row"].take(pa.array(text[block][run])),
-                "at": pa.array((start[block][run] + offset) * length + 1),
+                "anchor": pa.array(anchor[block][own]),
+                "common": _long(hashes.of(common, common - STEP + 1 + length)),
+                "row": batch["row"].take(pa.array(text[block][own])),
+                "at": pa.array(((start[block][own] + offset[first]) * length + 1) * length),
+                "windows": pa.ListArray.from_arrays(pa.array(np.append(first, len(run)).astype(np.int32)), _long(hashes.of(window, window + length))),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -160,7 +170,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         raw, rows = text_bytes(batch["text"])
         marks = batch["marks"].fill_null([]) if batch["marks"].null_count else batch["marks"]
         bounds = marks.offsets.to_numpy()
-        starts, n = np.divmod(marks.flatten().to_numpy(), length)
+        starts, n = np.divmod(marks.flatten().to_numpy() // length, length)
         bounds = bounds - bounds[0]
         spans, kept = [], []
         for i in range(len(batch)):
@@ -245,7 +255,7 @@ class PassageIndex:
             merged.append(arrays.pop())
             size += merged[-1][2]
         if len(merged) > 1:
-            folder = self._write(self.spark.read.parquet(*(folder for _, folder, _ in merged)).orderBy(*order), "array")
+            folder = self._write(self.spark.read.parquet(*(folder for _, folder, _ in merged)).sortWithinPartitions(*order), "array")
             arrays.append(("array", folder, size))
         else:
             arrays += merged
@@ -269,8 +279,11 @@ class PassageIndex:
         copied = mixed.join(kinds.where("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
 
         runs = kinds.select("first.*", "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "anchor")).alias("runs"))
-        windows = self._read("texts").select("row", "text").join(runs, "row").mapInArrow(partial(_windows, length=self.length), _WINDOW)
-        equal = windows.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "window"))).where("n > 1")
+        texts = self._read("texts").select("row", "doc_id", "text")
+        windows = texts.join(runs, "row").mapInArrow(partial(_windows, length=self.length), _WINDOWS)
+        several = lambda rows, *key: rows.withColumn("n", F.count("*").over(Window.partitionBy(*key))).where("n > 1").drop("n")
+        alike = several(windows, "anchor", "common").select("anchor", "common", "row", "at", F.posexplode("windows").alias("nth", "window"))
+        equal = several(alike, "anchor", "common", "window").withColumn("at", F.col("at") + F.col("nth") * self.length**2)
         return reduce(DataFrame.union, (rows.select("row", "at") for rows in (matched.where("anchor is null"), copied, equal)))
 
     def without_repeats(self) -> DataFrame:
@@ -282,7 +295,7 @@ class PassageIndex:
         Null texts count as empty; rows with the same or no ``doc_id`` are texts of their own.
         """
         marks = self._marks().groupBy("row").agg(F.collect_list("at").alias("marks"))
-        texts = self._read("texts")
+        texts = self._read("texts").select("row", "doc_id", "text")
         schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
         joined = texts.join(marks, "row", "left").select("doc_id", "text", "marks")
         return joined.mapInArrow(partial(_cut, length=self.length), schema)
