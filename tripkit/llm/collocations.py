@@ -5,11 +5,15 @@ model estimation on disk does it.  A phrase finds the count of its beginning in
 shorter phrases when both are in order of their first words, and that of its ending when both are
 in order of their last words.  Sort-merge joins walk each pair of streams in step, so no stream
 has to fit in memory and none is looked up through a hash table.
+
+A first pass finds the pairs of words that are frequent enough; the second counts only phrases
+made of such pairs, which spares most of the rows that a long tail of rare phrases would make.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tripkit.llm.tables import stored
+from tripkit.llm.tables import shared, stored
+from tripkit.llm.words import hash_words, mix
 
 #: Pieces end at these characters; phrases never reach across.
 PIECE_END = "[.,;:!?\n-\r]"
@@ -26,6 +31,8 @@ PIECE_END = "[.,;:!?\n-\r]"
 BETWEEN_WORDS = "[\t ]"
 #: Bytes of text counted at a time.
 BLOCK = 2 << 20
+#: Largest set of frequent pairs that is sent to tasks: 32 MB.
+MOST_BITS = 1 << 28
 _COUNTS = "lang string, w1 string, w2 string, w3 string, n long"
 
 
@@ -41,46 +48,79 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return flat.filter(filled), piece, text[piece]
 
 
-def _counted(langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Counts of the one-, two- and three-word phrases of some texts, per language."""
-    words, piece, text = _words(texts)
-    if not len(words):
-        return
-    coded = words.dictionary_encode()
-    code, spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-    lang_coded = langs.dictionary_encode()
-    lang = lang_coded.indices.to_numpy().astype(np.int64)[text]
-    # A phrase is numbered by its beginning's number and its last word; the number of a
-    # beginning is its rank among those that occur, so numbers stay far below 64 bits.
-    number, at = lang, np.arange(len(code))
-    parts: list[np.ndarray] = []
-    for width in (1, 2, 3):
-        at = at[at + width <= len(code)]
-        at = at[piece[at] == piece[at + width - 1]]
-        phrases, first, index, counts = np.unique(number[at] * len(spelled) + code[at + width - 1], return_index=True, return_inverse=True, return_counts=True)
-        place = at[first]
-        parts = [spelled.take(pa.array(code[place + i])).cast(pa.string()) for i in range(width)]
-        parts += [pa.nulls(len(place), pa.string())] * (3 - width)
-        yield pa.RecordBatch.from_arrays([lang_coded.dictionary.take(pa.array(lang[place])), *parts, pa.array(counts)], ["lang", "w1", "w2", "w3", "n"])
-        number = np.zeros(len(code), dtype=np.int64)
-        number[at] = index
-
-
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Languages and lowered texts, a few MB at a time."""
     for batch in batches:
         lowered = pc.ascii_lower(batch["text"].cast(pa.large_string()))
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64))
+        ends = np.cumsum(pc.binary_length(lowered).to_numpy().astype(np.int64))
         cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK)) + 1), len(batch)]
         for low, high in zip(cuts, cuts[1:]):
-            yield from _counted(batch["lang"].slice(low, high - low), lowered.slice(low, high - low))
-
-
-def phrase_counts(documents: DataFrame) -> DataFrame:
+            yield batch["lang"].slice(low, high - low), lowered.slice(low, high - low)
+
+
+def _pair_codes(words: pa.DictionaryArray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where two words of a piece follow each other, and a 64-bit code of the two."""
+    code = hash_words(words.dictionary)[0][words.indices.to_numpy()]
+    at = np.flatnonzero(piece[1:] == piece[:-1])
+    return at, mix(mix(code[at]) + code[at + 1])
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, texts in _blocks(batches):
+        words, piece, _ = _words(texts)
+        codes, counts = np.unique(_pair_codes(words.dictionary_encode(), piece)[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
+
+
+def _phrases(batches: Iterator[pa.RecordBatch], frequent: Callable[[], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of a block's one-, two- and three-word phrases per language, without those that
+    hold a rare pair."""
+    bits = frequent()
+    for langs, texts in _blocks(batches):
+        words, piece, text = _words(texts)
+        if not len(words):
+            continue
+        coded = words.dictionary_encode()
+        code, spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+        pair_at, pair = _pair_codes(coded, piece)
+        place = pair & np.uint64(64 * len(bits) - 1)
+        joined = np.zeros(len(code) + 1, dtype=bool)
+        joined[pair_at] = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+        lang_coded = langs.dictionary_encode()
+        lang = lang_coded.indices.to_numpy().astype(np.int64)[text]
+        # A phrase is numbered by its beginning's number and its last word; the number of a
+        # beginning is its rank among those that occur, so numbers stay far below 64 bits.
+        number, at = lang, np.arange(len(code))
+        for width in (1, 2, 3):
+            at = at if width == 1 else at[joined[at + width - 2]]
+            _, first, index, counts = np.unique(number[at] * len(spelled) + code[at + width - 1], return_index=True, return_inverse=True, return_counts=True)
+            shown = at[first]
+            parts = [spelled.take(pa.array(code[shown + i])).cast(pa.string()) for i in range(width)]
+            parts += [pa.nulls(len(shown), pa.string())] * (3 - width)
+            yield pa.RecordBatch.from_arrays([lang_coded.dictionary.take(pa.array(lang[shown])), *parts, pa.array(counts)], ["lang", "w1", "w2", "w3", "n"])
+            number = np.zeros(len(code), dtype=np.int64)
+            number[at] = index
+
+
+def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit set that has every pair of words found ``least`` times or more.  Others may be in it
+    by chance, the more the fuller it is; its size has a fixed bound."""
+    codes = stored(texts.mapInArrow(_pairs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code"), "frequent-pairs")
+    size = min(MOST_BITS, max(64, 1 << (32 * codes.count()).bit_length()))
+    place = F.col("code").bitwiseAND(F.lit(size - 1))
+    rows = codes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 as int)))").alias("bits")).toPandas()
+    bits = np.zeros(size // 64, dtype=np.int64)
+    bits[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"]
+    return bits.view(np.uint64)
+
+
+def phrase_counts(documents: DataFrame, least: int = 1) -> DataFrame:
     """``lang, w1, w2, w3, n``: how often each sequence of one to three words stands in the
-    texts of a language, overlaps included; missing words are null.  Null texts are empty and
-    a null language is ``und``."""
+    texts of a language, overlaps included; missing words are null.  Phrases of two and three words
+    are only complete from ``least`` occurrences on.  Null texts are empty and a null language is ``und``."""
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.mapInArrow(_phrases, _COUNTS).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
+    frequent = shared(documents.sparkSession, _frequent_pairs(texts, least))
+    return texts.mapInArrow(partial(_phrases, frequent=frequent), _COUNTS).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
 
 
 def _stream(counts: DataFrame, width: int, names: list[str], count: str) -> DataFrame:
@@ -105,7 +145,7 @@ def collocations(documents: DataFrame, least: int = 10, covered_percent: int = 5
     occurrences.  Ties go to the more frequent phrase, then to the first in byte order.
     """
     # A part occurs at least as often as its phrase, so of rare phrases only words are needed.
-    counts = stored(phrase_counts(documents).where((F.col("n") >= least) | F.col("w2").isNull()), "phrase-counts")
+    counts = stored(phrase_counts(documents, least).where((F.col("n") >= least) | F.col("w2").isNull()), "phrase-counts")
     totals = counts.where("w2 is null").groupBy("lang").agg(F.sum("n").alias("words"))
     counts = counts.where(F.col("n") >= least)
 
