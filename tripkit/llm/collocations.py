@@ -59,17 +59,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
 
 
 def _pair_codes(words: pa.DictionaryArray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places where two words of a piece follow each other, and a 64-bit code of the two."""
+    """Places where two words of a piece follow each other, and a 32-bit code of the two.  Pairs
+    may share a code, which only makes them look more frequent."""
     code = hash_words(words.dictionary)[0][words.indices.to_numpy()]
     at = np.flatnonzero(piece[1:] == piece[:-1])
-    return at, mix(mix(code[at]) + code[at + 1])
+    return at, mix(mix(code[at]) + code[at + 1]).astype(np.uint32)
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in _blocks(batches):
         words, piece, _ = _words(texts)
         codes, counts = np.unique(_pair_codes(words.dictionary_encode(), piece)[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts)], ["code", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int32)), pa.array(counts)], ["code", "n"])
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], frequent: Callable[[], np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -83,9 +84,9 @@ def _phrases(batches: Iterator[pa.RecordBatch], frequent: Callable[[], np.ndarra
         coded = words.dictionary_encode()
         code, spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary
         pair_at, pair = _pair_codes(coded, piece)
-        place = pair & np.uint64(64 * len(bits) - 1)
+        place = pair & np.uint32(64 * len(bits) - 1)
         joined = np.zeros(len(code) + 1, dtype=bool)
-        joined[pair_at] = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+        joined[pair_at] = (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
         lang_coded = langs.dictionary_encode()
         lang = lang_coded.indices.to_numpy().astype(np.int64)[text]
         # A phrase is numbered by its beginning's number and its last word; the number of a
@@ -105,10 +106,10 @@ def _phrases(batches: Iterator[pa.RecordBatch], frequent: Callable[[], np.ndarra
 def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     """A bit set that has every pair of words found ``least`` times or more.  Others may be in it
     by chance, the more the fuller it is; its size has a fixed bound."""
-    codes = stored(texts.mapInArrow(_pairs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code"), "frequent-pairs")
+    codes = stored(texts.mapInArrow(_pairs, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code"), "frequent-pairs")
     size = min(MOST_BITS, max(64, 1 << (32 * codes.count()).bit_length()))
     place = F.col("code").bitwiseAND(F.lit(size - 1))
-    rows = codes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 as int)))").alias("bits")).toPandas()
+    rows = codes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, code & 63))").alias("bits")).toPandas()
     bits = np.zeros(size // 64, dtype=np.int64)
     bits[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"]
     return bits.view(np.uint64)

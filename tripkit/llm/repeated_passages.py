@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripkit.fs import exists, remove_own_dir
-from tripkit.llm.tables import stored
 from tripkit.llm.words import mix, seeds, text_bytes
 
 #: Windows hashed at a time; bounds a task's memory however long a text is.
@@ -201,6 +200,9 @@ class PassageIndex:
         if length < 32:
             raise ValueError(f"passages need 32 bytes or more, not {length}")
         self.spark, self.path, self.length = spark, path, length
+        # Arrays are written from a session of their own that deletes shuffle files after each write.
+        self._writing = spark.newSession()
+        self._writing.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
         self.parts: list[tuple[str, str, int]] = []
         self._own: set[str] = set()
         self._version = 0
@@ -218,7 +220,7 @@ class PassageIndex:
 
     def _read(self, kind: str) -> DataFrame | None:
         folders = [folder for k, folder, _ in self.parts if k == kind]
-        return self.spark.read.parquet(*folders) if folders else None
+        return self._writing.read.parquet(*folders) if folders else None
 
     def _save(self, parts: list[tuple[str, str, int]]) -> None:
         rows = [(self._version + 1, nth, *part) for nth, part in enumerate(parts)]
@@ -237,10 +239,10 @@ class PassageIndex:
         )
         texts = self._write(texts, "texts")
         order = ["prefix", "anchor", "context", "row", "at"]
-        numbered = self.spark.read.parquet(texts).select("row", "text")
+        numbered = self._writing.read.parquet(texts).select("row", "text")
         following = (numbered.agg(F.max("row")).first()[0] or first) + 1
         array = self._write(numbered.mapInArrow(partial(_places, length=self.length), _PLACE).sortWithinPartitions(*order), "array")
-        new = self.spark.read.parquet(array)
+        new = self._writing.read.parquet(array)
         size = new.count()
 
         scanned = new.select("anchor", "context", F.lit(True).alias("new"))
@@ -255,7 +257,7 @@ class PassageIndex:
             merged.append(arrays.pop())
             size += merged[-1][2]
         if len(merged) > 1:
-            folder = self._write(self.spark.read.parquet(*(folder for _, folder, _ in merged)).sortWithinPartitions(*order), "array")
+            folder = self._write(self._writing.read.parquet(*(folder for _, folder, _ in merged)).sortWithinPartitions(*order), "array")
             arrays.append(("array", folder, size))
         else:
             arrays += merged
@@ -265,6 +267,11 @@ class PassageIndex:
                 if folder in self._own:
                     remove_own_dir(self.spark, folder)
 
+    def _texts(self) -> DataFrame:
+        """All texts by row, always as the same plan, so that a query shuffles them once."""
+        folders = [folder for kind, folder, _ in self.parts if kind == "texts"]
+        return self.spark.read.parquet(*folders).select("row", "doc_id", "text").where("row is not null")
+
     def _marks(self) -> DataFrame:
         """``row, at``: runs of windows that stand elsewhere, too."""
         matches = self._read("matches").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -272,15 +279,14 @@ class PassageIndex:
         # are equal ones among the others.  One of each kind is compared window by window.
         varied = F.col("low") != F.col("high")
         matched = self._read("array").join(matches, "anchor").select("row", "at", *(F.when(varied, F.col(name)).alias(name) for name in ("anchor", "context")))
-        matched = stored(matched, "matched-places")
+        matched = self.spark.read.parquet(self._write(matched, "matched"))
         mixed = matched.where("anchor is not null")
         kinds = mixed.groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.min(F.struct("row", "at")).alias("first"))
-        kinds = stored(kinds, "surroundings")
+        kinds = self.spark.read.parquet(self._write(kinds, "surroundings"))
         copied = mixed.join(kinds.where("copies > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
 
         runs = kinds.select("first.*", "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "anchor")).alias("runs"))
-        texts = self._read("texts").select("row", "doc_id", "text")
-        windows = texts.join(runs, "row").mapInArrow(partial(_windows, length=self.length), _WINDOWS)
+        windows = self._texts().join(runs, "row").mapInArrow(partial(_windows, length=self.length), _WINDOWS)
         several = lambda rows, *key: rows.withColumn("n", F.count("*").over(Window.partitionBy(*key))).where("n > 1").drop("n")
         alike = several(windows, "anchor", "common").select("anchor", "common", "row", "at", F.posexplode("windows").alias("nth", "window"))
         equal = several(alike, "anchor", "common", "window").withColumn("at", F.col("at") + F.col("nth") * self.length**2)
@@ -295,7 +301,7 @@ class PassageIndex:
         Null texts count as empty; rows with the same or no ``doc_id`` are texts of their own.
         """
         marks = self._marks().groupBy("row").agg(F.collect_list("at").alias("marks"))
-        texts = self._read("texts").select("row", "doc_id", "text")
+        texts = self._texts()
         schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
         joined = texts.join(marks, "row", "left").select("doc_id", "text", "marks")
         return joined.mapInArrow(partial(_cut, length=self.length), schema)
