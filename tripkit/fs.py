@@ -23,6 +23,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted."""
+    fs, jpath = _fs_and_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within one store, making the target's folder if it is missing."""
+    fs, jsource = _fs_and_path(spark, source)
+    _, jtarget = _fs_and_path(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if not fs.rename(jsource, jtarget):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created earlier in the same run (staging copies)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -17,12 +17,14 @@ from functools import reduce
 import pandas as pd
 import pyarrow.parquet as pq
 from pyarrow import fs as pafs
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripkit.session import use_utc
+from tripkit.session import new_run_dir, use_utc
 
 # The footer reader runs in Python tasks; ship it by value so executors need
 # no installed copy of this package.
@@ -171,6 +173,48 @@ def load_tolerant(spark: SparkSession, files: DataFrame, schema: StructType) ->
     return loaded, report
 
 
+def load_whole_files(spark: SparkSession, files: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Load each file whole or not at all, whatever happens to the others.
+
+    All files are loaded by one job.  Only if that fails is the set halved, and each half tried on its own,
+    until the damaged files stand alone; such a file is tried once more before it is given up.
+    Returns the rows of all loaded files and a report with ``file_name``, ``status`` (``loaded`` or ``failed``),
+    ``rows`` (null if failed) and the full ``error``.
+    """
+    use_utc(spark)
+    declared = _relaxed(schema)
+    paths = sorted(row["path"] for row in files.select("path").collect())
+    staged: list[str] = []
+    errors: dict[str, str] = {}
+    waiting = [(paths, True)] if paths else []
+    while waiting:
+        group, first_try = waiting.pop()
+        folder = new_run_dir(spark, "loaded-files")
+        try:
+            spark.read.schema(declared).parquet(*group).write.parquet(folder)
+            staged.append(folder)
+        except (PySparkException, Py4JJavaError) as error:
+            half = len(group) // 2
+            if half:
+                waiting += [(group[:half], True), (group[half:], True)]
+            elif first_try:
+                waiting.append((group, False))
+            else:
+                errors[group[0]] = str(error)
+    loaded = [path for path in paths if path not in errors]
+    counts = {}
+    if loaded:
+        per_file = spark.read.schema(declared).parquet(*loaded).groupBy(F.col("_metadata.file_path").alias("path")).count()
+        counts = {row["path"].rsplit("/", 1)[-1]: row["count"] for row in per_file.collect()}
+    outcomes = []
+    for path in paths:
+        name = path.rsplit("/", 1)[-1]
+        outcomes.append((name, "failed" if path in errors else "loaded", None if path in errors else counts.get(name, 0), errors.get(path)))
+    report = spark.createDataFrame(outcomes, "file_name string, status string, rows long, error string")
+    rows = spark.read.schema(declared).parquet(*staged) if staged else spark.createDataFrame([], declared)
+    return rows, report
+
+
 def load_new_files(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, schema: StructType, glob: str = "*.parquet"
 ) -> None:
