@@ -76,6 +76,8 @@ def learn_languages(labelled: DataFrame, fit_rows: int = 20_000) -> LanguageMode
     counted = rows.select("lang", "text").mapInPandas(_counts, "lang string, bin long, n long")
     table = counted.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(table["lang"].unique())
+    if not languages:
+        return LanguageModel([], np.zeros((0, BINS), dtype=np.float32), np.zeros((0, len(SCRIPTS) + 1), dtype=bool))
     counts = np.zeros((len(languages), BINS + len(SCRIPTS) + 1))
     counts[[languages.index(x) for x in table["lang"]], table["bin"].to_numpy(dtype=np.int64)] = table["n"]
     patterns, scripts = counts[:, :BINS] + 0.3, counts[:, BINS:]
@@ -103,18 +105,19 @@ def best_paths(scores: np.ndarray, firsts: np.ndarray, penalty: float = SWITCH_P
     order = np.argsort(-lengths, kind="stable")
     heads, lengths = firsts[:-1][order], lengths[order]
     alive = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
-    origin = np.empty(scores.shape, dtype=np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
-    path = np.zeros(len(scores), dtype=np.uint8)
+    number = np.uint8 if scores.shape[1] <= 256 else np.int32
+    origin = np.empty(scores.shape, dtype=number)
+    own = np.arange(scores.shape[1], dtype=number)
+    path = np.zeros(len(scores), dtype=number)
     total = np.zeros((len(order), scores.shape[1]), dtype=np.float32)
     for t, n in enumerate(alive):
-        best = total[:n].argmax(axis=1).astype(np.uint8)[:, None]
+        best = total[:n].argmax(axis=1).astype(number)[:, None]
         switched = np.take_along_axis(total[:n], best, axis=1) - penalty
         at = heads[:n] + t
         origin[at] = np.where(switched > total[:n], best, own)
         now = np.maximum(total[:n], switched) + scores[at]
         total[:n] = now - now.max(axis=1, keepdims=True)
-    last = total.argmax(axis=1).astype(np.uint8)
+    last = total.argmax(axis=1).astype(number)
     for t in range(len(alive) - 1, -1, -1):
         at = heads[: alive[t]] + t
         path[at] = last[: alive[t]]
@@ -159,6 +162,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel, with_spans: b
     text = F.col("text").cast("string")
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), text.rlike(r"\p{L}").alias("letters"))
     schema = "doc_id long, lang_pred string, score double"
+    if not model.languages:
+        spans = [F.array().cast("array<struct<lang: string, first_word: long, end_word: long>>").alias("spans")] if with_spans else []
+        return rows.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), *spans)
     if with_spans:
         schema += ", spans array<struct<lang: string, first_word: long, end_word: long>>"
     return rows.mapInArrow(lambda b: _labelled_batches(b, model_of(), with_spans), schema)

@@ -26,7 +26,7 @@ RULES = (
     ("hex", r"[0-9a-f]+", 16),
     ("github", r"gh[pousr]_[A-Za-z0-9]+", 36),
     ("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
-    ("jwt", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
+    ("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     ("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 20),
 )
 KINDS = tuple(kind for kind, _, _ in RULES)

@@ -102,11 +102,10 @@ def members(filters: list[Bloom], places: list[tuple[np.ndarray, np.ndarray]]) -
     return listed
 
 
-def _keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Keys a rule could have for this URL, the longest first: each domain above the host
-    with each beginning of the path that has a rule's length."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _keys(host: Column, path: Column, lengths: list[int], labels: int) -> Column:
+    """Keys a rule could have for this URL, the longest first: the host and the domains above it
+    with up to ``labels`` labels, each with every beginning of the path that has a rule's length."""
+    domains = F.array(*(F.substring_index(host, ".", -n) for n in range(1, labels + 1)))
 
     def of_length(n: int) -> Column:
         keys = F.transform(domains, lambda domain: F.concat(domain, F.substring(path, 1, n)))
@@ -126,9 +125,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
     """
     spark = pages.sparkSession
     lengths = sorted({r[0] for r in rules.select(F.length("rule") - F.instr("rule", "/") + 1).distinct().collect()}, reverse=True)
+    labels = rules.select(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))).first()[0] or 1
     url = F.col("url").cast("string")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    parsed = parsed.withColumn("keys", F.when(F.col("host") != "", _keys(F.col("host"), F.col("path"), lengths or [0])).otherwise(F.array().cast("array<string>")))
+    parsed = parsed.withColumn("keys", F.when(F.col("host") != "", _keys(F.col("host"), F.col("path"), lengths or [0], labels)).otherwise(F.array().cast("array<string>")))
     parsed = stored(parsed, "urls")
     hosts = parsed.where("host != ''").select(F.col("host").alias("key")).distinct()
     universe = stored(parsed.select(F.explode("keys").alias("key")).distinct(), "url-keys")

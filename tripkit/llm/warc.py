@@ -97,20 +97,22 @@ def irregular_pieces(pieces: pd.DataFrame) -> pd.DataFrame:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives at ``path``: its header fields and payload.
 
-    A record whose end doesn't meet the next record or the end of the file is damaged; it and
+    A record that declares no length below 10^15 bytes, or whose end doesn't meet the next record or the end of the file is damaged; it and
     what follows it in that file are left out.  An archive is expected to have at most a few
     GB, as is usual: the lengths (not contents) of one file's pieces are chained in one task.
     """
     text = spark.read.option("lineSep", MAGIC).text(path)
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length:\s*([0-9]+)", 1)
-    pieces = text.select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")
+    # Stored with their numbers: read again, the files may be cut into other blocks.
+    pieces = stored(
+        text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")),
+        "archive-pieces",
     )
     sizes = pieces.select(
         "file", "block", "at",
         F.octet_length("value").cast("long").alias("size"),
-        (F.octet_length(head) + 2 * len(END) + F.nullif(length, F.lit("")).cast("long")).alias("declared"),
+        (F.octet_length(head) + 2 * len(END) + F.when(F.length(length) < 16, length.try_cast("long"))).alias("declared"),
     )
     odd = stored(sizes.groupBy("file").applyInPandas(irregular_pieces, "at long, owner long"), "irregular-pieces")
     whole = pieces.join(odd, "at", "left_anti").select("value")
@@ -122,7 +124,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def _parsed(records: DataFrame) -> DataFrame:
     head = F.substring_index("value", END, 1)
     field = lambda name: F.regexp_extract("head", rf"(?i)(?:^|\r\n){name}:[ \t]*([^\r\n]*)", 1)
-    page = lambda name: F.nullif(F.regexp_extract(field(name), "<urn:page:(-?[0-9]+)>", 1), F.lit("")).cast("long")
+    page = lambda name: F.nullif(F.regexp_extract(field(name), "<urn:page:(-?[0-9]+)>", 1), F.lit("")).try_cast("long")
     block = F.substring(F.col("value").cast("binary"), F.octet_length("head") + len(END) + 1, F.octet_length("value") - F.octet_length("head") - 2 * len(END))
     rows = records.select(head.alias("head"), "value").withColumn("block", block)
     http = F.octet_length(F.substring_index(F.col("block").cast("string"), END, 1)) + len(END)
@@ -132,7 +134,7 @@ def _parsed(records: DataFrame) -> DataFrame:
         page("WARC-Refers-To").alias("refers_to"),
         field("WARC-Target-URI").alias("url"),
         F.regexp_replace(field("WARC-Payload-Digest"), "^sha256:", "").alias("declared_digest"),
-        field("WARC-Payload-Length").cast("long").alias("declared_bytes"),
+        field("WARC-Payload-Length").try_cast("long").alias("declared_bytes"),
         F.substring("block", http + 1, F.octet_length("block")).alias("payload"),
     )
 
