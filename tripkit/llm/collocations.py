@@ -6,8 +6,8 @@ shorter phrases when both are in order of their first words, and that of its end
 in order of their last words.  Sort-merge joins walk each pair of streams in step, so no stream
 has to fit in memory and none is looked up through a hash table.
 
-A first pass finds the pairs of words that are frequent enough; the second counts only phrases
-made of such pairs, which spares most of the rows that a long tail of rare phrases would make.
+A first pass finds out, by short codes, which phrases may be frequent enough; the second counts
+only these, which spares most of the rows that a long tail of rare phrases would make.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ PIECE_END = "[.,;:!?\n-\r]"
 #: Words of one piece are separated by these.
 BETWEEN_WORDS = "[\t ]"
 #: Bytes of text counted at a time.
-BLOCK = 2 << 20
-#: Largest set of frequent pairs that is sent to tasks: 32 MB.
+BLOCK = 1 << 20
+#: Largest set of frequent phrases that is sent to tasks: 32 MB.
 MOST_BITS = 1 << 28
 _COUNTS = "lang string, w1 string, w2 string, w3 string, n long"
 
@@ -58,24 +58,30 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Ar
             yield batch["lang"].slice(low, high - low), lowered.slice(low, high - low)
 
 
-def _pair_codes(words: pa.DictionaryArray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places where two words of a piece follow each other, and a 32-bit code of the two.  Pairs
-    may share a code, which only makes them look more frequent."""
-    code = hash_words(words.dictionary)[0][words.indices.to_numpy()]
-    at = np.flatnonzero(piece[1:] == piece[:-1])
-    return at, mix(mix(code[at]) + code[at + 1]).astype(np.uint32)
+def _codes(words: pa.DictionaryArray, piece: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places where a phrase of two, then of three words begins, and a 32-bit code of each.
+    Phrases may share a code, which only makes them look more frequent."""
+    word = hash_words(words.dictionary)[0][words.indices.to_numpy()]
+    code = word
+    for width in (2, 3):
+        at = np.flatnonzero(piece[width - 1 :] == piece[: len(piece) - width + 1])
+        joined = np.zeros_like(word)
+        joined[at] = mix(mix(code[at]) + word[at + width - 1])
+        code = joined
+        yield at, code[at].astype(np.uint32)
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in _blocks(batches):
         words, piece, _ = _words(texts)
-        codes, counts = np.unique(_pair_codes(words.dictionary_encode(), piece)[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int32)), pa.array(counts)], ["code", "n"])
+        for _, codes in _codes(words.dictionary_encode(), piece):
+            codes, counts = np.unique(codes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int32)), pa.array(counts)], ["code", "n"])
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], frequent: Callable[[], np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of a block's one-, two- and three-word phrases per language, without those that
-    hold a rare pair."""
+    """Counts of a block's one-, two- and three-word phrases per language, without rare
+    ones of two or three words."""
     bits = frequent()
     for langs, texts in _blocks(batches):
         words, piece, text = _words(texts)
@@ -83,31 +89,32 @@ def _phrases(batches: Iterator[pa.RecordBatch], frequent: Callable[[], np.ndarra
             continue
         coded = words.dictionary_encode()
         code, spelled = coded.indices.to_numpy().astype(np.int64), coded.dictionary
-        pair_at, pair = _pair_codes(coded, piece)
-        place = pair & np.uint32(64 * len(bits) - 1)
-        joined = np.zeros(len(code) + 1, dtype=bool)
-        joined[pair_at] = (bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+        wanted = [np.arange(len(code))]
+        for begins, codes in _codes(coded, piece):
+            place = codes & np.uint32(64 * len(bits) - 1)
+            wanted.append(begins[(bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1])
         lang_coded = langs.dictionary_encode()
         lang = lang_coded.indices.to_numpy().astype(np.int64)[text]
         # A phrase is numbered by its beginning's number and its last word; the number of a
         # beginning is its rank among those that occur, so numbers stay far below 64 bits.
-        number, at = lang, np.arange(len(code))
-        for width in (1, 2, 3):
-            at = at if width == 1 else at[joined[at + width - 2]]
+        # The beginning of a frequent phrase is frequent, too, so it always has a number.
+        number = lang
+        for width, at in enumerate(wanted, 1):
+            at = at[number[at] >= 0]
             _, first, index, counts = np.unique(number[at] * len(spelled) + code[at + width - 1], return_index=True, return_inverse=True, return_counts=True)
             shown = at[first]
             parts = [spelled.take(pa.array(code[shown + i])).cast(pa.string()) for i in range(width)]
             parts += [pa.nulls(len(shown), pa.string())] * (3 - width)
             yield pa.RecordBatch.from_arrays([lang_coded.dictionary.take(pa.array(lang[shown])), *parts, pa.array(counts)], ["lang", "w1", "w2", "w3", "n"])
-            number = np.zeros(len(code), dtype=np.int64)
+            number = np.full(len(code), -1)
             number[at] = index
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit set that has every pair of words found ``least`` times or more.  Others may be in it
+def _frequent(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit set that has every phrase of two or three words found ``least`` times or more.  Others may be in it
     by chance, the more the fuller it is; its size has a fixed bound."""
-    codes = stored(texts.mapInArrow(_pairs, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code"), "frequent-pairs")
-    size = min(MOST_BITS, max(64, 1 << (32 * codes.count()).bit_length()))
+    codes = stored(texts.mapInArrow(_coded, "code int, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("code"), "frequent-codes")
+    size = min(MOST_BITS, max(64, 1 << (8 * codes.count()).bit_length()))
     place = F.col("code").bitwiseAND(F.lit(size - 1))
     rows = codes.groupBy(F.shiftright(place, 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, code & 63))").alias("bits")).toPandas()
     bits = np.zeros(size // 64, dtype=np.int64)
@@ -120,7 +127,7 @@ def phrase_counts(documents: DataFrame, least: int = 1) -> DataFrame:
     texts of a language, overlaps included; missing words are null.  Phrases of two and three words
     are only complete from ``least`` occurrences on.  Null texts are empty and a null language is ``und``."""
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    frequent = shared(documents.sparkSession, _frequent_pairs(texts, least))
+    frequent = shared(documents.sparkSession, _frequent(texts, least))
     return texts.mapInArrow(partial(_phrases, frequent=frequent), _COUNTS).groupBy("lang", "w1", "w2", "w3").agg(F.sum("n").alias("n"))
 
 
