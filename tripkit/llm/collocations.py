@@ -51,11 +51,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Languages and lowered texts, a few MB at a time."""
     for batch in batches:
-        lowered = pc.ascii_lower(batch["text"].cast(pa.large_string()))
-        ends = np.cumsum(pc.binary_length(lowered).to_numpy().astype(np.int64))
+        texts = batch["text"]
+        ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
         cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK)) + 1), len(batch)]
         for low, high in zip(cuts, cuts[1:]):
-            yield batch["lang"].slice(low, high - low), lowered.slice(low, high - low)
+            # Copied, as lowering a slice of an array would go wrong.
+            own = texts.take(pa.array(np.arange(low, high))).cast(pa.large_string())
+            yield batch["lang"].slice(low, high - low), pc.ascii_lower(own)
 
 
 def _codes(words: pa.DictionaryArray, piece: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
