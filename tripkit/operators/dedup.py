@@ -38,3 +38,9 @@ def keep_one_per_key(df: DataFrame, keys: dict[str, Column] | Sequence[str], fir
     ordered = [F.col(c) if c in key_set else F.col(f"_survivor.{c}").alias(c) for c in df.columns]
     derived = [F.col(n) for n in key_names if n not in df.columns]
     return grouped.select(*ordered, *derived)
+
+
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 64-bit hash of all columns, which tells repeated rows from others with the same key
+    without shuffling whole rows.  Hashing skips NULLs, so their places are hashed as well."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])

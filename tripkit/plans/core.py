@@ -123,7 +123,7 @@ def quarterly_revenue_growth(facts: DataFrame, years: Sequence[int] = (2019, 202
     ).orderBy("service_type", "year", "quarter")
 
 
-def _paid_trips(facts: DataFrame) -> DataFrame:
+def paid_trips(facts: DataFrame) -> DataFrame:
     return facts.where(
         (F.col("fare_amount") > 0)
         & (F.col("trip_distance") > 0)
@@ -137,14 +137,14 @@ def _fare_keys():
 
 def monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     """Exact p97, p95, p90 of fare per service and month, for paid trips."""
-    return exact_percentiles(_paid_trips(facts), _fare_keys(), "fare_amount", FARE_FRACTIONS)
+    return exact_percentiles(paid_trips(facts), _fare_keys(), "fare_amount", FARE_FRACTIONS)
 
 
 def trip_fare_standing(facts: DataFrame) -> DataFrame:
     """Every paid trip with the p97, p95 and p90 fares of its service and month, rounded to
     six places, and whether its own fare is above the p95."""
     keys = ["service_type", "_year", "_month"]
-    paid = _paid_trips(facts).withColumns({"_year": F.year("pickup_datetime"), "_month": F.month("pickup_datetime")})
+    paid = paid_trips(facts).withColumns({"_year": F.year("pickup_datetime"), "_month": F.month("pickup_datetime")})
     ranked = percentile_on_rows(paid, keys, "fare_amount", FARE_FRACTIONS)
     ranked = ranked.withColumns({name: F.round(name, 6) for name in FARE_FRACTIONS})
     return ranked.select(
@@ -155,7 +155,7 @@ def trip_fare_standing(facts: DataFrame) -> DataFrame:
 
 def approx_monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     """Sketch-based p97, p95, p90 of fare per service and month, for very large tables."""
-    return approx_percentiles(_paid_trips(facts), _fare_keys(), "fare_amount", FARE_FRACTIONS)
+    return approx_percentiles(paid_trips(facts), _fare_keys(), "fare_amount", FARE_FRACTIONS)
 
 
 def _route_durations(fhv_facts: DataFrame) -> DataFrame:

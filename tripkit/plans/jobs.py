@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tripkit import schemas
 from tripkit.functions.columns import calendar_month_bounds
-from tripkit.plans import checks, core, incremental, reports, staging, vehicles
-from tripkit.session import new_run_dir, use_utc
+from tripkit.plans import checks, core, incremental, overlaps, reports, staging, summaries, vehicles
+from tripkit.session import app_dir, new_run_dir, use_utc
 from tripkit.sources import writers
 from tripkit.sources.catalog import Warehouse
 from tripkit.sources.tables import read_trips, read_vehicle_trips, read_zones
@@ -458,3 +459,38 @@ def monthly_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = incremental.read_trip_table(spark, _interval_table(spark, m))
     stored = _warehouse(spark).table(incremental.monthly_service_report(trips), "trips_report")
     return stored.orderBy("taxi_type", "month")
+
+
+# ---- stored summaries, overlapping trips and clustering -----------------------------
+
+def fare_percentiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare percentiles per service for months, quarters and years, from stored monthly sketches."""
+    store = summaries.MonthlySummaries(spark, new_run_dir(spark, "fare-summaries"), summaries.summarize_fares, summaries.FARE_SUMMARY)
+    store.refresh(Models(spark, data_dir).facts_up_to("payment_type"))
+    return summaries.fare_percentiles_by_period(store.read())
+
+
+def active_vehicles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles on the road per month, quarter and year, and those that were there the period before."""
+    store = summaries.MonthlySummaries(spark, new_run_dir(spark, "vehicle-summaries"), summaries.summarize_vehicles, summaries.VEHICLE_SUMMARY)
+    store.refresh(read_vehicle_trips(spark, data_dir))
+    return summaries.active_vehicles_by_period(store.read())
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at one moment per service and day: the fleet that day needed."""
+    names = {"Yellow": "yellow", "Green": "green", "Fhv": "fhv"}
+    return overlaps.peak_trips_under_way(
+        {name: (read_trips(spark, data_dir, s), schemas.PICKUP[s], schemas.DROPOFF[s]) for name, s in names.items()}
+    )
+
+
+def poolable_trips_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips per route that could have shared a car with another one."""
+    return overlaps.poolable_trips_by_route(read_trips(spark, data_dir, "yellow"), schemas.PICKUP["yellow"])
+
+
+def zone_clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips stored so that a search for a pickup or a dropoff zone skips most of the table."""
+    path = f"{app_dir(spark)}/zone_clustered_trips"
+    return writers.write_grid(read_trips(spark, data_dir, "yellow"), path, ["PULocationID", "DOLocationID"])

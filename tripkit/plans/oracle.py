@@ -427,6 +427,37 @@ DROPOFF_ZONE_DWELL_SQL = """
            count(*) FILTER (rehired) AS rehired_trips, count(*) FILTER (rehired) / count(*) AS rehired_share
     FROM judged GROUP BY ALL"""
 
+# Counts the trips under way at every moment at which one begins, and at midnight.
+PEAK_TRIPS_SQL = """
+WITH trips AS (
+    SELECT 'Yellow' AS service, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM (SELECT DISTINCT * FROM yellow_trips)
+    UNION ALL SELECT 'Green', lpep_pickup_datetime, lpep_dropoff_datetime FROM (SELECT DISTINCT * FROM green_trips)
+    UNION ALL SELECT 'Fhv', pickup_datetime, dropOff_datetime FROM (SELECT DISTINCT * FROM fhv_trips)
+), timed AS (SELECT * FROM trips WHERE d > p AND d <= p + INTERVAL 24 HOURS),
+moments AS (
+    SELECT service, p AS moment FROM timed
+    UNION SELECT service, date_trunc('day', d) FROM timed WHERE date_trunc('day', d) > p AND date_trunc('day', d) < d
+), counted AS (
+    SELECT m.service, m.moment, count(*) AS n FROM moments m JOIN timed t ON t.service = m.service AND t.p <= m.moment AND t.d > m.moment GROUP BY ALL
+)
+SELECT service, CAST(moment AS DATE) AS day, n AS peak_trips, moment AS peak_time FROM counted
+QUALIFY row_number() OVER (PARTITION BY service, CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
+"""
+
+# Runs of trips that follow each other within 5 minutes, over the whole of each route.
+POOLABLE_TRIPS_SQL = """
+WITH marked AS (
+    SELECT *, CASE WHEN tpep_pickup_datetime <= lag(tpep_pickup_datetime) OVER w + INTERVAL 5 MINUTES THEN 0 ELSE 1 END AS begins
+    FROM (SELECT DISTINCT * FROM yellow_trips) WINDOW w AS (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime)
+), runs AS (
+    SELECT PULocationID, DOLocationID, sum(begins) OVER (
+        PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime, begins DESC ROWS UNBOUNDED PRECEDING) AS run FROM marked
+), sized AS (SELECT PULocationID, DOLocationID, run, count(*) AS n FROM runs GROUP BY ALL)
+SELECT PULocationID, DOLocationID, CAST(sum(n) AS BIGINT) AS trips, CAST(sum(n // 2) AS BIGINT) AS shared_pairs,
+       sum(n // 2) / sum(n) AS saved_share
+FROM sized GROUP BY ALL
+"""
+
 ORACLE_SQL = {
     "zone_dimension": ZONE_DIMENSION_SQL,
     "stage_green_trips": STAGE_GREEN_SQL,
@@ -467,6 +498,8 @@ ORACLE_SQL = {
     "trip_fare_standing": TRIP_FARE_STANDING_SQL,
     "trip_loss_by_stage": TRIP_LOSS_BY_STAGE_SQL,
     "vehicle_shifts": VEHICLE_SHIFTS_SQL,
+    "peak_trips_under_way": PEAK_TRIPS_SQL,
+    "poolable_trips_by_route": POOLABLE_TRIPS_SQL,
     "dropoff_zone_dwell": DROPOFF_ZONE_DWELL_SQL,
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit import fs
@@ -25,6 +25,37 @@ def partitioned_clustered(df: DataFrame, ts: str, cluster_by: Sequence[str], day
     return with_day.hint("rebalance", day_col).sortWithinPartitions(day_col, *cluster_by)
 
 
+def in_grid_blocks(df: DataFrame, columns: Sequence[str], cuts: int, block_col: str = "block") -> DataFrame:
+    """Rows with the number of their block in a grid over ``columns``.
+
+    The first column cuts the rows into ``cuts`` slices of equal size, the next one cuts each
+    slice again, and so on.  So a value of any of the columns lies in about one of ``cuts``
+    blocks, and a frequent value fills several.  Meant for columns such as zones, whose different
+    values are few: their counts are ordered in one task.
+    """
+    blocks = df.withColumn(block_col, F.lit(0).cast("long"))
+    for i, column in enumerate(columns):
+        by_value = Window.partitionBy("_cell").orderBy("_value")
+        counts = blocks.groupBy(F.col(block_col).alias("_cell"), F.col(column).alias("_value")).agg(F.count("*").alias("_n"))
+        counts = counts.select(
+            "*", (F.sum("_n").over(by_value) - F.col("_n")).alias("_before"), F.sum("_n").over(Window.partitionBy("_cell")).alias("_total")
+        )
+        # Rows of one value are spread at random over the value's share of the slice.
+        place = F.floor((F.col("_before") + F.rand(i) * F.col("_n")) / F.col("_total") * cuts)
+        placed = blocks.join(counts, (F.col(block_col) == F.col("_cell")) & F.col(column).eqNullSafe(F.col("_value")), "left")
+        block = F.col(block_col) * cuts + F.least(F.coalesce(place, F.lit(0)), F.lit(cuts - 1))
+        blocks = placed.withColumn(block_col, block.cast("long")).select(*df.columns, block_col)
+    return blocks
+
+
+def write_grid(df: DataFrame, path: str, columns: Sequence[str], cuts: int = 16, block_col: str = "block") -> DataFrame:
+    """Replace a table with rows clustered by several columns at once, a folder per block; returns it."""
+    blocks = in_grid_blocks(df, columns, cuts, block_col)
+    rows = blocks.hint("rebalance", block_col).sortWithinPartitions(block_col, *columns)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(block_col).parquet(path)
+    return df.sparkSession.read.schema(blocks.schema).parquet(path)
+
+
 def write_even_files(df: DataFrame, path: str, files: int) -> None:
     """Replace a dataset with exactly ``files`` files of near-equal row counts.
 
