@@ -37,6 +37,9 @@ ITEM_WEIGHT = 50
 NEAR = 0.25
 #: Common subsequence, as a part of the item's words, that decides alone or with the answer.
 CLEAR, LIKELY, ANSWER_WORDS = 0.8, 0.55, 4
+#: Common words must lie within so many times the item's length; shorter items than EXACT_BELOW
+#: words, which any text may have piece by piece, must stand there word for word.
+SPREAD, EXACT_BELOW = 1.5, 8
 #: Largest benchmark (in words) that one search takes; its words go to every task.
 MOST_WORDS = 20_000_000
 
@@ -197,6 +200,7 @@ class Confirmation:
     """The check of one item on a document's words."""
 
     def __init__(self, item: np.ndarray) -> None:
+        self.item = item.tolist()
         self.size, self.answer_size = len(item), min(len(item), ANSWER_WORDS)
         self.places, self.answer = word_places(item), word_places(item[-ANSWER_WORDS:])
 
@@ -206,21 +210,26 @@ class Confirmation:
         answered = share >= LIKELY and common_subsequence(self.answer, self.answer_size, words) == self.answer_size
         return share >= CLEAR or answered, share, answered
 
+    def closest(self, words: list[int]) -> tuple[bool, float, bool]:
+        """The best judgement of any stretch of ``words`` that is little longer than the item."""
+        starts = range(0, max(1, len(words) - self.size + 1), 1 if self.size < EXACT_BELOW else self.size // 8)
+        if self.size < EXACT_BELOW:
+            whole = any(words[i : i + self.size] == self.item for i in starts)
+            return whole, float(whole), whole
+        return max(self.judge(words[i : i + int(SPREAD * self.size)]) for i in starts)
+
     def best(self, words: np.ndarray, lows: list[int], highs: list[int], first: int, end: int) -> tuple[bool, float, bool]:
         """The best judgement near any of the passages from ``lows`` to ``highs``, in order, of
         the document from ``first`` to ``end``.  Neighbours are judged together first: what
-        their common surroundings lack, none of them has."""
+        their common surroundings lack, no stretch of them has."""
         best, at = (False, 0.0, False), 0
         while at < len(lows):
             after = at + 1
             while after < len(lows) and lows[after] <= lows[at] + 2 * PASSAGE:
                 after += 1
-            start = max(first, lows[at] - self.size)
-            around = words[start : min(end, highs[after - 1] + self.size)].tolist()
-            if (together := self.judge(around))[0]:
-                if after > at + 1:
-                    together = max(self.judge(around[max(0, lows[k] - self.size - start) : highs[k] + self.size - start]) for k in range(at, after))
-                best = max(best, together)
+            around = words[max(first, lows[at] - self.size) : min(end, highs[after - 1] + self.size)].tolist()
+            if self.judge(around)[0]:
+                best = max(best, self.closest(around))
             at = after
         return best
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.tables import shared
-from tripkit.llm.training import bounded_sample, sigmoid
+from tripkit.llm.training import bounded_sample, fit_logistic, sigmoid
 from tripkit.llm.words import hash_words, text_bytes
 
 FEATURES = ("log_words", "word_length", "symbols", "bars", "digits", "capitals", "stops", "lines", "repeats", "distinct")
@@ -67,6 +67,28 @@ def _expanded(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np
     return np.column_stack((z, np.maximum(z - 1, 0), np.maximum(-z - 1, 0), np.ones(len(z))))
 
 
+def positive_share(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimate the share of positives among unlabelled rows, without any known negative.
+
+    A model tells positives from unlabelled rows on half of both.  On the other half, the rows
+    above a high score are nearly all positive, so the part of unlabelled rows above it, over
+    that of positives, is about the share.  The limit with the lowest such ratio counts, less
+    trusted the fewer positives it leaves.
+    """
+    centre, scale = np.median(positive, axis=0), positive.std(axis=0) + 0.05
+    p, u = (_expanded(rows, centre, scale)[:, :-1] for rows in (positive, unlabelled))
+    x, y = np.vstack((p[::2], u[::2])), np.repeat([1.0, 0.0], [len(p[::2]), len(u[::2])])
+    weights = fit_logistic(x, y)
+    on_p, on_u = (np.sort(rows[1::2] @ weights[:-1]) for rows in (p, u))
+    if not len(on_p) or not len(on_u):
+        return 0.5
+    above_p = 1 - np.arange(len(on_p)) / len(on_p)
+    above_u = 1 - np.searchsorted(on_u, on_p) / len(on_u)
+    doubt = np.sqrt(np.log(40) / 2) * (len(on_p) ** -0.5 + len(on_u) ** -0.5)
+    best = np.argmin((above_u + doubt) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.01, 0.99))
+
+
 def fit_positive_unlabelled(
     positive: np.ndarray, unlabelled: np.ndarray, prior: float, rounds: int = 2000, rate: float = 0.02, ridge: float = 1e-4
 ) -> QualityModel:
@@ -101,11 +123,14 @@ def _gathered(rows: DataFrame) -> np.ndarray:
     return np.stack(found.to_list()) if len(found) else np.zeros((0, len(FEATURES)))
 
 
-def learn_quality(positive: DataFrame, unlabelled: DataFrame, prior: float, fit_rows: int = 20_000) -> QualityModel | None:
+def learn_quality(positive: DataFrame, unlabelled: DataFrame, prior: float | None = None, fit_rows: int = 20_000) -> QualityModel | None:
     """Learn from ``doc_id, text`` rows; at most about ``fit_rows`` of each kind are used, of
-    which only a few numbers each reach the driver.  None without positives."""
+    which only a few numbers each reach the driver.  ``prior`` is the share of good texts among
+    the unlabelled ones, estimated from both if not given.  None without positives."""
     good, mixed = (_gathered(bounded_sample(rows.select("doc_id", "text"), fit_rows, "quality")) for rows in (positive, unlabelled))
-    return fit_positive_unlabelled(good, mixed, prior) if len(good) and len(mixed) else None
+    if not len(good) or not len(mixed):
+        return None
+    return fit_positive_unlabelled(good, mixed, positive_share(good, mixed) if prior is None else prior)
 
 
 def text_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:

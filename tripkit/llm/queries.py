@@ -116,9 +116,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood that a document is good text; a fifth of ids is held out from learning."""
     documents = table(spark, data_dir, "documents")
     training = ~_held_out(5, 0)
-    labelled = with_label(documents, table(spark, data_dir, "labels"), "quality").where(training)
-    prior = labelled.agg(F.avg("label")).first()[0] or 0.5
-    model = learn_quality(labelled.where("label = 1"), documents.where(training), prior)
+    good = with_label(documents, table(spark, data_dir, "labels"), "quality").where(training & (F.col("label") == 1))
+    model = learn_quality(good, documents.where(training))
     scored = text_quality(documents, model).select("doc_id", _held_out(5, 0).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
 
