@@ -62,6 +62,19 @@ def _between(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
     return ts.between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
 
 
+def trip_rows(raw: DataFrame, taxi_type: str, *more: str) -> DataFrame:
+    """Every raw row of one service in the 8-column layout under a fresh trip id, and the columns ``more``."""
+    prefix = "tpep" if taxi_type == "yellow" else "lpep"
+    return raw.select(
+        F.expr("uuid()").alias("trip_id"),
+        F.lit(taxi_type).alias("taxi_type"),
+        F.col(f"{prefix}_pickup_datetime").alias("pickup_datetime"),
+        F.col(f"{prefix}_dropoff_datetime").alias("dropoff_datetime"),
+        *(F.col(c).cast("double").alias(c) for c in TRIP_COLUMNS[4:]),
+        *more,
+    )
+
+
 def interval_trips(sources: dict[str, DataFrame], start, end) -> DataFrame:
     """Raw rows of each service picked up in [start, end], as the 8-column layout.
 
@@ -71,25 +84,9 @@ def interval_trips(sources: dict[str, DataFrame], start, end) -> DataFrame:
     start, end = as_bound(start), as_bound(end)
     parts = []
     for taxi_type, raw in sources.items():
-        prefix = "tpep" if taxi_type == "yellow" else "lpep"
-        pickup = F.col(f"{prefix}_pickup_datetime")
-        parts.append(
-            raw.where(_between(pickup, start, end)).select(
-                F.lit(taxi_type).alias("taxi_type"),
-                pickup.alias("pickup_datetime"),
-                F.col(f"{prefix}_dropoff_datetime").alias("dropoff_datetime"),
-                F.col("passenger_count").cast("double").alias("passenger_count"),
-                F.col("trip_distance").cast("double").alias("trip_distance"),
-                F.col("fare_amount").cast("double").alias("fare_amount"),
-                F.col("total_amount").cast("double").alias("total_amount"),
-            )
-        )
-    rows = reduce(DataFrame.unionByName, parts)
-    return rows.select(
-        F.expr("uuid()").alias("trip_id"),
-        *TRIP_COLUMNS[1:],
-        F.date_format("pickup_datetime", "yyyy-MM").alias(MONTH_COL),
-    )
+        pickup = F.col("tpep_pickup_datetime" if taxi_type == "yellow" else "lpep_pickup_datetime")
+        parts.append(trip_rows(raw.where(_between(pickup, start, end)), taxi_type))
+    return reduce(DataFrame.unionByName, parts).withColumn(MONTH_COL, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
 def refresh_interval(spark: SparkSession, sources: dict[str, DataFrame], path: str, start, end) -> None:
@@ -110,9 +107,10 @@ def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, TABLE_SCHEMA).select(*TRIP_COLUMNS)
 
 
-def monthly_service_report(trips: DataFrame) -> DataFrame:
-    """Count, mean distance, mean fare and revenue per taxi type and pickup month."""
+def monthly_service_report(trips: DataFrame, *first: Column) -> DataFrame:
+    """Count, mean distance, mean fare and revenue per taxi type and pickup month, after the aggregates ``first``."""
     return trips.groupBy("taxi_type", month_start("pickup_datetime").alias("month")).agg(
+        *first,
         F.count(F.lit(1)).alias("total_trips"),
         F.avg("trip_distance").alias("avg_distance"),
         F.avg("fare_amount").alias("avg_fare"),

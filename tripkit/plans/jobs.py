@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripkit import schemas
 from tripkit.functions.columns import calendar_month_bounds
-from tripkit.plans import checks, core, incremental, overlaps, reports, staging, summaries, vehicles
+from tripkit.plans import checks, core, forecast, incremental, overlaps, reports, staging, summaries, vehicles
 from tripkit.session import app_dir, new_run_dir, use_utc
 from tripkit.sources import writers
 from tripkit.sources.catalog import Warehouse
@@ -34,6 +34,7 @@ WRITE_MONTHS = ["2019-01", "2019-02", "2019-03", "2019-02"]
 FIRST_INTERVAL = ("2019-11-01", "2020-02-15")
 SECOND_INTERVAL = ("2020-01-01", "2020-06-30")
 EARLIER_INTERVAL = ("2019-01-01", "2019-12-31")
+FORECAST_MONTH = dt.date(2020, 12, 1)
 
 
 class Models:
@@ -494,3 +495,12 @@ def zone_clustered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips stored so that a search for a pickup or a dropoff zone skips most of the table."""
     path = f"{app_dir(spark)}/zone_clustered_trips"
     return writers.write_grid(read_trips(spark, data_dir, "yellow"), path, ["PULocationID", "DOLocationID"])
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi pickups expected per zone and hour of a month from all trips before it, and those that took place."""
+    pickups = [
+        read_trips(spark, data_dir, s).select(F.col("PULocationID").cast("int").alias("LocationID"), F.col(schemas.PICKUP[s]).alias("pickup"))
+        for s in ("yellow", "green")
+    ]
+    return forecast.zone_demand_forecast(pickups, read_zones(spark, data_dir), FORECAST_MONTH)
