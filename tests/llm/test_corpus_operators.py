@@ -187,6 +187,26 @@ def test_url_rules_and_cascade(spark):
     assert listed.tolist() == [int(r.key) % 7 == 0 for r in keys.collect()]
 
 
+def test_long_url_lists_are_shared_out_by_host(spark):
+    hosts = [f"{name}.s{i}.{end}" for i in range(40) for name, end in (("www", "com"), ("casino", "net"), ("a.b", "org"))]
+    urls = [(i, f"http://{host}/{'en/' if i % 3 else ''}{i}") for i, host in enumerate(hosts)] + [(1000, None), (1001, "no host")]
+    rules = [(f"s{i}.com/en/", "block") for i in range(0, 40, 2)] + [("org/", "block"), ("b.s3.org/", "allow"), ("net/en/", "allow")]
+    pages, listed = spark.createDataFrame(urls, "page_id long, url string"), spark.createDataFrame(rules, "rule string, verdict string")
+    known = dict(rules)
+
+    def expected(i, url):
+        if i >= 1000:
+            return None, "allow"
+        host, path = url.split("//")[1].split("/", 1)
+        labels = host.split(".")
+        fitting = [r for r in known if ("." + host).endswith("." + r.split("/", 1)[0]) and path.startswith(r.split("/", 1)[1])]
+        rule = max(fitting, key=len, default=None)
+        return rule, known[rule] if rule else "block" if "casino" in labels else "allow"
+
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, listed, keys_per_share=10).collect()}
+    assert found == {i: expected(i, url) for i, url in urls}
+
+
 def test_secrets_are_found_once_and_redacted(spark):
     made_up = "AKIA" + "Z9" * 8
     texts = [None, "", f"key {made_up}, é password = 'abcdefghijkl1'", "token=short AKIA12", "0123456789abcdef" * 2, f"key {made_up}, é password = 'abcdefghijkl1'"]

@@ -38,6 +38,14 @@ def test_only_words_that_stand_together_count(spark):
     assert found == {(i, item_id) for i, _, items in texts for item_id in items}
 
 
+def test_a_large_benchmark_is_searched_for_in_parts(spark):
+    items = [(i, " ".join(_text(100 + i, 40))) for i in range(30)]
+    texts = [(i, " ".join(_text(200 + i)) + " " + text + " " + " ".join(_text(300 + i))) for i, text in items if i % 2]
+    documents = spark.createDataFrame([*texts, (50, " ".join(_text(50)))], "doc_id long, text string")
+    found = benchmark_matches(documents, spark.createDataFrame(items, "item_id long, text string"), words_per_part=500)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in texts]
+
+
 def test_leaking_rows_go_whatever_their_id(spark):
     leak, clean = " ".join(_text(1) + ITEM.split() + _text(2)), " ".join(_text(3))
     path = new_run_dir(spark, "benchmark")

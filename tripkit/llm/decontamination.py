@@ -9,8 +9,9 @@ the longest common subsequence with the item, and by the item's closing words, i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,10 @@ CLEAR, LIKELY, ANSWER_WORDS = 0.8, 0.55, 4
 #: Common words must lie within so many times the item's length; shorter items than EXACT_BELOW
 #: words, which any text may have piece by piece, must stand there word for word.
 SPREAD, EXACT_BELOW = 1.5, 8
-#: Largest benchmark (in words) that one search takes; its words go to every task.
-MOST_WORDS = 20_000_000
+#: About how many words of the benchmark a task holds; a larger one is searched for in parts.
+WORDS_PER_PART = 500_000
+#: Passages of documents and of items that are compared at once.
+DOCUMENT_BLOCK, ITEM_BLOCK = 2048, 4096
 
 
 @dataclass
@@ -235,13 +238,9 @@ class Confirmation:
 
 
 def prepare(documents: DataFrame, benchmark: DataFrame, fit_rows: int = 4_000) -> Benchmark | None:
-    """Read the benchmark, weigh its words by how many of all documents have them, and fit the
+    """Read a part of the benchmark, weigh its words by how many of all documents have them, and fit the
     latent space on the items and at most about ``fit_rows`` documents."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
-    n_words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    if n_words > MOST_WORDS:
-        raise ValueError(f"{n_words} words are too many for one search; search for parts of the benchmark in turn")
-    rows = items.orderBy("item_id", "text").toPandas()
+    rows = benchmark.orderBy("item_id", "text").toPandas()
     words, firsts = plain_words(pa.array(rows["text"], pa.string()))
     if not len(words):
         return None
@@ -255,7 +254,7 @@ def prepare(documents: DataFrame, benchmark: DataFrame, fit_rows: int = 4_000) -
     df[seen.index.to_numpy(dtype=np.int64)] = seen
     b = Benchmark(rows["item_id"].tolist(), [words[s:e] for s, e in zip(firsts, firsts[1:])], terms, np.log((n + 2) / (df + 1)), float(np.log(n + 2) * 0.8), np.zeros((len(terms), 1)))
     sample = bounded_sample(documents.select("doc_id", F.col("text").cast("string").alias("text")), fit_rows, "passages")
-    both = sample.select("text", F.lit(1).alias("weight")).union(items.select("text", F.lit(ITEM_WEIGHT)))
+    both = sample.select("text", F.lit(1).alias("weight")).union(benchmark.select("text", F.lit(ITEM_WEIGHT)))
     b.basis = _latent_basis(both, b, min(MOST_DIMENSIONS, len(passages(firsts)[0])))
     return b
 
@@ -286,11 +285,13 @@ def _found(batches: Iterator[pa.RecordBatch], b: Benchmark) -> Iterator[pa.Recor
             # No latent product exceeds the known part of a passage times the item's length.
             near = np.flatnonzero(part >= least_part * length)
             found = []
-            for k in range(0, len(near), 2048):
-                some = near[k : k + 2048]
-                likeness = (vectors(b, terms, first[some], last[some], weighted) / length[some, None].astype(np.float32)) @ latent
-                i, j = np.nonzero(likeness >= least)
-                found.append((some[i], of_item[j], likeness[i, j]))
+            for k in range(0, len(near), DOCUMENT_BLOCK):
+                some = near[k : k + DOCUMENT_BLOCK]
+                of_some = vectors(b, terms, first[some], last[some], weighted) / length[some, None].astype(np.float32)
+                for m in range(0, len(least), ITEM_BLOCK):
+                    likeness = of_some @ latent[:, m : m + ITEM_BLOCK]
+                    i, j = np.nonzero(likeness >= least[m : m + ITEM_BLOCK])
+                    found.append((some[i], of_item[m + j], likeness[i, j]))
             if not found:
                 continue
             passage, item, likeness = (np.concatenate(x) for x in zip(*found))
@@ -315,7 +316,7 @@ def _found(batches: Iterator[pa.RecordBatch], b: Benchmark) -> Iterator[pa.Recor
             )
 
 
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_matches(documents: DataFrame, benchmark: DataFrame, words_per_part: int = WORDS_PER_PART) -> DataFrame:
     """``doc_id, item_id, likeness, common_share, has_answer`` for every document and item
     that it contains, word for word or reworded.
 
@@ -323,11 +324,24 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     the item's own passage (at most 1), ``common_share`` the part of the item's words found in
     order.  Null and empty texts on either side match nothing; rows that repeat an id are
     reported for each row.
+
+    A benchmark of more than ``words_per_part`` words is split by item, and the documents are
+    read once for each part, so what a task holds doesn't grow with the benchmark.
     """
-    prepared = prepare(documents, benchmark)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = "doc_id long, item_id long, likeness double, common_share double, has_answer boolean"
-    if prepared is None:
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).where("item_id is not null and text is not null")
+    n_words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    parts = max(1, -(-n_words // words_per_part))
+    found = []
+    for i in range(parts):
+        prepared = prepare(documents, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == i) if parts > 1 else items)
+        if prepared is not None:
+            found.append(rows.mapInArrow(partial(_found_in, model_of=shared(documents.sparkSession, prepared)), schema))
+    if not found:
         return rows.limit(0).selectExpr("doc_id", "0L item_id", "0D likeness", "0D common_share", "false has_answer")
-    model_of = shared(documents.sparkSession, prepared)
-    return rows.mapInArrow(lambda batches: _found(batches, model_of()), schema)
+    return reduce(DataFrame.union, found)
+
+
+def _found_in(batches: Iterator[pa.RecordBatch], model_of: Callable[[], Benchmark]) -> Iterator[pa.RecordBatch]:
+    return _found(batches, model_of())

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from tripkit.llm.tables import shared, stored
 SPAM_TERMS = r"(^|[.-])(casino|bets?|betting|poker|slots|porn|xxx|escorts?|viagra|cialis|pills|payday|warez)([.-]|$)"
 BITS_PER_KEY = 12
 HASHES = 6
-#: Largest list that one cascade takes (its bits go to every task): 30 MB.
-MOST_KEYS = 20_000_000
+#: About how many listed keys a task's filters hold (30 MB); longer lists are split by host.
+KEYS_PER_SHARE = 20_000_000
 
 
 def url_host(url: Column) -> Column:
@@ -77,14 +78,11 @@ def _passing(keys: DataFrame, bloom: Bloom) -> DataFrame:
 def cascade(listed: DataFrame, universe: DataFrame) -> list[Bloom]:
     """Filters that together hold exactly ``listed`` among the keys of ``universe``.
 
-    Both have a string column ``key``; nulls are passed over, repeats don't matter.  Lists
-    above :data:`MOST_KEYS` are refused; split them by a hash of the key."""
+    Both have a string column ``key``; nulls are passed over, repeats don't matter."""
     inside = stored(listed.select("key").where("key is not null").distinct(), "listed")
     outside = universe.select("key").where("key is not null").distinct().join(inside, "key", "left_anti")
     filters: list[Bloom] = []
     while count := inside.count():
-        if count > MOST_KEYS:
-            raise ValueError(f"{count} keys are too many for one cascade; split the list by a hash of the key")
         filters.append(Bloom(inside, len(filters), count))
         inside, outside = stored(_passing(outside, filters[-1]), "passing"), inside
     return filters
@@ -114,7 +112,7 @@ def _keys(host: Column, path: Column, lengths: list[int], labels: int) -> Column
     return F.array_sort(F.array_distinct(F.concat(*map(of_length, lengths))), lambda a, b: F.length(b) - F.length(a))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None, keys_per_share: int = KEYS_PER_SHARE) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every row of ``pages``.
 
     ``rules`` has ``rule`` (host and path, like ``example.com/en/``) and ``verdict``
@@ -122,18 +120,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
     the rule's; the longest wins.  Where none fits, the URL is blocked if its host is among
     ``blocked_hosts`` (column ``key``; by default hosts of ``pages`` with a spam term), else
     allowed.  A null URL or one without ``://`` has an empty host and path and is allowed.
+
+    If a list is longer than ``keys_per_share``, the URLs are shared out by host, and each share
+    has filters of its own with only those rules and hosts that its URLs can meet.
     """
-    spark = pages.sparkSession
     lengths = sorted({r[0] for r in rules.select(F.length("rule") - F.instr("rule", "/") + 1).distinct().collect()}, reverse=True)
     labels = rules.select(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))).first()[0] or 1
     url = F.col("url").cast("string")
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.withColumn("keys", F.when(F.col("host") != "", _keys(F.col("host"), F.col("path"), lengths or [0], labels)).otherwise(F.array().cast("array<string>")))
     parsed = stored(parsed, "urls")
+    if blocked_hosts is None:
+        blocked_hosts = stored(parsed.select(F.col("host").alias("key")).where(F.col("key").rlike(SPAM_TERMS)).distinct(), "spam-hosts")
+    shares = -(-max(rules.count(), blocked_hosts.count()) // keys_per_share)
+    if shares <= 1:
+        return _judged(parsed, rules, blocked_hosts)
+    share = lambda host: F.pmod(F.xxhash64(host, F.lit(-1)), F.lit(shares))
+    judged = []
+    for i in range(shares):
+        urls = parsed.where(share(F.col("host")) == i)
+        met = rules.join(urls.select(F.explode("keys").alias("rule")), "rule", "left_semi")
+        judged.append(_judged(urls, met, blocked_hosts.where(share(F.col("key")) == i)))
+    return reduce(DataFrame.union, judged)
+
+
+def _judged(parsed: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) -> DataFrame:
+    """Judge URLs that are already split into ``host``, ``path`` and the ``keys`` of possible rules."""
+    spark = parsed.sparkSession
     hosts = parsed.where("host != ''").select(F.col("host").alias("key")).distinct()
     universe = stored(parsed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
     allowed, blocked = (cascade(rules.where(F.col("verdict") == v).select(F.col("rule").alias("key")), universe) for v in ("allow", "block"))
-    spam = cascade(hosts.where(F.col("key").rlike(SPAM_TERMS)) if blocked_hosts is None else blocked_hosts, hosts)
+    spam = cascade(blocked_hosts, hosts)
     model_of = shared(spark, (allowed, blocked, spam))
     depth = max(len(allowed), len(blocked), len(spam), 1)
     pairs = lambda key: F.array(*(p for level in range(depth) for p in places(key, level)))
