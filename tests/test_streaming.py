@@ -20,7 +20,7 @@ from tripkit import fs
 from tripkit.session import new_run_dir
 from tripkit.sources.tables import read_messages
 from tripkit.streaming import jobs, source
-from tripkit.streaming.sinks import KeyedTableSink
+from tripkit.streaming.sinks import KeyedTableSink, run_available
 
 DAY = dt.datetime(2020, 10, 1)
 
@@ -326,3 +326,13 @@ def test_published_messages_round_trip(spark, sf001):
                trip_distance, tip_amount, total_amount
         FROM green_trips""")
     assert_same_rows(got, expected)
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, sf001):
+    out, key = new_run_dir(spark, "settings"), "spark.sql.shuffle.partitions"
+    read_messages(spark, sf001).write.parquet(f"{out}/log")
+    stream = spark.readStream.schema("value string").parquet(f"{out}/log").groupBy("value").count()
+    seen, own = [], spark.conf.get(key)
+    sink = lambda batch, _: seen.append((spark.conf.get(key), batch.sparkSession.conf.get(key), batch.count() > 0))
+    run_available(stream, sink, f"{out}/checkpoint", mode="complete", state_partitions=3)
+    assert set(seen) == {(own, "3", True)} and own != "3"

@@ -127,9 +127,9 @@ def run_available(
     Offsets and window state go to ``checkpoint``; running again with the same
     checkpoint resumes after the last committed batch.  Window state is split
     into ``state_partitions`` (default: the cluster's parallelism), a number
-    fixed by the first run of a checkpoint.  ``settings`` are SQL settings
-    that apply while the query is planned; the session's own values are
-    restored afterwards.
+    fixed by the first run of a checkpoint.  ``settings`` are SQL settings of
+    this query alone: a starting query copies its session's settings, so the
+    session gets its own back before the first message is read.
     """
     spark = stream.sparkSession
     parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
@@ -143,13 +143,13 @@ def run_available(
         if name:
             writer = writer.queryName(name)
         query = writer.start()
-        query.awaitTermination()
     finally:
         for k, v in before.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+    query.awaitTermination()
     return query
 
 
