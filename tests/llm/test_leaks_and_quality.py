@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
+from tripkit.llm import decontamination
 from tripkit.llm.decontamination import benchmark_matches
 from tripkit.llm.quality import positive_share
 from tripkit.session import new_run_dir
@@ -64,3 +66,13 @@ def test_share_of_good_rows_is_estimated_without_bad_ones():
         n = int(5000 * share)
         mixed = draw.permutation(np.vstack((good(n), bad(5000 - n))))
         assert abs(positive_share(good(3000), mixed) - share) < 0.06
+
+
+def test_the_latent_space_learns_from_every_document(spark):
+    """Each of 40 words stands in one of 8,000 documents, and all of them leave a trace."""
+    rare = [f"rare{i}" for i in range(40)]
+    documents = spark.createDataFrame([(f"{rare[i // 200]} common" if i % 200 == 7 else "common words",) for i in range(8_000)], "text string")
+    terms = np.unique(decontamination.plain_words(pa.array(rare))[0])
+    model = decontamination.Benchmark([], [], terms, np.ones(len(terms)), 1.0, np.zeros((len(terms), 1)))
+    mixed = decontamination._sum_of_tasks(documents, lambda batches: decontamination._mixtures(batches, model, 64), (len(terms), 64))
+    assert np.allclose(np.abs(mixed).sum(axis=1), 1 / np.sqrt(2))

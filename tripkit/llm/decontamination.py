@@ -1,8 +1,8 @@
 """Find benchmark passages in documents by latent semantic retrieval.
 
 Benchmark items and documents are cut into overlapping passages of 32 words, weighted by
-TF-IDF over the benchmark's words.  A randomised singular value decomposition, summed up
-by Spark tasks, gives a latent space in which passages with related words are close, so
+TF-IDF over the benchmark's words.  A randomised singular value decomposition of all these
+passages, summed up by Spark tasks, gives a latent space in which passages with related words are close, so
 reworded copies are found as well.  Near passages are confirmed on the words themselves: by
 the longest common subsequence with the item, and by the item's closing words, its answer.
 """
@@ -17,11 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.tables import shared
-from tripkit.llm.training import bounded_sample
 from tripkit.llm.words import hash_words
 
 #: Words of a passage, and words from one to the next: in items and when the space is fitted,
@@ -30,8 +30,9 @@ PASSAGE, STRIDE, SEARCH_STRIDE = 32, 16, 8
 #: Most dimensions of the latent space (one per item passage, if there are fewer), and more
 #: that the random start has, to lose none of them.
 MOST_DIMENSIONS, SPARE = 512, 32
-#: Weight of an item's passage against a document's in the decomposition.
-ITEM_WEIGHT = 50
+#: Weight of an item's passage against a document's in the decomposition, when there are
+#: DOCUMENTS_AT_PAR documents.  More of them weigh as much together, or they would crowd out the items.
+ITEM_WEIGHT, DOCUMENTS_AT_PAR = 50, 4_000
 #: How near a document's passage must come, as a part of what one has that holds all of the
 #: item's passage and fills up with other words.  A copy with LIKELY of the item's words that
 #: lies between two passages must reach it, also if the words it lacks are the rare ones.
@@ -135,6 +136,19 @@ def _document_counts(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> It
     yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(total[used], n))], names=["term", "n"])
 
 
+def _known_passages(b: Benchmark, terms: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and length of the passages that have enough of the benchmark's words to count."""
+    _, start, end = passages(firsts)
+    length, part = norms(b, terms, start, end)
+    use = part > 0.3 * length
+    return start[use], end[use], length[use]
+
+
+def _per_term(total: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(np.abs(total).sum(axis=1))
+    return pa.RecordBatch.from_arrays([pa.array(used), pa.array([row.tobytes() for row in total[used]], pa.binary())], names=["term", "part"])
+
+
 def _products(batches: Iterator[pa.RecordBatch], b: Benchmark, start_basis: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One task's part of A'AX, for the matrix A of its passages; a row for each term."""
     total = np.zeros(start_basis.shape, dtype=np.float32)
@@ -143,19 +157,33 @@ def _products(batches: Iterator[pa.RecordBatch], b: Benchmark, start_basis: np.n
         for at in range(0, len(whole), 64):
             batch = whole.slice(at, 64)
             words, firsts = plain_words(batch.column(0))
-            row, start, end = passages(firsts)
-            if not len(start):
+            if not len(words):
                 continue
             terms = b.positions(words)
-            length, part = norms(b, terms, start, end)
-            use = part > 0.3 * length
-            row, start, end, length = row[use], start[use], end[use], length[use]
-            projected = vectors(b, terms, start, end, weighted) * (batch.column(1).to_numpy()[row] / length**2).astype(np.float32)[:, None]
+            start, end, length = _known_passages(b, terms, firsts)
+            projected = vectors(b, terms, start, end, weighted) / (length**2).astype(np.float32)[:, None]
             for passage, number in term_slots(b, terms, start, end):
                 np.add.at(total, number, projected[passage])
-    total *= b.weights[:, None]
-    used = np.flatnonzero(np.abs(total).sum(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([row.tobytes() for row in total[used]], pa.binary())], names=["term", "part"])
+    yield _per_term(total * b.weights[:, None].astype(np.float32))
+
+
+def _mixtures(batches: Iterator[pa.RecordBatch], b: Benchmark, width: int) -> Iterator[pa.RecordBatch]:
+    """One task's part of A'S, for the matrix A of its passages and a random S that adds each
+    passage, with a random sign, to one of ``width`` mixtures.  (A'S)(A'S)' is A'A on average."""
+    random = np.random.default_rng(TaskContext.get().partitionId())
+    total = np.zeros((len(b.terms), width), dtype=np.float32)
+    for whole in batches:
+        for at in range(0, len(whole), 256):
+            words, firsts = plain_words(whole.slice(at, 256).column(0))
+            if not len(words):
+                continue
+            terms = b.positions(words)
+            start, end, length = _known_passages(b, terms, firsts)
+            mixture = random.integers(0, width, len(start))
+            share = (random.choice((-1.0, 1.0), len(start)) / length).astype(np.float32)
+            for passage, number in term_slots(b, terms, start, end):
+                np.add.at(total.reshape(-1), number * width + mixture[passage], share[passage])
+    yield _per_term(total * b.weights[:, None].astype(np.float32))
 
 
 def _summed(parts: pd.DataFrame) -> pd.DataFrame:
@@ -163,18 +191,27 @@ def _summed(parts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"term": rows.index, "part": rows.to_numpy()})
 
 
-def _latent_basis(sample: DataFrame, b: Benchmark, dimensions: int) -> np.ndarray:
-    """Leading right singular vectors of the sample's passage matrix, by random start and one
-    power step.  Tasks add up products; the driver sees a row per term."""
+def _sum_of_tasks(texts: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of what ``task`` gives for each term in all partitions of ``texts``."""
+    slices = max(64, shape[0] // 16)
+    parts = texts.mapInArrow(task, "term long, part binary").groupBy((F.col("term") % slices).alias("slice"))
+    rows = parts.applyInPandas(_summed, "term long, part binary").toPandas()
+    out = np.zeros(shape, dtype=np.float32)
+    for term, part in zip(rows["term"], rows["part"]):
+        out[term] = np.frombuffer(part, np.float32)
+    return out
+
+
+def _latent_basis(texts: DataFrame, items: DataFrame, b: Benchmark, dimensions: int, document_weight: float) -> np.ndarray:
+    """Leading right singular vectors of the matrix of all passages, by random start and one
+    power step.  Documents are read once and enter as random mixtures of all their passages.
+    Tasks add up products; the driver sees a row per term."""
     width = min(dimensions + SPARE, len(b.terms))
+    mixed = _sum_of_tasks(texts, lambda batches: _mixtures(batches, b, dimensions + SPARE), (len(b.terms), dimensions + SPARE))
 
     def product(x: np.ndarray) -> np.ndarray:
-        parts = sample.select("text", "weight").mapInArrow(lambda batches: _products(batches, b, x), "term long, part binary")
-        rows = parts.groupBy((F.col("term") % 64).alias("slice")).applyInPandas(_summed, "term long, part binary").toPandas()
-        out = np.zeros(x.shape)
-        for term, part in zip(rows["term"], rows["part"]):
-            out[term] = np.frombuffer(part, np.float32)
-        return out
+        of_items = _sum_of_tasks(items, lambda batches: _products(batches, b, x), x.shape)
+        return ITEM_WEIGHT * of_items.astype(np.float64) + document_weight * (mixed @ (mixed.T @ x))
 
     start, _ = np.linalg.qr(product(np.random.default_rng(5).standard_normal((len(b.terms), width))))
     values, turn = np.linalg.eigh(start.T @ product(start))
@@ -237,9 +274,9 @@ class Confirmation:
         return best
 
 
-def prepare(documents: DataFrame, benchmark: DataFrame, fit_rows: int = 4_000) -> Benchmark | None:
+def prepare(documents: DataFrame, benchmark: DataFrame) -> Benchmark | None:
     """Read a part of the benchmark, weigh its words by how many of all documents have them, and fit the
-    latent space on the items and at most about ``fit_rows`` documents."""
+    latent space on the items and all documents."""
     rows = benchmark.orderBy("item_id", "text").toPandas()
     words, firsts = plain_words(pa.array(rows["text"], pa.string()))
     if not len(words):
@@ -253,9 +290,7 @@ def prepare(documents: DataFrame, benchmark: DataFrame, fit_rows: int = 4_000) -
     seen = seen.drop(-1, errors="ignore")
     df[seen.index.to_numpy(dtype=np.int64)] = seen
     b = Benchmark(rows["item_id"].tolist(), [words[s:e] for s, e in zip(firsts, firsts[1:])], terms, np.log((n + 2) / (df + 1)), float(np.log(n + 2) * 0.8), np.zeros((len(terms), 1)))
-    sample = bounded_sample(documents.select("doc_id", F.col("text").cast("string").alias("text")), fit_rows, "passages")
-    both = sample.select("text", F.lit(1).alias("weight")).union(benchmark.select("text", F.lit(ITEM_WEIGHT)))
-    b.basis = _latent_basis(both, b, min(MOST_DIMENSIONS, len(passages(firsts)[0])))
+    b.basis = _latent_basis(texts, benchmark.select("text"), b, min(MOST_DIMENSIONS, len(passages(firsts)[0])), min(1.0, DOCUMENTS_AT_PAR / max(1, n)))
     return b
 
 
