@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripkit import schemas
 from tripkit.fs import names_in
+from tripkit.operators import merge
 from tripkit.plans import core
 from tripkit.plans.increment import StarSchema
 from tripkit.session import new_run_dir
@@ -44,6 +46,19 @@ def test_models_equal_a_full_build_and_untouched_months_keep_their_files(spark,
             assert _rows(star.model(name)) == _rows(rows), name
 
 
+def test_replaced_months_are_written_once_and_may_be_left_empty(spark, monkeypatch):
+    monkeypatch.setattr(merge, "new_run_dir", lambda *_: pytest.fail("rows are staged"))
+    path = new_run_dir(spark, "months")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "n long, month string")
+    table = lambda: sorted(tuple(r) for r in merge.read_table(spark, path, rows((0, "")).schema).collect())
+    months = lambda *names: [{"month": m} for m in names]
+    merge.replace_partitions(spark, rows((1, "2020-01"), (2, "2020-02"), (3, "2020-03")), path, ["month"], months("2020-01", "2020-02", "2020-03"))
+    merge.replace_partitions(spark, rows((4, "2020-02"), (4, "2020-02")), path, ["month"], months("2020-02", "2020-03"))
+    assert table() == [(1, "2020-01"), (4, "2020-02"), (4, "2020-02")]
+    merge.replace_partitions(spark, rows((5, "2020-02")).where("n > 5"), path, ["month"], months("2020-02"))
+    assert table() == [(1, "2020-01")]
+
+
 def test_one_odd_value_decides_a_column(spark, tmp_path):
     whole = [str(i) for i in range(500)]
     columns = {

@@ -9,11 +9,12 @@ every other partition stays as it is.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,6 +132,23 @@ def replace_where(
     fs.remove_own_dir(spark, stage_dir)
 
 
+def replace_partitions(spark: SparkSession, new_rows: DataFrame, path: str, partition_cols: Sequence[str], partitions: list[dict]) -> None:
+    """Replace whole ``partitions`` with ``new_rows``, which must not be read from this table.
+
+    Nothing stored is kept, so rows are written once, without a staging copy, and by the tasks
+    that hold them: bring each partition's rows together before.  Partitions without new rows
+    are left empty.
+    """
+    named = F.to_json(F.struct(*partition_cols), {"ignoreNullFields": "false"})
+    seen = Observation()
+    rows = new_rows.observe(seen, F.array_join(F.collect_set(named), "\n").alias("partitions"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    present = {tuple(str(json.loads(p)[c]) for c in partition_cols) for p in (seen.get["partitions"] or "").splitlines()}
+    emptied = [p for p in partitions if tuple(str(p[c]) for c in partition_cols) not in present]
+    if emptied:
+        empty_partitions(spark, new_rows.schema, path, partition_cols, emptied)
+
+
 def empty_partitions(spark: SparkSession, schema: StructType, path: str, partition_cols: Sequence[str], parts: list[dict]) -> None:
     """Overwrite the given partitions with no rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripkit import schemas
 from tripkit.fs import exists
-from tripkit.operators.merge import read_table, replace_where
+from tripkit.operators.merge import read_table, replace_partitions
 from tripkit.plans import checks, core, staging
 
 MONTH = "pickup_month"
@@ -42,7 +42,8 @@ class StarSchema:
         return (rows if months is None else rows.where(F.col(MONTH).isin(months))).drop(MONTH)
 
     def staged(self, service: str, months: list[str] | None = None) -> DataFrame:
-        return _STAGE[service](self.raw(service, months))
+        """Staged trips; those of some months come with each month in few tasks."""
+        return _STAGE[service](self.raw(service, months), by_month=months is not None)
 
     def model(self, name: str, months: list[str] | None = None) -> DataFrame:
         """A stored model, of some months or all."""
@@ -66,9 +67,10 @@ class StarSchema:
 
         of_month = F.format_string("%04d-%02d", "year", "month")
         facts = self.model("fct_trips", taxi)
-        self._months(core.monthly_zone_revenue(facts), "fct_monthly_zone_revenue", taxi, of_month)
-        self._months(core.monthly_fare_percentiles(facts), "fct_taxi_trips_monthly_fare_p95", taxi, of_month)
-        self._months(core.route_travel_time_p90(self.model("fct_fhv_trips", fhv)), "fct_fhv_monthly_zone_traveltime_p90", fhv, of_month)
+        self._months(core.monthly_zone_revenue(facts).hint("rebalance", "year", "month"), "fct_monthly_zone_revenue", taxi, of_month)
+        self._months(core.monthly_fare_percentiles(facts).hint("rebalance", "year", "month"), "fct_taxi_trips_monthly_fare_p95", taxi, of_month)
+        travel_time = core.route_travel_time_p90(self.model("fct_fhv_trips", fhv)).hint("rebalance", "year", "month")
+        self._months(travel_time, "fct_fhv_monthly_zone_traveltime_p90", fhv, of_month)
         revenue = self.model("fct_monthly_zone_revenue").select(
             "service_type", F.make_date("year", "month", F.lit(1)).cast("timestamp_ntz").alias("pickup_datetime"), F.col("total_revenue").alias("total_amount")
         )
@@ -81,7 +83,7 @@ class StarSchema:
     def _months(self, rows: DataFrame, name: str, months: list[str], month) -> None:
         rows = rows.withColumn(MONTH, month)
         self._schemas[name] = rows.schema
-        replace_where(self.spark, rows, f"{self.root}/models/{name}", F.lit(True), [MONTH], [{MONTH: m} for m in months])
+        replace_partitions(self.spark, rows, f"{self.root}/models/{name}", [MONTH], [{MONTH: m} for m in months])
 
     def row_counts(self) -> dict[str, tuple[str, int]]:
         """Materialization and rows of every model; staging models are views on the raw trips."""

@@ -40,11 +40,19 @@ def leading_columns(raw: DataFrame, prefix: str, last: str) -> DataFrame:
     return raw.select("VendorID", f"{prefix}_pickup_datetime", *LEADING[: LEADING.index(last) + 1])
 
 
-def _stage_taxi(raw: DataFrame, prefix: str, has_trip_type: bool) -> DataFrame:
+def _months_together(raw: DataFrame, pickup: str) -> DataFrame:
+    """Each month's trips in few tasks, for a table stored by month.  Raw rows are a fraction of
+    the size of staged or enriched ones, so they are moved before."""
+    return raw.withColumn("_month", F.date_format(pickup, "yyyy-MM")).hint("rebalance", "_month")
+
+
+def _stage_taxi(raw: DataFrame, prefix: str, has_trip_type: bool, by_month: bool) -> DataFrame:
     """Staged trips; columns whose raw column is absent are left out."""
     pickup = f"{prefix}_pickup_datetime"
     with_vendor = raw.where(F.col("VendorID").isNotNull())
     deduped = keep_one_per_key(with_vendor, {"_vendor_key": round_to_int("VendorID"), pickup: F.col(pickup)}, LEADING)
+    if by_month:
+        deduped = _months_together(deduped, pickup)
     staged = {
         "tripid": trip_key(F.col("_vendor_key"), canonical_time(pickup)),
         "vendorid": F.col("_vendor_key"),
@@ -66,23 +74,25 @@ def _stage_taxi(raw: DataFrame, prefix: str, has_trip_type: bool) -> DataFrame:
     return deduped.select(*[staged[c].alias(c) for c in STAGED_TAXI_COLUMNS if c in staged])
 
 
-def stage_green(raw_green: DataFrame) -> DataFrame:
+def stage_green(raw_green: DataFrame, by_month: bool = False) -> DataFrame:
     """Green staging: drop rows without vendor, one row per (vendor, pickup), typed."""
-    return _stage_taxi(raw_green, "lpep", has_trip_type=True)
+    return _stage_taxi(raw_green, "lpep", has_trip_type=True, by_month=by_month)
 
 
-def stage_yellow(raw_yellow: DataFrame) -> DataFrame:
+def stage_yellow(raw_yellow: DataFrame, by_month: bool = False) -> DataFrame:
     """Yellow staging: as green, with trip type 1 (street hail) and no e-hail fee."""
-    return _stage_taxi(raw_yellow, "tpep", has_trip_type=False)
+    return _stage_taxi(raw_yellow, "tpep", has_trip_type=False, by_month=by_month)
 
 
-def stage_fhv(raw_fhv: DataFrame) -> DataFrame:
+def stage_fhv(raw_fhv: DataFrame, by_month: bool = False) -> DataFrame:
     """For-hire staging: drop rows without base, one row per (base, pickup), ids typed.
 
     Bases compare as exact text; case and trailing spaces are kept.
     """
     with_base = raw_fhv.where(F.col("dispatching_base_num").isNotNull())
     deduped = keep_one_per_key(with_base, ["dispatching_base_num", "pickup_datetime"])
+    if by_month:
+        deduped = _months_together(deduped, "pickup_datetime")
     return deduped.select(
         trip_key(F.col("dispatching_base_num"), canonical_time("pickup_datetime")).alias("tripid"),
         F.col("dispatching_base_num"),
