@@ -63,6 +63,19 @@ def test_four_even_files(spark, sf001):
     assert r.max_file_rows - r.min_file_rows <= 0.01 * n / 4 + 1
 
 
+def test_rows_of_an_even_file_are_first_stored_in_pieces(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(writers.fs, "remove_own_dir", lambda _, path: kept.append(path))
+    path = new_run_dir(spark, "three-files")
+    rows = spark.range(5000, numPartitions=1).union(spark.range(7, numPartitions=3))
+    writers.write_even_files(rows, path, 3)
+    r = writers.file_size_report(spark, path).first()
+    assert (r.file_count, r.total_rows) == (3, 5007) and r.max_file_rows - r.min_file_rows <= 4
+    assert sorted(x.id for x in spark.read.parquet(path).collect()) == sorted([*range(5000), *range(7)])
+    pieces = spark.read.parquet(*kept).groupBy("_file").agg(F.count_distinct("_metadata.file_path").alias("n")).collect()
+    assert [p.n for p in pieces] == [writers.PIECES_PER_FILE] * 3
+
+
 def test_day_partitioned_table_reads_only_days_in_range(spark, sf001):
     q = jobs.vendors_in_date_range(spark, sf001)
     assert "PartitionFilters: [isnotnull(dropoff_date" in _plan(q) or "PartitionFilters" in _plan(q)
