@@ -170,6 +170,13 @@ def test_archives_round_trip_with_magic_inside_payloads(spark):
         assert (found[i].record_type, found[i].refers_to) == (("revisit", 5) if i == 6 else ("response", None))
 
 
+def test_the_second_copy_of_archives_is_packed_tightly(spark):
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame([(1, "http://a", "text " * 50)], "page_id long, url string, html string"), path)
+    files = warc.read_archives(spark, path).inputFiles()
+    assert any("archive-pieces" in f and f.endswith(".zstd.parquet") for f in files)
+
+
 def test_url_rules_and_cascade(spark):
     rules = spark.createDataFrame([("com/", "allow"), ("ex.com/en/", "block"), ("www.ex.com/en/", "allow")], "rule string, verdict string")
     urls = ["http://a.EX.com/en/1?q", "http://www.ex.com/en/", "http://ex.com/fr", "http://ex.com", "x.com/en/", None, "", "http://big-casino.org/a", "http://notex.com/en/2", "ftp://é.org#x"]

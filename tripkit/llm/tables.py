@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tripkit.session import new_run_dir
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back."""
     path = new_run_dir(df.sparkSession, f"llm-{label}")
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

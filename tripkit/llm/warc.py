@@ -104,10 +104,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.option("lineSep", MAGIC).text(path)
     head = F.substring_index("value", END, 1)
     length = F.regexp_extract(head, r"(?i)(?:^|\r\n)Content-Length:\s*([0-9]+)", 1)
-    # Stored with their numbers: read again, the files may be cut into other blocks.
+    # Stored with their numbers: read again, the files may be cut into other blocks.  This is a
+    # second copy of the archives, so it is packed tightly.
     pieces = stored(
         text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")),
         "archive-pieces",
+        compression="zstd",
     )
     sizes = pieces.select(
         "file", "block", "at",
