@@ -336,3 +336,17 @@ def test_a_stream_leaves_the_settings_of_its_session_alone(spark, sf001):
     sink = lambda batch, _: seen.append((spark.conf.get(key), batch.sparkSession.conf.get(key), batch.count() > 0))
     run_available(stream, sink, f"{out}/checkpoint", mode="complete", state_partitions=3)
     assert set(seen) == {(own, "3", True)} and own != "3"
+
+
+def test_all_cores_decode_the_messages_of_one_segment(spark):
+    log = _write_log([[_msg("00:01:00", pu=i) for i in range(200)]])
+    out, tasks = new_run_dir(spark, "decoding"), []
+    batch_tasks = lambda batch, _: tasks.append((batch.rdd.getNumPartitions(), batch.count()))
+    run_available(source.valid_events(source.decode_messages(_stream(spark, log))), batch_tasks, f"{out}/checkpoint")
+    assert tasks == [(spark.sparkContext.defaultParallelism, 200)]
+
+
+def test_a_filter_on_decoded_fields_parses_each_message_once(spark, sf001):
+    events = source.valid_events(source.decode_messages(read_messages(spark, sf001)))
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("columnNameOfCorruptRecord") == 1
