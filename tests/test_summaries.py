@@ -102,6 +102,18 @@ def test_runs_of_trips_go_on_over_several_midnights(spark):
     assert {(r[0], r[1]): tuple(r)[2:] for r in got} == {(1, 1): (4, 2, 0.5), (1, 2): (1, 0, 0.0), (2, 1): (7, 2, 2 / 7)}
 
 
+def _plan_for_many_trips(spark, monkeypatch, model):
+    monkeypatch.setattr(overlaps, "_ROWS_PER_TASK", 10)
+    begun = F.timestamp_seconds(F.col("id") * 100).cast("timestamp_ntz")
+    trips = spark.range(1000).select("id", begun.alias("begun"), (begun + F.expr("INTERVAL 1 HOUR")).alias("ended"), *[F.lit(1).alias(c) for c in overlaps.ROUTE])
+    return model(trips)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runs_of_many_trips_are_dealt_to_many_tasks_once(spark, monkeypatch):
+    plan = _plan_for_many_trips(spark, monkeypatch, lambda trips: overlaps.poolable_trips_by_route(trips, "begun"))
+    assert plan.count("100), REPARTITION_BY_NUM") == plan.count("Range (") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", *FOLDERS])
 def test_either_zone_is_found_in_few_blocks(spark, folder):
     data = os.path.join(data_root(), folder)

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.operators.dedup import row_fingerprint
 
 ROUTE = ["PULocationID", "DOLocationID"]
+# A task that orders or counts so many rows needs a few hundred megabytes, however large the tables.
+_ROWS_PER_TASK = 1_000_000
+
+
+def _tasks(trips: DataFrame) -> int:
+    return max(trips.sparkSession.sparkContext.defaultParallelism, trips.count() // _ROWS_PER_TASK)
 
 
 def _under_way(trips: DataFrame, pickup: str, dropoff: str, longest: str) -> DataFrame:
@@ -45,6 +51,26 @@ def peak_trips_under_way(services: dict[str, tuple[DataFrame, str, str]], longes
     return peak.select("service", "day", (-F.col("peak.fewer")).alias("peak_trips"), F.col("peak.at").alias("peak_time"))
 
 
+def _pairs(n: Column) -> Column:
+    return F.call_function("div", n, F.lit(2))
+
+
+def _in_runs(rows: DataFrame, block: list[str], within: str) -> DataFrame:
+    """Adds to rows with ``at, until, trips`` where runs begin in each block, and the pairs they gain.
+
+    ``begins`` marks the first row of a run, ``so_far`` counts the trips of the block up to a row,
+    ``earlier`` those of the runs before its own, and ``pairs`` is what the row adds to its run's
+    pairs.  So runs are summed up without grouping by them.
+    """
+    in_order = Window.partitionBy(*block).orderBy("at")
+    up_to_now = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    apart = F.coalesce(F.col("at") > F.lag("until").over(in_order) + F.expr(f"INTERVAL {within}"), F.lit(True))
+    rows = rows.withColumns({"begins": apart, "so_far": F.sum("trips").over(up_to_now)})
+    before = F.col("so_far") - F.col("trips")
+    rows = rows.withColumn("earlier", F.max(F.when(F.col("begins"), before)).over(up_to_now))
+    return rows.withColumn("pairs", _pairs(F.col("so_far") - F.col("earlier")) - _pairs(before - F.col("earlier")))
+
+
 def poolable_trips_by_route(trips: DataFrame, pickup: str, within: str = "5 minutes") -> DataFrame:
     """Per route, the most pairs of trips that begin ``within`` some minutes of each other.
 
@@ -53,26 +79,28 @@ def poolable_trips_by_route(trips: DataFrame, pickup: str, within: str = "5 minu
     Exact repeats of a row count once.
     """
     once = trips.select(*ROUTE, F.col(pickup).alias("at"), row_fingerprint(trips).alias("row")).distinct()
-    moments = once.groupBy(*ROUTE, "at").agg(F.count("*").alias("trips")).withColumn("day", F.to_date("at"))
-    apart = lambda before: F.coalesce(F.col("at") > before + F.expr(f"INTERVAL {within}"), F.lit(True)).cast("int")
-
-    in_day = Window.partitionBy(*ROUTE, "day").orderBy("at")
-    runs = moments.withColumn("begins", apart(F.lag("at").over(in_day))).withColumn("run", F.sum("begins").over(in_day))
-    runs = runs.groupBy(*ROUTE, "day", "run").agg(F.min("at").alias("at"), F.max("at").alias("until"), F.sum("trips").alias("trips"))
-
-    # Only the first and the last run of a day can go on across midnight.
-    pairs = lambda n: F.call_function("div", n, F.lit(2))
-    run = F.struct("at", "until", "trips")
-    days = runs.groupBy(*ROUTE, "day").agg(
-        F.min(run).alias("first"), F.max(run).alias("last"), F.sum("trips").alias("day_trips"), F.sum(pairs(F.col("trips"))).alias("pairs")
+    moments = once.groupBy(*ROUTE, "at").agg(F.count("*").alias("trips"))
+    moments = moments.withColumns({"day": F.to_date("at"), "until": F.col("at")})
+    moments = moments.repartition(_tasks(trips), *ROUTE, "day")
+    in_first = F.col("earlier") == 0
+    days = _in_runs(moments, [*ROUTE, "day"], within).groupBy(*ROUTE, "day").agg(
+        F.min("at").alias("at"), F.max("at").alias("until"), F.sum("trips").alias("trips"), F.sum("pairs").alias("pairs"),
+        F.max(F.when(in_first, F.col("at"))).alias("first_until"), F.max(F.when(in_first, F.col("so_far"))).alias("first_trips"),
+        F.max(F.when(F.col("begins"), F.col("at"))).alias("last_at"), F.max("earlier").alias("before_last"),
+    )
+
+    # Only the first and the last run of a day can go on across midnight.  What lies between them
+    # is complete and goes along with the first.
+    first, last = F.col("first_trips"), F.col("trips") - F.col("before_last")
+    run = lambda at, until, n, inner_trips, inner_pairs: F.struct(
+        F.col(at).alias("at"), F.col(until).alias("until"), n.alias("trips"), inner_trips.alias("inner_trips"), inner_pairs.alias("inner_pairs")
+    )
+    none = F.lit(0).cast("long")
+    outer = F.when(F.col("before_last") == 0, F.array(run("at", "until", first, none, none))).otherwise(F.array(
+        run("at", "first_until", first, F.col("before_last") - first, F.col("pairs") - _pairs(first) - _pairs(last)),
+        run("last_at", "until", last, none, none),
+    ))
+    total = _in_runs(days.select(*ROUTE, F.inline(outer)), ROUTE, within).groupBy(*ROUTE).agg(
+        F.sum(F.col("trips") + F.col("inner_trips")).alias("trips"), F.sum(F.col("pairs") + F.col("inner_pairs")).alias("shared_pairs")
     )
-    outer = F.array_distinct(F.array("first", "last"))
-    inner_pairs = F.col("pairs") - F.aggregate(outer, F.lit(0).cast("long"), lambda total, r: total + pairs(r["trips"]))
-    inner = days.select(*ROUTE, F.col("day_trips").alias("all"), inner_pairs.alias("pairs"))
-
-    by_time = Window.partitionBy(*ROUTE).orderBy("at")
-    open_runs = days.select(*ROUTE, F.inline(outer)).withColumn("begins", apart(F.lag("until").over(by_time)))
-    joined = open_runs.withColumn("run", F.sum("begins").over(by_time)).groupBy(*ROUTE, "run").agg(F.sum("trips").alias("trips"))
-    outer_pairs = joined.select(*ROUTE, F.lit(0).cast("long").alias("all"), pairs(F.col("trips")).alias("pairs"))
-    total = inner.union(outer_pairs).groupBy(*ROUTE).agg(F.sum("all").alias("trips"), F.sum("pairs").alias("shared_pairs"))
     return total.withColumn("saved_share", F.col("shared_pairs") / F.col("trips"))
