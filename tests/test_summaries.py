@@ -114,6 +114,11 @@ def test_runs_of_many_trips_are_dealt_to_many_tasks_once(spark, monkeypatch):
     assert plan.count("100), REPARTITION_BY_NUM") == plan.count("Range (") == 1
 
 
+def test_changes_of_many_trips_are_dealt_to_many_tasks(spark, monkeypatch):
+    plan = _plan_for_many_trips(spark, monkeypatch, lambda trips: overlaps.peak_trips_under_way({"Any": (trips, "begun", "ended")}))
+    assert plan.count("100), REPARTITION_BY_NUM") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", *FOLDERS])
 def test_either_zone_is_found_in_few_blocks(spark, folder):
     data = os.path.join(data_root(), folder)

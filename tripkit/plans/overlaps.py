@@ -24,16 +24,23 @@ def _tasks(trips: DataFrame) -> int:
 
 
 def _under_way(trips: DataFrame, pickup: str, dropoff: str, longest: str) -> DataFrame:
-    """How the number of trips under way changes: ``day, at, change``, every day beginning at none."""
+    """How the number of trips under way changes: ``at, change``, every day beginning at none."""
     start, end = F.col(pickup), F.col(dropoff)
     timed = trips.where((end > start) & (end <= start + F.expr(f"INTERVAL {longest}")))
     once = timed.select(start.alias("start"), end.alias("end"), row_fingerprint(trips).alias("row")).distinct()
+    once = once.select("start", "end").repartition(_tasks(trips), "start", "end")
     last_moment = F.col("end") - F.expr("INTERVAL 1 MICROSECOND")
     days = once.select("start", "end", F.explode(F.sequence(F.to_date("start"), F.to_date(last_moment))).alias("day"))
     begins = F.struct(F.greatest("start", F.col("day").cast("timestamp_ntz")).alias("at"), F.lit(1).alias("change"))
     ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
-    changes = days.select("day", F.inline(F.array(begins, ends)))
-    return changes.where(F.to_date("at") == F.col("day"))
+    changes = days.select("day", F.inline(F.array(begins, ends))).where(F.to_date("at") == F.col("day"))
+    return changes.groupBy("at").agg(F.sum("change").alias("change"))
+
+
+def _daily_peaks(changes: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = changes.withColumn("day", F.to_date("at")).withColumn("trips", F.sum("change").over(so_far))
+    return running.groupBy("day").agg(F.min(F.struct((-F.col("trips")).alias("fewer"), "at")).alias("peak"))
 
 
 def peak_trips_under_way(services: dict[str, tuple[DataFrame, str, str]], longest: str = "24 hours") -> DataFrame:
@@ -43,11 +50,9 @@ def peak_trips_under_way(services: dict[str, tuple[DataFrame, str, str]], longes
     way from its pickup until just before its dropoff.  Exact repeats count once; trips without
     duration or longer than ``longest`` are left out as faulty.
     """
-    parts = [_under_way(*service, longest).select(F.lit(name).alias("service"), "*") for name, service in services.items()]
-    changes = reduce(DataFrame.union, parts).groupBy("service", "day", "at").agg(F.sum("change").alias("change"))
-    so_far = Window.partitionBy("service", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = changes.withColumn("trips", F.sum("change").over(so_far))
-    peak = running.groupBy("service", "day").agg(F.min(F.struct((-F.col("trips")).alias("fewer"), "at")).alias("peak"))
+    # Each service is counted by itself, so that the many rows per moment need not carry its name.
+    peaks = [_daily_peaks(_under_way(*service, longest)).select(F.lit(name).alias("service"), "*") for name, service in services.items()]
+    peak = reduce(DataFrame.union, peaks)
     return peak.select("service", "day", (-F.col("peak.fewer")).alias("peak_trips"), F.col("peak.at").alias("peak_time"))
 
 
